@@ -19,7 +19,7 @@ def coerce_timestamp(c: str | Column, min_year: int = 1678, max_year: int = 2261
     years outside [min_year, max_year], the range a nanosecond timestamp holds.
     """
     s = strip(c)
-    day = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    day = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
     ok = F.year(day).between(min_year, max_year)
     return F.when(ok, day.cast("timestamp_ntz"))
 
