@@ -10,21 +10,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.session import run_folder
+
 # Rows up to which a measured side is broadcast (a few tens of MB for narrow rows).
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder and read it back.
+
+    Used for small intermediate results that are read several times: the
+    lineage is cut, losing an executor loses nothing, and no executor memory
+    is held. Writing a table computes the frame once (an eager checkpoint
+    would compute it twice).
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def measured(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Persist ``small`` and tell whether it has at most ``max_rows`` rows.
+    """Materialize ``small`` and tell whether it has at most ``max_rows`` rows.
 
-    Persisting first means measuring the side does not compute it twice; if
-    an executor holding it is lost, Spark recomputes it from its lineage.
+    Materializing first means measuring the side does not compute it twice.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = materialize(small)
     return small, small.limit(max_rows + 1).count() <= max_rows
 
 

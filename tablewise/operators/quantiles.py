@@ -16,10 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import measured, null_safe_join
+from tablewise.operators.joins import materialize, measured, null_safe_join
+
+# Distinct (group, value) pairs up to which one aggregate over the pairs is used.
+DIRECT_MAX_PAIRS = 2_000_000
 
 LINEAR = "linear"  # interpolated between neighbouring ranks (pandas, PERCENTILE_CONT)
 LOWER = "lower"    # smallest value whose cumulative share reaches p (PERCENTILE_DISC)
@@ -27,11 +31,19 @@ LOWER = "lower"    # smallest value whose cumulative share reaches p (PERCENTILE
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                     by: Sequence[str] = (), interpolation: str = LINEAR,
-                    ranges: int = 128, accuracy: int = 2000) -> DataFrame:
-    """Exact quantiles of ``value`` per group, NULLs ignored.
+                    ranges: int = 128, accuracy: int = 2000,
+                    direct_max_pairs: int = DIRECT_MAX_PAIRS) -> DataFrame:
+    """Exact quantiles of ``value`` per group, NULLs and NaN ignored.
 
     Returns the ``by`` columns, ``n`` (non-NULL values) and one double column
-    per entry of ``probs``. Groups without values are absent.
+    per entry of ``probs``. Groups without values are absent. The result is
+    small and is computed when this function is called; it is kept as a
+    table in the shared folder.
+
+    When all groups together have at most ``direct_max_pairs`` distinct
+    values, a single aggregate over the (value, count) pairs answers
+    directly: its memory per group is bounded by that measured count.
+    Beyond it the range-splitting plan described above runs.
     """
     keys = list(by) or ["__g"]
     names = list(probs)
@@ -40,11 +52,18 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
         v = v.withColumn("__g", F.lit(0))
     v = v.where(F.col("__v").isNotNull() & ~F.isnan("__v"))
 
-    counts = v.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    # Equal values collapse to (value, count); the input is read once.
+    counts = v.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    if counts.limit(direct_max_pairs + 1).count() <= direct_max_pairs:
+        out = materialize(_direct(counts, keys, probs, interpolation))
+        counts.unpersist()
+        return out.drop("__g") if not by else out
+    # Range edges cut each group's distinct values into slices of similar size,
+    # which is the sorting work each slice costs.
     fractions = [i / ranges for i in range(1, ranges)]
-    edges, few_groups = measured(v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx("__v", fractions, accuracy).alias("__e")))
+    edges, few_groups = measured(counts.groupBy(*keys).agg(
+        F.sum("__c").alias("__n"), F.percentile_approx("__v", fractions, accuracy).alias("__e")))
 
     ranged = null_safe_join(counts, edges.select(*keys, "__e"), keys,
                             broadcast_right=few_groups).withColumn(
@@ -75,6 +94,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
         *keys, "__q", "__pos", "__r", "__b", "__start")
     located, few_targets = measured(located)
 
+    # Only the slices holding a wanted rank are sorted, each in its own task.
     needed = located.select(*keys, "__b").distinct()
     picked = null_safe_join(ranged, needed, keys + ["__b"], how="left_semi",
                             broadcast_right=few_targets)
@@ -93,8 +113,32 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     per_q = per_q.withColumn("__val", F.col("__lo") + (F.col("__hi") - F.col("__lo")) * frac)
     wide = per_q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("__q") == nm, F.col("__val"))).alias(nm) for nm in names])
-    out = null_safe_join(edges.select(*keys, F.col("__n").alias("n")), wide, keys)
-    return out.drop("__g") if not by else out
+    out = null_safe_join(edges.select(*keys, F.col("__n").alias("n")), wide, keys,
+                         broadcast_right=few_groups)
+    out = materialize(out.drop("__g") if not by else out)
+    counts.unpersist()
+    return out
+
+
+def _direct(counts: DataFrame, keys: list[str], probs: Mapping[str, float],
+            interpolation: str) -> DataFrame:
+    """Quantiles from (value, count) pairs whose number is known to be bounded."""
+    names = list(probs)
+    if interpolation == LINEAR:
+        ps = [float(probs[k]) for k in names]
+        agg = counts.groupBy(*keys).agg(
+            F.sum("__c").alias("n"), F.percentile("__v", ps, F.col("__c")).alias("__qs"))
+        return agg.select(*keys, "n", *[F.col("__qs")[i].alias(nm) for i, nm in enumerate(names)])
+    if interpolation != LOWER:
+        raise ValueError(f"unknown interpolation {interpolation!r}")
+    w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.withColumn("__cum", F.sum("__c").over(w)).withColumn(
+        "__n", F.sum("__c").over(Window.partitionBy(*keys)))
+    return cum.groupBy(*keys).agg(
+        F.first("__n").alias("n"),
+        *[F.min(F.when(F.col("__cum") >= F.greatest(F.ceil(F.lit(float(probs[nm])) * F.col("__n")),
+                                                    F.lit(1)), F.col("__v"))).alias(nm)
+          for nm in names])
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],

@@ -64,3 +64,19 @@ def test_approx_rank_error(spark):
     hot = sorted(x for g, x in rows if g == "hot")
     rank = hot.index(got["hot"]["m"])
     assert abs(rank - 0.5 * len(hot)) <= 0.01 * len(hot) + hot.count(got["hot"]["m"])
+
+
+def test_range_split_plan_matches_direct(spark):
+    df, rows = _frame(spark)
+    probs = {"q1": 0.25, "med": 0.5, "p99": 0.99}
+    split = {r["g"]: r for r in exact_quantiles(df, "x", probs, by=["g"], ranges=8,
+                                                direct_max_pairs=0).collect()}
+    direct = {r["g"]: r for r in exact_quantiles(df, "x", probs, by=["g"]).collect()}
+    assert set(split) == set(direct)
+    for g in split:
+        for name in probs:
+            assert split[g][name] == pytest.approx(direct[g][name], abs=1e-9)
+    low_split = exact_quantiles(df, "x", {"d": 0.99}, interpolation=LOWER,
+                                direct_max_pairs=0).first()
+    low_direct = exact_quantiles(df, "x", {"d": 0.99}, interpolation=LOWER).first()
+    assert low_split["d"] == low_direct["d"] and low_split["n"] == low_direct["n"]
