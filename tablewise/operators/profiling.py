@@ -109,26 +109,35 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def nullity_correlation(df: DataFrame) -> DataFrame:
     """Pearson correlation of the NULL masks of every pair of columns.
 
-    One pass computes each mask's count and every pair's joint count; columns
-    that are never or always NULL are left out. Pairs are ``col_a < col_b``.
+    Rows collapse to their pattern of NULL columns (few distinct patterns in
+    practice), so the data is scanned once into a small table; mask counts
+    and joint counts come from that table. Columns never or always NULL are
+    left out. Pairs are ``col_a < col_b`` by name.
     """
     names = sorted(df.columns)
-    idx = {c: i for i, c in enumerate(names)}
-    m = {c: F.col(_q(c)).isNull() for c in names}
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    aggs += [F.count_if(m[c]).alias(f"__s{idx[c]}") for c in names]
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    aggs += [F.count_if(m[a] & m[b]).alias(f"__p{idx[a]}_{idx[b]}") for a, b in pairs]
-    sums = df.agg(*aggs)
-    entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        F.col(f"__s{idx[a]}").alias("sa"), F.col(f"__s{idx[b]}").alias("sb"),
-                        F.col(f"__p{idx[a]}_{idx[b]}").alias("sab")) for a, b in pairs]
-    long = sums.select("__n", F.explode(F.array(*entries)).alias("e")).select(
-        F.col("__n").cast("double").alias("n"), "e.*")
-    n, sa, sb, sab = (F.col(c).cast("double") for c in ("n", "sa", "sb", "sab"))
-    varying = (sa > 0) & (sa < n) & (sb > 0) & (sb < n)
-    corr = (n * sab - sa * sb) / F.sqrt((n * sa - sa * sa) * (n * sb - sb * sb))
-    return long.where(varying).select("col_a", "col_b", corr.alias("corr"))
+    spark = df.sparkSession
+    pattern = F.array_compact(F.array(*[F.when(F.col(_q(c)).isNull(), F.lit(i))
+                                        for i, c in enumerate(names)]))
+    patterns = df.groupBy(pattern.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    total = patterns.select(F.sum("n")).scalar()
+    cells = patterns.select("p", "n", F.explode("p").alias("i"))
+    singles = cells.groupBy("i").agg(F.sum("n").alias("s"))
+    a, b = cells.alias("a"), cells.alias("b")
+    joint = a.join(b, (F.col("a.p") == F.col("b.p")) & (F.col("a.i") < F.col("b.i"))).groupBy(
+        F.col("a.i").alias("i"), F.col("b.i").alias("j")).agg(F.sum("a.n").alias("sab"))
+    index = spark.createDataFrame(list(enumerate(names)), "i int, name string")
+    pairs = (index.alias("x").join(index.alias("y"), F.col("x.i") < F.col("y.i"))
+             .select(F.col("x.i").alias("i"), F.col("y.i").alias("j"),
+                     F.col("x.name").alias("col_a"), F.col("y.name").alias("col_b")))
+    sa = singles.select(F.col("i"), F.col("s").alias("sa"))
+    sb = singles.select(F.col("i").alias("j"), F.col("s").alias("sb"))
+    full = pairs.join(sa, "i").join(sb, "j").join(joint, ["i", "j"], "left")
+    n = total.cast("double")
+    x, y, xy = F.col("sa").cast("double"), F.col("sb").cast("double"), \
+        F.coalesce(F.col("sab"), F.lit(0)).cast("double")
+    varying = (x < n) & (y < n)
+    corr = (n * xy - x * y) / F.sqrt((n * x - x * x) * (n * y - y * y))
+    return full.where(varying).select("col_a", "col_b", corr.alias("corr"))
 
 
 def value_counts(df: DataFrame, column: str, value_alias: str = "value") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -72,9 +72,10 @@ def payer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payer_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        VectorAssembler(inputCols=PAYER_FEATURES, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4,
-                      seed=SEED)])
+        VectorAssembler(inputCols=PAYER_FEATURES, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True,
+                       withStd=True),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01)])
 
 
 def scored_payers(spark: SparkSession, data_dir: str) -> DataFrame:
