@@ -33,23 +33,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def measured(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Materialize ``small`` and tell whether it has at most ``max_rows`` rows.
+def measured(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, stored: bool = False
+             ) -> tuple[DataFrame, bool]:
+    """Tell whether ``small`` has at most ``max_rows`` rows.
 
-    Materializing first means measuring the side does not compute it twice.
+    A derived side is materialized first, so measuring it does not compute it
+    twice. A ``stored`` side (a table read as it is, perhaps filtered) is
+    cheap to read again and is only counted.
     """
-    small = materialize(small)
+    if not stored:
+        small = materialize(small)
     return small, small.limit(max_rows + 1).count() <= max_rows
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
-               how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, stored: bool = False
+               ) -> DataFrame:
     """Join a large frame to a frame expected to be small, checking that it is.
 
     Within the bound the small side is broadcast, so a skewed key on the large
-    side costs nothing; beyond it the join shuffles both sides.
+    side costs nothing; beyond it the join shuffles both sides. Pass
+    ``stored=True`` when the small side is a stored table rather than a
+    derived result (see ``measured``).
     """
-    small, is_small = measured(small, max_rows)
+    small, is_small = measured(small, max_rows, stored)
     return big.join(F.broadcast(small) if is_small else small, on, how)
 
 

@@ -33,7 +33,7 @@ def users_in_city(spark: SparkSession, data_dir: str, city: str) -> DataFrame:
     nations = read_table(spark, data_dir, "nation").where(F.col("n_name") == city)
     customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
     return join_small(customers, nations.select(F.col("n_nationkey").alias("c_nationkey")),
-                      "c_nationkey", "left_semi").select(F.col("c_custkey").alias("user_id"))
+                      "c_nationkey", "left_semi", stored=True).select(F.col("c_custkey").alias("user_id"))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str, city: str = "NATION_2",

@@ -34,7 +34,7 @@ NO_SEGMENT = "non category"
 
 def curate(adverts: DataFrame, flats: DataFrame, towns: DataFrame) -> DataFrame:
     """One row per listed flat with town, region, price per m² and removal day."""
-    located = join_small(flats, towns, "city_id", "inner")
+    located = join_small(flats, towns, "city_id", "inner", stored=True)
     joined = adverts.join(located, "id", "inner")
     return joined.select(
         "id", "city", "type",

@@ -19,6 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.operators.joins import materialize
 from tablewise.plans.catering import venues_prepare
 from tablewise.plans.game_monetisation import player_lifetime_value
 from tablewise.plans.listings import curate
@@ -36,7 +37,11 @@ def fold_of(columns: Sequence[str], folds: int = FOLDS) -> F.Column:
 
 def out_of_fold(df: DataFrame, pipeline: Pipeline, fold_col: str = "fold",
                 folds: int = FOLDS) -> DataFrame:
-    """Score every row with a model fitted on the other folds."""
+    """Score every row with a model fitted on the other folds.
+
+    Iterative learners read their input many times, so callers pass a
+    materialized frame.
+    """
     scored = None
     for f in range(folds):
         model = pipeline.fit(df.where(F.col(fold_col) != f))
@@ -88,7 +93,7 @@ def scored_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     of their out-of-fold scores; a player's own label reaches that mean only
     through the other folds' models, a weight of about 1/group size.
     """
-    feats = payer_features(spark, data_dir).withColumn("fold", fold_of(["id"]))
+    feats = materialize(payer_features(spark, data_dir).withColumn("fold", fold_of(["id"])))
     scored = out_of_fold(feats, _payer_pipeline()).withColumn(
         "__p", vector_to_array("probability")[1])
     shared = scored.groupBy(*PAYER_FEATURES).agg(F.avg("__p").alias("p_payer"))
@@ -146,7 +151,7 @@ def _price_pipeline() -> Pipeline:
         OneHotEncoder(inputCols=["town_ix"], outputCols=["town_oh"], handleInvalid="keep"),
         VectorAssembler(inputCols=["numeric_s", "town_oh"], outputCol="features"),
         LinearRegression(labelCol="log_price", featuresCol="features", regParam=0.05,
-                         elasticNetParam=0.5)])
+                         elasticNetParam=0.0, maxIter=50)])
 
 
 def flat_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +164,8 @@ def flat_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     not priced.
     """
     df = flat_price_frame(spark, data_dir).where(F.col("price_per_m2") > 0)
-    df = df.withColumn("fold", fold_of(["id"])).withColumn("log_price", F.log("price_per_m2"))
+    df = materialize(df.withColumn("fold", fold_of(["id"])).withColumn(
+        "log_price", F.log("price_per_m2")))
     scored = out_of_fold(df, _price_pipeline())
     return scored.select("id", "city", "price_per_m2",
                          F.exp("prediction").alias("predicted_price_per_m2"), "fold")
@@ -192,8 +198,8 @@ def venue_segments_cluster(spark: SparkSession, data_dir: str, k: int = 5) -> Da
         "id", "category", "rating", F.col("seats").cast("double").alias("seats"),
         "middle_avg_bill")
     numeric = ["rating", "seats", "middle_avg_bill"]
-    filled = v.select("*", *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"{c}_f") for c in numeric],
-                      *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in numeric])
+    filled = materialize(v.select("*", *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"{c}_f") for c in numeric],
+                      *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in numeric]))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="category_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["category_ix"], outputCols=["category_oh"]),

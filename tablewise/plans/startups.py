@@ -17,7 +17,7 @@ from tablewise.functions.dates import coerce_timestamp, midpoint_timestamp
 from tablewise.functions.numbers import clip, parse_grouped_number
 from tablewise.functions.text import normalize_column_names, strip
 from tablewise.operators.distribution import equal_width_histogram, iqr_outlier_flags
-from tablewise.operators.joins import attach_one_row, join_small
+from tablewise.operators.joins import attach_one_row, join_small, materialize
 from tablewise.operators.profiling import nullity_correlation
 from tablewise.operators.quantiles import exact_quantiles
 from tablewise.operators.ranking import top_k
@@ -191,14 +191,18 @@ def with_folded_market(clean_df: DataFrame) -> DataFrame:
 
 
 def flagged(clean_df: DataFrame) -> DataFrame:
-    """Clean rows with folded market and the IQR outlier flag of their folded market."""
+    """Clean rows with folded market and the IQR outlier flag of their folded market.
+
+    The clean table is read several times (tiers, quartiles, flags), so the
+    analyses below pass it in materialized.
+    """
     return iqr_outlier_flags(with_folded_market(clean_df), "funding_total_usd",
                              ["folded_market"])
 
 
 def outlier_segments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` folded markets with the highest share of funding outliers."""
-    f = flagged(startups_clean(spark, data_dir))
+    f = flagged(materialize(startups_clean(spark, data_dir)))
     per = f.groupBy(F.col("folded_market").alias("market")).agg(
         F.count(F.lit(1)).alias("total"), F.count_if("is_outlier").alias("outliers"))
     per = per.withColumn("share_outliers", F.col("outliers") / F.col("total"))
@@ -267,7 +271,7 @@ def active_years(flagged_df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
 
 
 def _final_rows(spark: SparkSession, data_dir: str):
-    return active_years(flagged(startups_clean(spark, data_dir)))
+    return active_years(flagged(materialize(startups_clean(spark, data_dir))))
 
 
 def funding_active_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def value_frequencies(spark: SparkSession, data_dir: str, column: str | None = N
     if column is None:
         flats = read_table(spark, data_dir, "flats").select("city_id")
         towns = read_table(spark, data_dir, "towns").select("city_id", "type")
-        df, column = join_small(flats, towns, "city_id", "inner"), "type"
+        df, column = join_small(flats, towns, "city_id", "inner", stored=True), "type"
     else:
         df = read_table(spark, data_dir, table)
     return value_counts(df, column)
