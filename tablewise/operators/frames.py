@@ -1,0 +1,203 @@
+"""General frame operators used across the analyses.
+
+Shares and rates, cleaning steps, category folding, grouped filters,
+reshaping for reports, growth and scaling. All are lazy compositions of
+built-in DataFrame operations; totals are global aggregates attached as one
+row, and per-group statistics are aggregated before they are joined back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablewise.functions.dates import midpoint_timestamp
+from tablewise.operators.joins import attach_one_row, join_small
+
+
+def flag_rate(df: DataFrame, flag: str, by: Sequence[str] = (), total: str = "total",
+              positives: str = "positives", rate: str = "rate") -> DataFrame:
+    """Rows, rows with the 0/1 (or boolean) flag set, and their share, optionally by group."""
+    f = F.col(flag).cast("int")
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias(total),
+                               F.sum(f).cast("long").alias(positives),
+                               F.avg(f).alias(rate))
+
+
+def share_of_total(df: DataFrame, by: Sequence[str], measure: str | None = None) -> DataFrame:
+    """Per group: rows and their share of all rows, and optionally a measure's sum and share."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if measure:
+        aggs.append(F.sum(measure).alias("amount"))
+    per = df.groupBy(*by).agg(*aggs)
+    totals = per.agg(F.sum("rows").alias("__rows"),
+                     *([F.sum("amount").alias("__amount")] if measure else []))
+    out = attach_one_row(per, totals).withColumn("row_share", F.col("rows") / F.col("__rows"))
+    if measure:
+        out = out.withColumn("amount_share", F.try_divide(F.col("amount"), F.col("__amount")))
+    return out.drop("__rows", "__amount")
+
+
+def distinct_penetration(df: DataFrame, by: Sequence[str], entity: str) -> DataFrame:
+    """Distinct entities per group over distinct entities overall (shares need not sum to 1).
+
+    Entity-group pairs are deduplicated first, so a group with a third of all
+    rows is collapsed by partial aggregation before its shuffle.
+    """
+    pairs = df.groupBy(*by, entity).agg(F.count(F.lit(1)).alias("__n"))
+    per = pairs.groupBy(*by).agg(F.count(entity).alias("entities"))
+    overall = df.select(F.count_distinct(entity)).scalar()
+    return per.withColumn("penetration", F.try_divide(F.col("entities").cast("double"), overall))
+
+
+def measure_totals(df: DataFrame, columns: Sequence[str], name_col: str = "measure") -> DataFrame:
+    """Sum and count of used (non-NULL, non-zero) values per column, one row per column."""
+    one = df.agg(*[F.sum(c).alias(f"s_{c}") for c in columns],
+                 *[F.count_if(F.col(c).isNotNull() & (F.col(c) != 0)).alias(f"c_{c}")
+                   for c in columns])
+    entries = [F.struct(F.lit(c).alias(name_col), F.col(f"s_{c}").alias("total"),
+                        F.col(f"c_{c}").alias("used")) for c in columns]
+    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def fill_sentinels(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Replace NULL with a per-column constant."""
+    return df.fillna(dict(values))
+
+
+def drop_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows with a NULL in any of ``columns``."""
+    return df.dropna(subset=list(columns))
+
+
+def drop_duplicates(df: DataFrame) -> DataFrame:
+    """Remove exact duplicate rows (NULL equals NULL)."""
+    return df.distinct()
+
+
+def impute_midpoint_date(df: DataFrame, target: str, start: str, end: str) -> DataFrame:
+    """Fill NULL ``target`` with the midpoint of two midnight timestamps."""
+    return df.withColumn(target, F.coalesce(F.col(target), midpoint_timestamp(start, end)))
+
+
+def duplicate_groups(df: DataFrame, keys: Sequence[Column | str], size_col: str = "group_size"
+                     ) -> DataFrame:
+    """All rows whose key occurs on two or more rows, with the size of their group.
+
+    Keys are counted first; only repeated keys are joined back, by broadcast
+    when they are few.
+    """
+    named = [(F.col(k) if isinstance(k, str) else k).alias(f"__k{i}") for i, k in enumerate(keys)]
+    cols = [f"__k{i}" for i in range(len(keys))]
+    keyed = df.select("*", *named)
+    sizes = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias(size_col)).where(
+        F.col(size_col) >= 2)
+    return join_small(keyed, sizes, cols, "inner").drop(*cols)
+
+
+def row_loss_audit(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows before and after a step, rows removed and percent removed (2 decimals)."""
+    b = before.agg(F.count(F.lit(1)).alias("rows_before"))
+    a = after.agg(F.count(F.lit(1)).alias("rows_after"))
+    both = attach_one_row(b, a)
+    removed = F.col("rows_before") - F.col("rows_after")
+    return both.select("rows_before", "rows_after", removed.alias("removed"),
+                       F.round(F.try_divide(removed * 100.0, F.col("rows_before")), 2)
+                       .alias("removed_pct"))
+
+
+def frequency_tiers(df: DataFrame, column: str, mass_above: int, niche_up_to: int,
+                    labels: tuple[str, str, str] = ("mass", "mid", "niche")) -> DataFrame:
+    """Rows per value and its tier: above ``mass_above`` mass, above ``niche_up_to`` mid, else niche."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    tier = (F.when(F.col("rows") > mass_above, F.lit(labels[0]))
+            .when(F.col("rows") > niche_up_to, F.lit(labels[1])).otherwise(F.lit(labels[2])))
+    return counts.withColumn("tier", tier)
+
+
+def fold_rare_categories(df: DataFrame, column: str, tiers: DataFrame, keep: str = "mass",
+                         out_col: str | None = None) -> DataFrame:
+    """Replace values whose tier is not ``keep`` by their tier name (tiers joined back)."""
+    t = tiers.select(F.col(column).alias("__v"), F.col("tier").alias("__tier"))
+    joined = join_small(df.withColumn("__v", F.col(column)), t, "__v", "left")
+    folded = F.when(F.col("__tier") == keep, F.col(column)).otherwise(F.col("__tier"))
+    return joined.withColumn(out_col or column, folded).drop("__v", "__tier")
+
+
+def filter_by_group_size(df: DataFrame, by: Sequence[str], min_rows: int) -> DataFrame:
+    """Keep rows of groups with at least ``min_rows`` rows (NULL keys form no group)."""
+    big = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")).where(
+        F.col("__n") >= min_rows).drop("__n")
+    return join_small(df, big, list(by), "left_semi")
+
+
+def intersect_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys present in both frames."""
+    return a.select(*keys).intersect(b.select(*keys))
+
+
+def pivot_fill(df: DataFrame, row: str, column: str, values: Sequence, measure: str | None = None
+               ) -> DataFrame:
+    """Two-key count (or sum of ``measure``) as a matrix; empty cells are 0.
+
+    The column values are given, so no job runs to discover them.
+    """
+    agg = F.count(F.lit(1)) if measure is None else F.sum(measure)
+    wide = df.groupBy(row).pivot(column, list(values)).agg(agg)
+    return wide.fillna(0, subset=[str(v) for v in values])
+
+
+def transpose_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
+                       name_col: str = "measure", value_col: str = "value") -> DataFrame:
+    """Measures as rows: ``(ids..., name_col, value_col)``."""
+    return df.unpivot(list(ids), list(measures), name_col, value_col)
+
+
+def fill_missing_periods(counts: DataFrame, period: str, first: int, last: int,
+                         value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every period first..last for each group present, with ``value`` 0 where absent."""
+    groups = counts.select(*by).distinct() if by else counts.sparkSession.range(1).select()
+    grid = groups.select(*by, F.explode(F.sequence(F.lit(first), F.lit(last))).alias(period))
+    out = grid.join(counts, [*by, period], "left")
+    return out.withColumn(value, F.coalesce(F.col(value), F.lit(0)))
+
+
+def period_growth(df: DataFrame, by: Sequence[str], period: str, measure: str, base, target
+                  ) -> DataFrame:
+    """Sums in two periods (0 when absent) and growth; keeps groups that grew from a positive base."""
+    per = df.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(F.col(period) == base, F.col(measure))), F.lit(0.0)).alias("base"),
+        F.coalesce(F.sum(F.when(F.col(period) == target, F.col(measure))), F.lit(0.0))
+        .alias("target"))
+    grown = per.where((F.col("target") > F.col("base")) & (F.col("base") > 0))
+    return grown.withColumn("growth", (F.col("target") - F.col("base")) / F.col("base"))
+
+
+def aligned_ratio(a: DataFrame, b: DataFrame, key: str, measures: Sequence[str],
+                  epsilon: float = 1e-6) -> DataFrame:
+    """a / (b + epsilon) cell by cell, aligned on key and measure (inner on both)."""
+    la = a.unpivot([key], list(measures), "measure", "a")
+    lb = b.unpivot([key], list(measures), "measure", "b")
+    return la.join(lb, [key, "measure"], "inner").withColumn(
+        "ratio", F.col("a") / (F.col("b") + epsilon))
+
+
+def minmax_normalize(df: DataFrame, value: str, by: Sequence[str], out_col: str = "scaled"
+                     ) -> DataFrame:
+    """(x - min) / (max - min) within each group; NULL when the group is constant.
+
+    Meant for aggregated report tables, whose groups are small.
+    """
+    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+    lo, hi = F.min(value).over(w), F.max(value).over(w)
+    return df.withColumn(out_col, F.when(hi > lo, (F.col(value) - lo) / (hi - lo)))
+
+
+def dense_rank_desc(df: DataFrame, value: str, out_col: str, nulls_first: bool = True
+                    ) -> DataFrame:
+    """Gapless rank by ``value`` descending over a small aggregated table."""
+    order = F.desc_nulls_first(value) if nulls_first else F.desc_nulls_last(value)
+    return df.withColumn(out_col, F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy(order))
+                         .cast("int"))

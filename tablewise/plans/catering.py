@@ -15,7 +15,7 @@ from tablewise.functions.prices import AVG_BILL_PREFIX, COFFEE_CUP_PREFIX, price
 from tablewise.functions.text import contains_flag
 from tablewise.operators.association import phik_against
 from tablewise.operators.distribution import box_stats
-from tablewise.operators.joins import null_safe_join
+from tablewise.operators.joins import join_small, null_safe_join
 from tablewise.operators.quantiles import exact_quantiles
 from tablewise.operators.ranking import top_k
 from tablewise.sources.sinks import publish_table
@@ -251,7 +251,7 @@ def venue_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["name_key", "address_key"]
     sizes = venues.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_size")).where(
         F.col("group_size") >= 2)
-    return venues.join(sizes, keys, "inner").select("id", *keys, "group_size")
+    return join_small(venues, sizes, keys, "inner").select("id", *keys, "group_size")
 
 
 VENUE_DUPLICATE_GROUPS_SQL = """

@@ -1,0 +1,114 @@
+"""General frame operators against plain pandas on small frames with odd rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from tablewise.operators import frames as fr
+
+ROWS = [("a", 1, 10.0, 2013), ("a", 0, None, 2014), ("b", 1, 5.0, 2013), ("b", 1, 7.0, 2014),
+        ("b", 1, 7.0, 2014), (None, 0, 1.0, 2013), ("c", 0, 0.0, None)]
+SCHEMA = "g string, flag int, x double, year int"
+
+
+@pytest.fixture()
+def df(spark):
+    return spark.createDataFrame(ROWS, SCHEMA)
+
+
+def _pdf():
+    return pd.DataFrame(ROWS, columns=["g", "flag", "x", "year"])
+
+
+def test_flag_rate(df):
+    got = {r["g"]: (r["total"], r["positives"], r["rate"]) for r in fr.flag_rate(df, "flag", ["g"]).collect()}
+    p = _pdf()
+    for g, grp in p.groupby("g", dropna=False):
+        key = None if pd.isna(g) else g
+        assert got[key] == (len(grp), grp.flag.sum(), pytest.approx(grp.flag.mean()))
+
+
+def test_share_of_total(df):
+    got = {r["g"]: r for r in fr.share_of_total(df, ["g"], "x").collect()}
+    assert sum(r["row_share"] for r in got.values()) == pytest.approx(1.0)
+    assert got["b"]["amount"] == 19.0 and got["b"]["amount_share"] == pytest.approx(19.0 / 30.0)
+
+
+def test_distinct_penetration(spark):
+    df = spark.createDataFrame([("i1", "u1"), ("i1", "u1"), ("i1", "u2"), ("i2", "u2"), ("i2", None)],
+                               "item string, user string")
+    got = {r["item"]: (r["entities"], r["penetration"]) for r in
+           fr.distinct_penetration(df, ["item"], "user").collect()}
+    assert got == {"i1": (2, 1.0), "i2": (1, 0.5)}
+
+
+def test_measure_totals(df):
+    got = {r["measure"]: (r["total"], r["used"]) for r in fr.measure_totals(df, ["x", "flag"]).collect()}
+    assert got["x"] == (30.0, 5) and got["flag"] == (4, 4)
+
+
+def test_duplicates_and_audit(df):
+    assert fr.drop_duplicates(df).count() == len(_pdf().drop_duplicates())
+    groups = fr.duplicate_groups(df, ["g", F.col("year")]).collect()
+    assert sorted((r["g"], r["year"], r["group_size"]) for r in groups) == [
+        ("b", 2014, 2), ("b", 2014, 2)]
+    audit = fr.row_loss_audit(df, fr.drop_nulls(df, ["x", "year"])).first()
+    assert (audit["rows_before"], audit["rows_after"], audit["removed"]) == (7, 5, 2)
+    assert audit["removed_pct"] == round(200 / 7, 2)
+
+
+def test_tiers_fold_and_group_filter(df):
+    tiers = fr.frequency_tiers(df, "g", mass_above=2, niche_up_to=1)
+    got = {r["g"]: r["tier"] for r in tiers.collect()}
+    assert got == {"a": "mid", "b": "mass", None: "niche", "c": "niche"}
+    folded = {r["x"]: r["g2"] for r in fr.fold_rare_categories(df, "g", tiers, out_col="g2")
+              .where("x IS NOT NULL").collect()}
+    assert folded[5.0] == "b" and folded[10.0] == "mid" and folded[0.0] == "niche"
+    kept = fr.filter_by_group_size(df, ["g"], 2)
+    assert sorted(r["g"] for r in kept.collect()) == ["a", "a", "b", "b", "b"]
+
+
+def test_reshaping_and_growth(spark, df):
+    m = fr.pivot_fill(df.where("year IS NOT NULL"), "g", "year", [2013, 2014, 2015])
+    got = {r["g"]: (r["2013"], r["2014"], r["2015"]) for r in m.collect()}
+    assert got["b"] == (1, 2, 0) and got[None] == (1, 0, 0)
+    long = fr.transpose_measures(df, ["g"], ["x", "flag"])
+    assert long.count() == 2 * len(ROWS)
+    counts = spark.createDataFrame([(2013, 3, 5)], "year int, month int, n long")
+    filled = fr.fill_missing_periods(counts, "month", 1, 12, "n", by=["year"]).collect()
+    assert len(filled) == 12 and sum(r["n"] for r in filled) == 5
+    growth = {r["g"]: r["growth"] for r in fr.period_growth(df, ["g"], "year", "x", 2013, 2014)
+              .collect()}
+    assert growth == {"b": pytest.approx(14.0 / 5.0 - 1.0)}
+
+
+def test_aligned_ratio_and_scaling(spark):
+    a = spark.createDataFrame([(2000, 1.0, 4.0), (2001, 2.0, None)], "year int, s double, v double")
+    b = spark.createDataFrame([(2000, 2.0, 0.0), (2002, 1.0, 1.0)], "year int, s double, v double")
+    r = {(x["year"], x["measure"]): x["ratio"] for x in fr.aligned_ratio(a, b, "year", ["s", "v"])
+         .collect()}
+    assert set(r) == {(2000, "s"), (2000, "v")}
+    assert r[(2000, "s")] == pytest.approx(1.0 / (2.0 + 1e-6))
+    t = spark.createDataFrame([("k", 1.0), ("k", 3.0), ("k", None), ("c", 2.0), ("c", 2.0)],
+                              "g string, v double")
+    s = sorted((x["g"], x["v"], x["scaled"]) for x in fr.minmax_normalize(t, "v", ["g"]).collect()
+               if x["v"] is not None)
+    assert s == [("c", 2.0, None), ("c", 2.0, None), ("k", 1.0, 0.0), ("k", 3.0, 1.0)]
+    ranked = fr.dense_rank_desc(t.groupBy("g").agg(F.max("v").alias("m")), "m", "rk").collect()
+    assert {x["g"]: x["rk"] for x in ranked} == {"k": 1, "c": 2}
+
+
+def test_midpoint_and_sentinels(spark):
+    df = spark.createDataFrame([(dt.datetime(2010, 1, 1), dt.datetime(2010, 1, 4), None, None),
+                                (dt.datetime(2010, 1, 1), None, None, "x")],
+                               "a timestamp_ntz, b timestamp_ntz, m timestamp_ntz, t string")
+    out = fr.fill_sentinels(fr.impute_midpoint_date(df, "m", "a", "b"), {"t": "n/d"}).collect()
+    assert out[0]["m"] == dt.datetime(2010, 1, 2, 12) and out[1]["m"] is None
+    assert out[0]["t"] == "n/d" and out[1]["t"] == "x"
+    inter = fr.intersect_keys(spark.createDataFrame([(1,), (2,), (2,)], "k int"),
+                              spark.createDataFrame([(2,), (3,)], "k int"), ["k"]).collect()
+    assert [r["k"] for r in inter] == [2]
