@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewise.session import run_folder
 
-# Rows up to which a measured side is broadcast (a few tens of MB for narrow rows).
-BROADCAST_MAX_ROWS = 1_000_000
+# Rows up to which a measured side is broadcast (some tens of MB for narrow rows).
+BROADCAST_MAX_ROWS = 500_000
 
 
 def materialize(df: DataFrame) -> DataFrame:

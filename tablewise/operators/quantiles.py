@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import materialize, measured, null_safe_join
+from tablewise.operators.joins import BROADCAST_MAX_ROWS, materialize, measured, null_safe_join
 
 # Distinct (group, value) pairs up to which one aggregate over the pairs is used.
 DIRECT_MAX_PAIRS = 2_000_000
@@ -62,8 +62,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     # Range edges cut each group's distinct values into slices of similar size,
     # which is the sorting work each slice costs.
     fractions = [i / ranges for i in range(1, ranges)]
+    # Each edge row carries ``ranges`` doubles, so fewer rows may be broadcast.
     edges, few_groups = measured(counts.groupBy(*keys).agg(
-        F.sum("__c").alias("__n"), F.percentile_approx("__v", fractions, accuracy).alias("__e")))
+        F.sum("__c").alias("__n"), F.percentile_approx("__v", fractions, accuracy).alias("__e")),
+        max_rows=BROADCAST_MAX_ROWS // ranges)
 
     ranged = null_safe_join(counts, edges.select(*keys, "__e"), keys,
                             broadcast_right=few_groups).withColumn(

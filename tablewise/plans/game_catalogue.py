@@ -18,7 +18,6 @@ from tablewise.functions.text import replace_substring
 from tablewise.operators.joins import attach_one_row, join_small
 from tablewise.operators.profiling import duplicate_rows, missing_stats
 from tablewise.operators.ranking import top_k
-from tablewise.operators.reshape import to_long
 from tablewise.sources.sinks import publish_table
 from tablewise.sources.tables import read_table
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewise.operators.joins import join_small
 from tablewise.operators.profiling import (describe_numeric, duplicate_counts, numeric_columns,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tablewise.plans import models as md
@@ -35,7 +34,6 @@ def test_flat_price_model_no_worse_than_mean(spark, sf_small, scratch):
 
 def test_flat_price_model_learns_signal(spark, scratch):
     import numpy as np
-    import pandas as pd
     rng = np.random.default_rng(11)
     n = 3000
     # made-up listings for the test: price per m2 rises with area and differs by town

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewise.operators.quantiles import LINEAR, LOWER, approx_quantiles, exact_quantiles
+from tablewise.operators.quantiles import LOWER, approx_quantiles, exact_quantiles
 
 
 def _frame(spark):
