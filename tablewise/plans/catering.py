@@ -259,3 +259,26 @@ WITH v AS (SELECT id, lower(name) AS name_key, lower(address) AS address_key FRO
 g AS (SELECT name_key, address_key, count(*)::BIGINT AS group_size FROM v GROUP BY 1, 2 HAVING count(*) >= 2)
 SELECT v.id, v.name_key, v.address_key, g.group_size FROM v JOIN g USING (name_key, address_key)
 """
+
+
+def venue_chain_category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains (by lower-cased name) present in more than one category, outlets per category.
+
+    Shows where grouping chains by name and by (name, category) differ.
+    """
+    v = venues_prepare(spark, data_dir).where(F.col("chain") == 1)
+    per = v.groupBy("name", "category").agg(F.count(F.lit(1)).alias("outlets"))
+    spread = per.groupBy("name").agg(F.count(F.lit(1)).alias("categories"),
+                                     F.sum("outlets").alias("chain_outlets")).where(
+        F.col("categories") > 1)
+    return per.join(spread, "name", "inner").select("name", "category", "outlets", "categories",
+                                                    "chain_outlets")
+
+
+VENUE_CHAIN_CATEGORY_SPREAD_SQL = """
+WITH p AS (SELECT lower(name) AS name, category, count(*)::BIGINT AS outlets FROM venues WHERE chain = 1
+           GROUP BY 1, 2),
+s AS (SELECT name, count(*)::BIGINT AS categories, sum(outlets)::BIGINT AS chain_outlets FROM p GROUP BY 1
+      HAVING count(*) > 1)
+SELECT p.name, p.category, p.outlets, s.categories, s.chain_outlets FROM p JOIN s USING (name)
+"""

@@ -310,3 +310,27 @@ SELECT city, min(type) AS type, count(*)::BIGINT AS listings,
        round(quantile_cont(price_per_m2, 0.5), 2) AS median_price_per_m2
 FROM cur GROUP BY city HAVING count(*) >= 50
 """
+
+
+def listing_price_index_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and exact median price per m² per region and publication month.
+
+    A price index for dashboards: the median resists the few absurd prices,
+    and it is computed skew-safe although one region holds most listings.
+    """
+    cur = listings_curate(spark, data_dir).withColumn(
+        "month_start", F.trunc("first_day_exposition", "month"))
+    keys = ["region", "month_start"]
+    counts = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"))
+    med = exact_quantiles(cur, "price_per_m2", {"median_price_per_m2": 0.5}, by=keys).drop("n")
+    out = counts.join(med, keys, "left")
+    return out.select("region", "month_start", "listings",
+                      F.round("median_price_per_m2", 2).alias("median_price_per_m2"))
+
+
+LISTING_PRICE_INDEX_MONTHLY_SQL = f"""
+WITH cur AS ({LISTINGS_CURATE_SQL})
+SELECT region, date_trunc('month', first_day_exposition)::DATE AS month_start, count(*)::BIGINT AS listings,
+       round(quantile_cont(price_per_m2, 0.5), 2) AS median_price_per_m2
+FROM cur GROUP BY 1, 2
+"""

@@ -80,7 +80,8 @@ def _payer_pipeline() -> Pipeline:
         VectorAssembler(inputCols=PAYER_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True,
                        withStd=True),
-        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01)])
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01,
+                           maxIter=30)])
 
 
 def scored_payers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +152,7 @@ def _price_pipeline() -> Pipeline:
         OneHotEncoder(inputCols=["town_ix"], outputCols=["town_oh"], handleInvalid="keep"),
         VectorAssembler(inputCols=["numeric_s", "town_oh"], outputCol="features"),
         LinearRegression(labelCol="log_price", featuresCol="features", regParam=0.05,
-                         elasticNetParam=0.0, maxIter=50)])
+                         elasticNetParam=0.0, solver="normal")])
 
 
 def flat_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ CASES = [
     (ls.listing_activity, ls.LISTING_ACTIVITY_SQL, False),
     (ls.listing_seasonality, ls.LISTING_SEASONALITY_SQL, True),
     (ls.price_per_m2_by_town, ls.PRICE_PER_M2_BY_TOWN_SQL, False),
+    (ls.listing_price_index_monthly, ls.LISTING_PRICE_INDEX_MONTHLY_SQL, False),
 ]
 
 
