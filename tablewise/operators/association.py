@@ -136,19 +136,14 @@ def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
         "levels_target": [int(table.shape[0])], "levels_feature": [int(table.shape[1])]})
 
 
-def phik_against(df: DataFrame, target: str, features: Sequence[str],
-                 numeric: Mapping[str, bool], bins: int = 10) -> DataFrame:
-    """phi-k of ``target`` with each feature; numeric columns use equal-width bins.
-
-    Rows where the target or the feature is NULL are left out of that pair.
-    """
-    cols = [target, *features]
+def _levelled(df: DataFrame, cols: Sequence[str], numeric: Mapping[str, bool], bins: int):
+    """``df`` with each column turned into a text level; numbers into equal-width bins."""
     nums = [c for c in cols if numeric.get(c)]
-    work = df
+    work = df.select(*cols)
     if nums:
         bounds = df.agg(*[F.min(c).cast("double").alias(f"__min_{c}") for c in nums],
                         *[F.max(c).cast("double").alias(f"__max_{c}") for c in nums])
-        work = attach_one_row(df.select(*cols), bounds)
+        work = attach_one_row(work, bounds)
 
     def level(c: str):
         if not numeric.get(c):
@@ -158,10 +153,44 @@ def phik_against(df: DataFrame, target: str, features: Sequence[str],
                                     F.lit(bins - 1))).otherwise(F.lit(0))
         return F.when(F.col(c).isNotNull(), idx.cast("int").cast("string"))
 
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), level(f).alias("b")) for f in features])
-    long = work.select(level(target).alias("a"), F.explode(pairs).alias("p")).select(
-        "p.feature", "a", "p.b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    counts = long.groupBy("feature", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return work.select(*[level(c).alias(c) for c in cols])
+
+
+def _solve(counts: DataFrame) -> DataFrame:
     schema = ("feature string, phik double, chi2 double, n long, levels_target int, "
               "levels_feature int")
     return counts.groupBy("feature").applyInPandas(_solve_group, schema)
+
+
+def phik_against(df: DataFrame, target: str, features: Sequence[str],
+                 numeric: Mapping[str, bool], bins: int = 10) -> DataFrame:
+    """phi-k of ``target`` with each feature; numeric columns use equal-width bins.
+
+    Rows where the target or the feature is NULL are left out of that pair.
+    """
+    work = _levelled(df, [target, *features], numeric, bins)
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("b")) for f in features])
+    long = work.select(F.col(target).alias("a"), F.explode(pairs).alias("p")).select(
+        "p.feature", "a", "p.b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    counts = long.groupBy("feature", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return _solve(counts)
+
+
+def phik_matrix(df: DataFrame, columns: Sequence[str], numeric: Mapping[str, bool],
+                bins: int = 10) -> DataFrame:
+    """phi-k of every pair of ``columns`` (``col_a < col_b`` in the given order).
+
+    Each row contributes one cell per column pair, a number fixed by the
+    column list, and the cells are counted in one aggregate.
+    """
+    cols = list(columns)
+    work = _levelled(df, cols, numeric, bins)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    cells = F.array(*[F.struct(F.lit(f"{a}\u0000{b}").alias("feature"), F.col(a).alias("a"),
+                               F.col(b).alias("b")) for a, b in pairs])
+    long = work.select(F.explode(cells).alias("c")).select("c.*").where(
+        F.col("a").isNotNull() & F.col("b").isNotNull())
+    counts = long.groupBy("feature", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    solved = _solve(counts)
+    parts = F.split(F.col("feature"), "\u0000")
+    return solved.select(parts[0].alias("col_a"), parts[1].alias("col_b"), "phik", "chi2", "n")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.prices import AVG_BILL_PREFIX, COFFEE_CUP_PREFIX, price_range_midpoint
 from tablewise.functions.text import contains_flag
-from tablewise.operators.association import phik_against
+from tablewise.operators.association import phik_against, phik_matrix
 from tablewise.operators.distribution import box_stats
 from tablewise.operators.joins import join_small, null_safe_join
 from tablewise.operators.quantiles import exact_quantiles
@@ -282,3 +282,11 @@ s AS (SELECT name, count(*)::BIGINT AS categories, sum(outlets)::BIGINT AS chain
       HAVING count(*) > 1)
 SELECT p.name, p.category, p.outlets, s.categories, s.chain_outlets FROM p JOIN s USING (name)
 """
+
+
+def venue_association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """phi-k between every pair of venue attributes (rating, seats, category, district,
+    chain, price tier, 24/7), the table behind a correlation heat map."""
+    v = venues_prepare(spark, data_dir)
+    cols = ["rating", "category", "district", "chain", "seats", "price", "is_24_7"]
+    return phik_matrix(v, cols, numeric={"rating": True, "seats": True})

@@ -60,3 +60,13 @@ def test_rating_drivers_shape(spark, sf_small):
     assert {r["feature"] for r in rows} == {"category", "district", "chain", "seats", "price",
                                             "is_24_7"}
     assert all(r["phik"] is None or 0.0 <= r["phik"] <= 1.0 for r in rows)
+
+
+def test_association_matrix_matches_drivers(spark, sf_small):
+    m = {(r["col_a"], r["col_b"]): r["phik"] for r in ct.venue_association_matrix(spark, sf_small)
+         .collect()}
+    assert len(m) == 21
+    drivers = {r["feature"]: r["phik"] for r in ct.venue_rating_drivers(spark, sf_small).collect()}
+    for feature, value in drivers.items():
+        other = m[("rating", feature)]
+        assert (value is None and other is None) or value == pytest.approx(other, abs=1e-9)
