@@ -73,3 +73,46 @@ def test_monthly_listings_restart(spark, sf_tiny, scratch):
     jobs.start_monthly_listings(spark, src, out, cp).awaitTermination()
     got = jobs.monthly_listings(spark, out)
     assert_same(got, jobs.LISTING_REMOVALS_MONTHLY_SQL, sf_tiny)
+
+
+def test_daily_active_users_restart_and_lateness(spark, scratch):
+    from tablewise.sources.tables import SCHEMAS
+    ts = pd.Timestamp
+    cols = ["event_id", "ts", "user_id", "event_type", "value", "props"]
+    # made-up app events for the test: repeats, a view, an unknown user and late orders
+    first = pd.DataFrame([
+        [1, ts("2024-01-01 09:00"), 1, "purchase", 5.0, None],
+        [2, ts("2024-01-01 10:00"), 1, "purchase", 6.0, None],
+        [3, ts("2024-01-01 11:00"), 2, "view", None, None],
+        [4, ts("2024-01-02 08:00"), 99, "purchase", 1.0, None],
+    ], columns=cols)
+    second = pd.DataFrame([
+        [5, ts("2024-01-05 12:00"), 2, "purchase", 2.0, None],
+        [6, ts("2024-01-04 13:00"), 3, "purchase", 2.0, None],
+        [7, ts("2024-01-01 12:00"), 3, "purchase", 2.0, None],
+    ], columns=cols)
+    src, out, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    for frame in (first, second):
+        frame["ts"] = frame["ts"].astype("datetime64[us]")
+    customers = spark.createDataFrame([(1, "c1", 0, 0.0, "x"), (2, "c2", 1, 0.0, "x"),
+                                       (3, "c3", 0, 0.0, "x")], SCHEMAS["customer"])
+    nations = spark.createDataFrame([(0, "A", 0), (1, "B", 0)], SCHEMAS["nation"])
+    _write_part(first, src, "e1.parquet")
+    jobs.start_daily_active_users(spark, src, customers, nations, out, cp).awaitTermination()
+    _write_part(second, src, "e2.parquet")
+    jobs.start_daily_active_users(spark, src, customers, nations, out, cp).awaitTermination()
+    jobs.start_daily_active_users(spark, src, customers, nations, out, cp).awaitTermination()
+    # newest order time is now 2024-01-05 12:00; an order of 2024-01-02 is over a day older
+    third = pd.DataFrame([[8, ts("2024-01-02 09:00"), 1, "purchase", 1.0, None]], columns=cols)
+    third["ts"] = third["ts"].astype("datetime64[us]")
+    _write_part(third, src, "e3.parquet")
+    jobs.start_daily_active_users(spark, src, customers, nations, out, cp).awaitTermination()
+    got = {(r["city"], str(r["log_date"])): r["dau"]
+           for r in jobs.daily_active_users_by_city(spark, out).collect()}
+    # user 3's order of 2024-01-01 12:00 arrived 20 hours behind the newest order: it counts
+    assert got[("A", "2024-01-01")] == 2
+    assert got[(None, "2024-01-02")] == 1
+    assert got[("B", "2024-01-05")] == 1
+    assert got[("A", "2024-01-04")] == 1
+    assert ("A", "2024-01-02") not in got
+    assert len(got) == 4
