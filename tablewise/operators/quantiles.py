@@ -4,12 +4,14 @@ Spark's exact ``percentile`` merges every distinct value of a group in one
 task. ``exact_quantiles`` instead
 
 1. collapses equal values to ``(value, count)`` pairs (map-side combine),
-2. cuts each group into value ranges at approximate quantiles of the group,
-3. counts each range and locates the ranges that hold the wanted ranks, and
-4. sorts only those ranges, each in its own task,
+2. cuts each group into value ranges at approximate quantiles of the
+   group's distinct values,
+3. counts each range and keeps only the ranges that hold the wanted ranks,
+4. repeats 2-3 inside the kept ranges until they hold few enough distinct
+   values, then sorts each of them in its own task,
 
 so a group holding a third of all rows is spread over many tasks and only a
-small slice of it is ever sorted. Results are exact.
+bounded slice of it is ever sorted. Results are exact.
 """
 
 from __future__ import annotations
@@ -43,7 +45,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     When all groups together have at most ``direct_max_pairs`` distinct
     values, a single aggregate over the (value, count) pairs answers
     directly: its memory per group is bounded by that measured count.
-    Beyond it the range-splitting plan described above runs.
+    Beyond it the range-splitting plan described above runs, narrowing the
+    wanted slices again until they are within that bound.
     """
     keys = list(by) or ["__g"]
     names = list(probs)
@@ -59,23 +62,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
         out = materialize(_direct(counts, keys, probs, interpolation))
         counts.unpersist()
         return out.drop("__g") if not by else out
-    # Range edges cut each group's distinct values into slices of similar size,
-    # which is the sorting work each slice costs.
-    fractions = [i / ranges for i in range(1, ranges)]
-    # Each edge row carries ``ranges`` doubles, so fewer rows may be broadcast.
-    edges, few_groups = measured(counts.groupBy(*keys).agg(
-        F.sum("__c").alias("__n"), F.percentile_approx("__v", fractions, accuracy).alias("__e")),
-        max_rows=BROADCAST_MAX_ROWS // ranges)
-
-    ranged = null_safe_join(counts, edges.select(*keys, "__e"), keys,
-                            broadcast_right=few_groups).withColumn(
-        "__b", F.aggregate("__e", F.lit(0), lambda acc, e: acc + F.when(e < F.col("__v"), 1)
-                           .otherwise(0))).drop("__e")
-    range_counts = ranged.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
-    w = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, 0)
-    range_counts = range_counts.withColumn("__end", F.sum("__bc").over(w)).withColumn(
-        "__start", F.col("__end") - F.col("__bc"))
 
+    sizes, few_groups = measured(counts.groupBy(*keys).agg(F.sum("__c").alias("__n")))
     n = F.col("__n").cast("double")
     targets = []
     for name in names:
@@ -87,39 +75,73 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
         else:
             raise ValueError(f"unknown interpolation {interpolation!r}")
         targets.append(F.struct(F.lit(name).alias("q"), pos.alias("pos")))
-    wanted = edges.select(*keys, "__n", F.explode(F.array(*targets)).alias("__t")).select(
-        *keys, "__n", F.col("__t.q").alias("__q"), F.col("__t.pos").alias("__pos"))
-    ranks = wanted.select(*keys, "__q", "__pos", F.explode(F.array(
-        F.floor("__pos").cast("long"), F.ceil("__pos").cast("long"))).alias("__r"))
-    located = null_safe_join(ranks, range_counts, keys).where(
-        (F.col("__start") <= F.col("__r")) & (F.col("__r") < F.col("__end"))).select(
-        *keys, "__q", "__pos", "__r", "__b", "__start")
-    located, few_targets = measured(located)
-
-    # Only the slices holding a wanted rank are sorted, each in its own task.
-    needed = located.select(*keys, "__b").distinct()
-    picked = null_safe_join(ranged, needed, keys + ["__b"], how="left_semi",
-                            broadcast_right=few_targets)
-    wr = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = picked.withColumn("__ce", F.sum("__c").over(wr)).withColumn(
-        "__cs", F.col("__ce") - F.col("__c"))
-    hits = null_safe_join(picked, located, keys + ["__b"],
-                          broadcast_right=few_targets).where(
-        (F.col("__start") + F.col("__cs") <= F.col("__r"))
-        & (F.col("__r") < F.col("__start") + F.col("__ce")))
-    per_q = hits.groupBy(*keys, "__q").agg(
+    wanted = sizes.select(*keys, F.explode(F.array(*targets)).alias("__t")).select(
+        *keys, F.col("__t.q").alias("__q"), F.col("__t.pos").alias("__pos"))
+    ranks = wanted.select(*keys, "__q", F.explode(F.array(
+        F.floor("__pos").cast("long"), F.ceil("__pos").cast("long"))).alias("__r")).distinct()
+    ranks = ranks.withColumn("__orig", F.col("__r"))
+    hits = _values_at_ranks(counts, keys, ranks, ranges, accuracy, direct_max_pairs, depth=0)
+    counts.unpersist()
+
+    located = null_safe_join(wanted, hits.withColumnRenamed("__orig", "__rank"), keys + ["__q"],
+                             broadcast_right=few_groups)
+    per_q = located.groupBy(*keys, "__q").agg(
         F.first("__pos").alias("__pos"),
-        F.min_by("__v", "__r").alias("__lo"),
-        F.max_by("__v", "__r").alias("__hi"))
+        F.min_by("__v", "__rank").alias("__lo"),
+        F.max_by("__v", "__rank").alias("__hi"))
     frac = F.col("__pos") - F.floor("__pos")
     per_q = per_q.withColumn("__val", F.col("__lo") + (F.col("__hi") - F.col("__lo")) * frac)
     wide = per_q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("__q") == nm, F.col("__val"))).alias(nm) for nm in names])
-    out = null_safe_join(edges.select(*keys, F.col("__n").alias("n")), wide, keys,
+    out = null_safe_join(sizes.select(*keys, F.col("__n").alias("n")), wide, keys,
                          broadcast_right=few_groups)
-    out = materialize(out.drop("__g") if not by else out)
-    counts.unpersist()
-    return out
+    out = materialize(out)
+    return out.drop("__g") if not by else out
+
+
+MAX_DEPTH = 6
+
+
+def _values_at_ranks(counts: DataFrame, keys: list[str], ranks: DataFrame, ranges: int,
+                     accuracy: int, slice_max: int, depth: int) -> DataFrame:
+    """Value at each wanted 0-based rank ``__r`` of its group, as (keys, __q, __orig, __v).
+
+    ``counts`` holds (keys, __v, __c) with distinct values per group. Within
+    ``slice_max`` pairs one window over the pairs finds the ranks. Otherwise
+    each group is cut into ``ranges`` slices at approximate quantiles of its
+    distinct values, the slices holding wanted ranks are kept, and the search
+    continues inside them with ranks made relative to each slice.
+    """
+    if depth >= MAX_DEPTH or counts.limit(slice_max + 1).count() <= slice_max:
+        w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+        cum = counts.withColumn("__ce", F.sum("__c").over(w)).withColumn(
+            "__cs", F.col("__ce") - F.col("__c"))
+        hit = null_safe_join(cum, ranks, keys).where(
+            (F.col("__cs") <= F.col("__r")) & (F.col("__r") < F.col("__ce")))
+        return materialize(hit.select(*keys, "__q", "__orig", "__v"))
+
+    b = f"__b{depth}"
+    fractions = [i / ranges for i in range(1, ranges)]
+    # Each edge row carries ``ranges`` doubles, so fewer rows may be broadcast.
+    edges, few_groups = measured(counts.groupBy(*keys).agg(
+        F.percentile_approx("__v", fractions, accuracy).alias("__e")),
+        max_rows=BROADCAST_MAX_ROWS // ranges)
+    ranged = null_safe_join(counts, edges, keys, broadcast_right=few_groups).withColumn(
+        b, F.aggregate("__e", F.lit(0), lambda acc, e: acc + F.when(e < F.col("__v"), 1)
+                       .otherwise(0))).drop("__e")
+    slices = ranged.groupBy(*keys, b).agg(F.sum("__c").alias("__bc"))
+    w = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, 0)
+    slices = slices.withColumn("__end", F.sum("__bc").over(w)).withColumn(
+        "__start", F.col("__end") - F.col("__bc"))
+    located, few_targets = measured(null_safe_join(ranks, slices, keys).where(
+        (F.col("__start") <= F.col("__r")) & (F.col("__r") < F.col("__end"))).select(
+        *keys, b, "__q", "__orig", (F.col("__r") - F.col("__start")).alias("__r")))
+    needed = located.select(*keys, b).distinct()
+    inner = null_safe_join(ranged, needed, keys + [b], how="left_semi",
+                           broadcast_right=few_targets).persist(StorageLevel.MEMORY_AND_DISK)
+    found = _values_at_ranks(inner, keys + [b], located, ranges, accuracy, slice_max, depth + 1)
+    inner.unpersist()
+    return found.drop(b)
 
 
 def _direct(counts: DataFrame, keys: list[str], probs: Mapping[str, float],

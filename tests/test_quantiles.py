@@ -80,3 +80,20 @@ def test_range_split_plan_matches_direct(spark):
                                 direct_max_pairs=0).first()
     low_direct = exact_quantiles(df, "x", {"d": 0.99}, interpolation=LOWER).first()
     assert low_split["d"] == low_direct["d"] and low_split["n"] == low_direct["n"]
+
+
+@pytest.mark.parametrize("bound", [5, 40, 300])
+def test_recursive_slices_match_numpy(spark, bound):
+    df, rows = _frame(spark)
+    probs = {"q1": 0.25, "med": 0.5, "p99": 0.99, "top": 1.0}
+    got = {r["g"]: r for r in exact_quantiles(df, "x", probs, by=["g"], ranges=4,
+                                              direct_max_pairs=bound).collect()}
+    groups = {}
+    for g, x in rows:
+        if x is not None:
+            groups.setdefault(g, []).append(x)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        assert got[g]["n"] == len(vals)
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
