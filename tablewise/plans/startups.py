@@ -324,8 +324,9 @@ WITH {_FINAL_CTE}
 def funding_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mid-funding year of final rows: companies, median round size, total funding.
 
-    ``rounds_sum`` counts companies with a round count, as the original
-    analysis did; ``avg_round_med`` is the exact median of amount per round.
+    ``rounds_sum`` counts companies with a round count (it is a company
+    count, kept under its established name); ``avg_round_med`` is the exact
+    median of amount per round.
     """
     _, final, _ = _final_rows(spark, data_dir)
     df = final.withColumn("year", F.year("mid_funding_at")).withColumn(

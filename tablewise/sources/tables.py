@@ -1,7 +1,7 @@
 """Declared schemas of the analysed tables and a reader that uses them.
 
 Reading with a declared schema skips inference (no extra scan) and fails fast
-when a file drifts from the contract.
+when a file drifts from its declared schema.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL on the same files."""
+"""Compare a Spark result with DuckDB running the same computation as SQL on the same files."""
 
 from __future__ import annotations
 

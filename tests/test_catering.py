@@ -32,6 +32,7 @@ def test_matches_sql(spark, data_root, folder, query, sql, ordered):
 
 
 def test_price_texts(spark):
+    # made-up price texts for the test, including malformed ones
     texts = ["Средний счёт:1000–1500 ₽", "Средний счёт: 1000 - 1500 ₽", "Средний счёт:1450 ₽",
              "Средний счёт:от 500 ₽", "Средний счёт:до 500 ₽", "средний счёт:500 ₽",
              "Цена одной чашки капучино:130–220 ₽", "Средний счёт:500", None, "Средний счёт:",
