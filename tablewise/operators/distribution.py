@@ -52,7 +52,8 @@ def iqr_outlier_flags(df: DataFrame, value: str, by: Sequence[str],
     fences = qs.select(*keys, "n", (F.col("__q1") - 1.5 * (F.col("__q3") - F.col("__q1")))
                        .alias("__lo"), (F.col("__q3") + 1.5 * (F.col("__q3") - F.col("__q1")))
                        .alias("__hi"))
-    joined = join_small(df, fences, keys, "left")
+    # The quartiles are already a stored table, so the size check only counts them.
+    joined = join_small(df, fences, keys, "left", stored=True)
     x = F.col(value)
     out = (F.col("n") > 1) & ((x < F.col("__lo")) | (x > F.col("__hi")))
     return joined.withColumn(flag, F.coalesce(out, F.lit(False))).drop("n", "__lo", "__hi")
