@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewise.operators.joins import attach_one_row
+from tablewise.operators.joins import attach_one_row, materialize
 from tablewise.operators.quantiles import exact_quantiles
 from tablewise.operators.reshape import to_long
 
@@ -118,7 +118,7 @@ def nullity_correlation(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     pattern = F.array_compact(F.array(*[F.when(F.col(_q(c)).isNull(), F.lit(i))
                                         for i, c in enumerate(names)]))
-    patterns = df.groupBy(pattern.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    patterns = materialize(df.groupBy(pattern.alias("p")).agg(F.count(F.lit(1)).alias("n")))
     total = patterns.select(F.sum("n")).scalar()
     cells = patterns.select("p", "n", F.explode("p").alias("i"))
     singles = cells.groupBy("i").agg(F.sum("n").alias("s"))

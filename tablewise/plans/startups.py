@@ -240,7 +240,7 @@ def funding_coverage(spark: SparkSession, data_dir: str, first_year: int = 2005,
     df = startups_clean(spark, data_dir).select(
         F.year("last_funding_at").alias("year"), F.month("last_funding_at").alias("month")
     ).where(F.col("year").between(first_year, last_year))
-    counts = df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("companies"))
+    counts = materialize(df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("companies")))
     years = counts.select("year").distinct()
     grid = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
     out = grid.join(counts, ["year", "month"], "left")
