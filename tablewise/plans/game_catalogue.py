@@ -18,6 +18,7 @@ from tablewise.functions.text import replace_substring
 from tablewise.operators.joins import attach_one_row, join_small
 from tablewise.operators.profiling import duplicate_rows, missing_stats
 from tablewise.operators.ranking import top_k
+from tablewise.sources.csv import read_games_csv
 from tablewise.sources.sinks import publish_table
 from tablewise.sources.tables import read_table
 
@@ -97,9 +98,14 @@ def row_loss_by_step(raw: DataFrame) -> DataFrame:
     return counts.withColumn("removed", F.coalesce(prev - F.col("rows"), F.lit(0)))
 
 
-def publish_clean_games(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the clean catalogue and its per-step row-loss audit, replacing old copies."""
-    raw = read_table(spark, data_dir, "games_raw")
+def publish_clean_games(spark: SparkSession, data_dir: str, out_dir: str,
+                        raw: DataFrame | None = None) -> dict[str, str]:
+    """Write the clean catalogue and its per-step row-loss audit, replacing old copies.
+
+    The raw catalogue is the stored table, or ``raw`` when given (for example
+    the export file read by ``publish_clean_games_csv``).
+    """
+    raw = raw if raw is not None else read_table(spark, data_dir, "games_raw")
     return {
         "games_clean": publish_table(clean(raw), f"{out_dir}/games_clean"),
         "games_clean_audit": publish_table(row_loss_by_step(raw).coalesce(1),
@@ -107,6 +113,11 @@ def publish_clean_games(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     }
 
 
+def publish_clean_games_csv(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, str]:
+    """Clean the catalogue straight from its CSV export (declared text schema)."""
+    return publish_clean_games(spark, "", out_dir, raw=read_games_csv(spark, csv_path))
+
+
 _CLEAN_CTE = """
 c AS (SELECT name, platform, CAST(year_of_release AS INTEGER) AS year_of_release, genre, na_sales,
              TRY_CAST(trim(eu_sales) AS DOUBLE) AS eu_sales, TRY_CAST(trim(jp_sales) AS DOUBLE) AS jp_sales,

@@ -22,7 +22,8 @@ from tablewise.operators.profiling import nullity_correlation
 from tablewise.operators.quantiles import exact_quantiles
 from tablewise.operators.ranking import top_k
 from tablewise.sources.sinks import publish_table
-from tablewise.sources.tables import FUNDING_TYPES, read_table
+from tablewise.sources.archives import read_zipped_csv
+from tablewise.sources.tables import FUNDING_TYPES, SCHEMAS, read_table
 
 DATE_COLUMNS = ["founded_at", "first_funding_at", "mid_funding_at", "last_funding_at"]
 TEXT_COLUMNS = ["name", "homepage_url", "category_list", "market", "status", "country_code",
@@ -86,9 +87,14 @@ def rows_removed_by_step(raw: DataFrame) -> DataFrame:
     return counts.withColumn("removed", F.coalesce(prev - F.col("rows"), F.lit(0)))
 
 
-def publish_clean_startups(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the clean table and the per-step row report, replacing old copies."""
-    raw = read_table(spark, data_dir, "startup_investments")
+def publish_clean_startups(spark: SparkSession, data_dir: str, out_dir: str,
+                           raw: DataFrame | None = None) -> dict[str, str]:
+    """Write the clean table and the per-step row report, replacing old copies.
+
+    The raw export is the stored table, or ``raw`` when given (for example the
+    archives read by ``publish_clean_startups_archives``).
+    """
+    raw = raw if raw is not None else read_table(spark, data_dir, "startup_investments")
     return {
         "startups_clean": publish_table(clean(raw), f"{out_dir}/startups_clean"),
         "startups_clean_steps": publish_table(rows_removed_by_step(raw).coalesce(1),
@@ -96,6 +102,13 @@ def publish_clean_startups(spark: SparkSession, data_dir: str, out_dir: str) ->
     }
 
 
+def publish_clean_startups_archives(spark: SparkSession, archive_path: str, out_dir: str
+                                    ) -> dict[str, str]:
+    """Clean the export straight from its ZIP archives of ``;``-separated files."""
+    raw = read_zipped_csv(spark, archive_path, SCHEMAS["startup_investments"])
+    return publish_clean_startups(spark, "", out_dir, raw=raw)
+
+
 def _date_sql(c: str) -> str:
     d = f"try_strptime(trim({c}), '%Y-%m-%d')"
     return (f"CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

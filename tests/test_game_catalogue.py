@@ -69,3 +69,18 @@ def test_games_csv_reader(spark, scratch):
     assert got[1]["year_of_release"] is None and got[1]["jp_sales"] is None
     assert got[1]["rating"] is None
     assert got[2]["name"] is None and got[2]["genre"] is None
+
+
+def test_publish_clean_from_csv(spark, sf_tiny, scratch):
+    from tablewise.sources.tables import read_table
+    raw = read_table(spark, sf_tiny, "games_raw")
+    csv_dir = os.path.join(scratch, "csv")
+    (raw.toDF(*GAMES_CSV_HEADERS).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(csv_dir))
+    out = gc.publish_clean_games_csv(spark, csv_dir, os.path.join(scratch, "out"))
+    gc.publish_clean_games_csv(spark, csv_dir, os.path.join(scratch, "out"))
+    clean = spark.read.parquet(out["games_clean"])
+    assert clean.count() == gc.games_clean(spark, sf_tiny).count()
+    audit = spark.read.parquet(out["games_clean_audit"]).orderBy("step_no").collect()
+    assert audit[0]["rows"] == raw.count() and audit[-1]["rows"] == clean.count()

@@ -59,3 +59,22 @@ def test_junk_dates_become_null(spark):
     got = [r[0] for r in df.select(coerce_timestamp("d")).collect()]
     assert got[:3] == [None, None, None] and got[4] is None
     assert str(got[3]) == "2012-05-01 00:00:00" and str(got[5]) == "2011-01-31 00:00:00"
+
+
+def test_publish_clean_from_archives(spark, sf_tiny, scratch):
+    import glob
+    import os
+    import zipfile
+    raw = read_table(spark, sf_tiny, "startup_investments")
+    raw.repartition(2).write.option("header", True).option("sep", ";").option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+        .csv(f"{scratch}/csv")
+    os.makedirs(f"{scratch}/zip")
+    for i, part in enumerate(sorted(glob.glob(f"{scratch}/csv/part-*.csv"))):
+        with zipfile.ZipFile(f"{scratch}/zip/e{i}.zip", "w") as z:
+            z.write(part, arcname=f"e{i}.csv")
+    out = su.publish_clean_startups_archives(spark, f"{scratch}/zip", f"{scratch}/out")
+    clean = spark.read.parquet(out["startups_clean"])
+    assert clean.count() == su.startups_clean(spark, sf_tiny).count()
+    steps = spark.read.parquet(out["startups_clean_steps"]).orderBy("step_no").collect()
+    assert steps[0]["rows"] == raw.count()
