@@ -7,6 +7,8 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tablewise.operators.quantiles import LOWER, approx_quantiles, exact_quantiles
 
@@ -97,3 +99,26 @@ def test_recursive_slices_match_numpy(spark, bound):
         assert got[g]["n"] == len(vals)
         for name, p in probs.items():
             assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                          st.one_of(st.none(), st.integers(-5, 5).map(float),
+                                    st.floats(-1e6, 1e6, allow_nan=False))),
+                min_size=1, max_size=60),
+       st.floats(0, 1), st.sampled_from([0, 7, 10_000]))
+def test_property_matches_numpy(spark, rows, p, bound):
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r for r in exact_quantiles(df, "x", {"q": p}, by=["g"], ranges=4,
+                                              direct_max_pairs=bound).collect()}
+    groups = {}
+    for g, x in rows:
+        if x is not None:
+            groups.setdefault(g, []).append(x)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        assert got[g]["n"] == len(vals)
+        assert got[g]["q"] == pytest.approx(float(np.quantile(vals, p)), rel=1e-9, abs=1e-6)
+        disc = exact_quantiles(df.where(df.g == g) if g is not None else df.where(df.g.isNull()),
+                               "x", {"d": p}, interpolation=LOWER, direct_max_pairs=bound).first()
+        assert disc["d"] == _disc(vals, p)
