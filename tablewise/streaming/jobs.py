@@ -99,28 +99,40 @@ def start_daily_active_users(spark: SparkSession, source: str, customers: DataFr
                              nations: DataFrame, out_path: str, checkpoint: str,
                              lateness: str = "1 day", available_now: bool = True
                              ) -> StreamingQuery:
-    """Keep per-(city, day, user) order counts from an event stream.
+    """Keep per-(day, user) order counts from an event stream, written with the city.
 
-    Cities come from a stream-static join with the customer and nation
-    tables; users without a customer keep a NULL city.
+    The stateful aggregation is keyed by (day, user), so a very active user is
+    combined inside each micro-batch before any shuffle. The city is looked
+    up afterwards, on the aggregated rows of each micro-batch, in an ordinary
+    batch join with the customer and nation tables; users without a customer
+    keep a NULL city.
     """
     stream = spark.readStream.schema(SCHEMAS["events"]).parquet(source)
     orders = stream.where(F.col("event_type") == "purchase").withColumn(
-        "__et", F.col("ts").cast("timestamp"))
+        "__et", F.col("ts").cast("timestamp")).withWatermark("__et", lateness)
+    per_user = orders.groupBy(F.window("__et", "1 day").alias("w"), "user_id").agg(
+        F.count(F.lit(1)).alias("orders"))
+    flat = per_user.select(F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("log_date"),
+                           "user_id", "orders")
     city = customers.select(F.col("c_custkey").alias("user_id"), "c_nationkey").join(
         nations.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("city")),
         "c_nationkey", "left").drop("c_nationkey")
-    located = orders.join(city, "user_id", "left").withWatermark("__et", lateness)
-    per_user = located.groupBy("city", F.window("__et", "1 day").alias("w"), "user_id").agg(
-        F.count(F.lit(1)).alias("orders"))
-    flat = per_user.select("city", F.to_date(F.col("w.start").cast("timestamp_ntz"))
-                           .alias("log_date"), "user_id", "orders")
-    return _start(flat, "update", out_path, checkpoint, available_now, "daily_active_users")
+    write = epoch_writer(out_path)
+
+    def with_city(batch: DataFrame, epoch_id: int) -> None:
+        write(batch.join(city, "user_id", "left").select("city", "log_date", "user_id", "orders"),
+              epoch_id)
+
+    writer = (flat.writeStream.outputMode("update").foreachBatch(with_city)
+              .option("checkpointLocation", checkpoint).queryName("daily_active_users"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
 
 
 def daily_active_users_by_city(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = read_latest(spark, out_path, ["city", "log_date", "user_id"])
-    return latest.groupBy("city", "log_date").agg(F.count("user_id").alias("dau"))
+    latest = read_latest(spark, out_path, ["log_date", "user_id"])
+    return latest.groupBy("city", "log_date").agg(F.count_distinct("user_id").alias("dau"))
 
 
 def daily_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
