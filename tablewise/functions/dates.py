@@ -31,7 +31,8 @@ def add_days_half_up(day: str | Column, days: str | Column) -> Column:
 
 def month_name(month: str | Column, names: list[str] = MONTHS_RU) -> Column:
     """Month number 1..12 to its name; other numbers give NULL."""
-    return F.try_element_at(F.array(*[F.lit(n) for n in names]), col_of(month).cast("int"))
+    m = col_of(month).cast("int")
+    return F.when(m.between(1, len(names)), F.element_at(F.array(*[F.lit(n) for n in names]), m))
 
 
 def midpoint_timestamp(start: str | Column, end: str | Column) -> Column:
