@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,17 +27,21 @@ def epoch_writer(out_path: str):
 
 
 def read_latest(spark: SparkSession, out_path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every key across the epochs written by ``epoch_writer``."""
+    """The newest row of every key across the epochs written by ``epoch_writer``.
+
+    An aggregate (``max_by`` epoch) rather than a window, so each task keeps
+    only the newest row per key before the shuffle.
+    """
     rows = spark.read.parquet(out_path)
-    newest = F.max("epoch").over(Window.partitionBy(*keys))
-    return rows.withColumn("__newest", newest).where(F.col("epoch") == F.col("__newest")).drop(
-        "__newest", "epoch")
+    cols = [c for c in rows.columns if c not in keys and c != "epoch"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "epoch").alias("__row"))
+    return newest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
 def _start(df: DataFrame, mode: str, out_path: str, checkpoint: str,
-           available_now: bool, name: str) -> StreamingQuery:
+           available_now: bool) -> StreamingQuery:
     writer = (df.writeStream.outputMode(mode).foreachBatch(epoch_writer(out_path))
-              .option("checkpointLocation", checkpoint).queryName(name))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
@@ -64,7 +68,7 @@ def start_hourly_purchases(spark: SparkSession, source: str, out_path: str, chec
     flat = per_player.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                              F.col("w.end").cast("timestamp_ntz").alias("window_end"),
                              "id", "n", "revenue")
-    return _start(flat, "update", out_path, checkpoint, available_now, "hourly_purchases")
+    return _start(flat, "update", out_path, checkpoint, available_now)
 
 
 def hourly_purchases(spark: SparkSession, out_path: str) -> DataFrame:
@@ -124,14 +128,14 @@ def start_daily_active_users(spark: SparkSession, source: str, customers: DataFr
               epoch_id)
 
     writer = (flat.writeStream.outputMode("update").foreachBatch(with_city)
-              .option("checkpointLocation", checkpoint).queryName("daily_active_users"))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
 
 
 def daily_active_users_by_city(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = read_latest(spark, out_path, ["log_date", "user_id"])
+    latest = read_latest(spark, out_path, ["city", "log_date", "user_id"])
     return latest.groupBy("city", "log_date").agg(F.count_distinct("user_id").alias("dau"))
 
 
@@ -174,7 +178,7 @@ def start_monthly_listings(spark: SparkSession, source: str, out_path: str, chec
     counts = events.groupBy("month_start").agg(
         F.sum("published").cast("long").alias("published"),
         F.sum("removed").cast("long").alias("removed"))
-    return _start(counts, "complete", out_path, checkpoint, available_now, "monthly_listings")
+    return _start(counts, "complete", out_path, checkpoint, available_now)
 
 
 def monthly_listings(spark: SparkSession, out_path: str) -> DataFrame:
