@@ -157,21 +157,25 @@ def segment_of_days(days) -> F.Column:
             .when(days > 180, F.lit(SEGMENTS[3])))
 
 
-def town_listings_2015_2018(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated listings of trimmed flats in towns, published 2015 to 2018.
+def town_listings(spark: SparkSession, data_dir: str, first_year: int = 2015,
+                  last_year: int = 2018, town_type: str = TOWN_TYPE) -> DataFrame:
+    """Curated listings of trimmed flats in settlements of one type, published in a year range.
 
     The year range is a date range, so it reaches the Parquet scan of adverts.
+    Trimming limits are computed over all flats, before these filters.
     """
     adverts, flats, towns = _tables(spark, data_dir)
-    adverts = adverts.where((F.col("first_day_exposition") >= F.lit(dt.date(2015, 1, 1)))
-                            & (F.col("first_day_exposition") < F.lit(dt.date(2019, 1, 1))))
-    towns = towns.where(F.col("type") == TOWN_TYPE)
+    adverts = adverts.where(
+        (F.col("first_day_exposition") >= F.lit(dt.date(first_year, 1, 1)))
+        & (F.col("first_day_exposition") < F.lit(dt.date(last_year + 1, 1, 1))))
+    towns = towns.where(F.col("type") == town_type)
     return curate(adverts, trim_outliers(flats), towns)
 
 
-def listing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_activity(spark: SparkSession, data_dir: str, first_year: int = 2015,
+                     last_year: int = 2018, town_type: str = TOWN_TYPE) -> DataFrame:
     """Listings per region and days-on-market segment with shares, means and medians."""
-    base = town_listings_2015_2018(spark, data_dir).withColumn(
+    base = town_listings(spark, data_dir, first_year, last_year, town_type).withColumn(
         "activity_segment", segment_of_days(F.col("days_exposition")))
     keys = ["region", "activity_segment"]
     agg = base.groupBy(*keys).agg(
@@ -225,14 +229,15 @@ FROM seg GROUP BY region, activity_segment
 """
 
 
-def listing_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_seasonality(spark: SparkSession, data_dir: str, first_year: int = 2015,
+                        last_year: int = 2018, town_type: str = TOWN_TYPE) -> DataFrame:
     """Publications against removals per calendar month, with gapless ranks.
 
-    Removals are the same listings (publication years 2015-2018) grouped by
+    Removals are the same listings (filtered by publication year) grouped by
     the month of their removal day. Both sides have at most twelve rows, so
     the ranking windows run on twelve rows.
     """
-    base = town_listings_2015_2018(spark, data_dir)
+    base = town_listings(spark, data_dir, first_year, last_year, town_type)
 
     def side(df, month_col, prefix):
         return df.groupBy(F.month(month_col).alias("number_month")).agg(
