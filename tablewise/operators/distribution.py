@@ -16,29 +16,29 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
     Whiskers are the most extreme values inside [q1 - 1.5 IQR, q3 + 1.5 IQR];
     outliers are the values outside it. The quartiles are exact and computed
-    skew-safe; the fences are joined back by broadcast when groups are few.
+    skew-safe; the fences are joined back (by broadcast when groups are few)
+    and one aggregate then gives the moments, whiskers and outlier counts.
     """
     keys = list(by)
     vals = df.select(*keys, F.col(value).cast("double").alias("__x")).where(
         F.col("__x").isNotNull())
-    moments = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("__x").alias("mean"),
-        F.stddev_samp("__x").alias("std"), F.min("__x").alias("min"), F.max("__x").alias("max"))
-    qs = exact_quantiles(vals, "__x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=keys).drop("n")
-    stats = null_safe_join(moments, qs, keys)
+    qs = exact_quantiles(vals, "__x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=keys)
     iqr = F.col("q3") - F.col("q1")
-    fences = stats.select(*keys, (F.col("q1") - 1.5 * iqr).alias("__lo"),
-                          (F.col("q3") + 1.5 * iqr).alias("__hi"))
-    fences, few_groups = measured(fences)
+    fences = qs.select(*keys, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("__lo"),
+                       (F.col("q3") + 1.5 * iqr).alias("__hi"))
+    # The quartiles are already a stored table, so the size check only counts them.
+    fences, few_groups = measured(fences, stored=True)
     marked = null_safe_join(vals, fences, keys, broadcast_right=few_groups)
     inside = (F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi"))
-    whiskers = marked.groupBy(*keys).agg(
+    stats = marked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("__x").alias("mean"),
+        F.stddev_samp("__x").alias("std"), F.min("__x").alias("min"),
+        F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
+        F.max("__x").alias("max"),
         F.min(F.when(inside, F.col("__x"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("__x"))).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"))
-    return null_safe_join(stats, whiskers, keys).select(
-        *keys, "n", "mean", "std", "min", "q1", "median", "q3", "max", "whisker_low",
-        "whisker_high", "outliers")
+    return stats
 
 
 def iqr_outlier_flags(df: DataFrame, value: str, by: Sequence[str],
