@@ -71,3 +71,24 @@ def test_association_matrix_matches_drivers(spark, sf_small):
     for feature, value in drivers.items():
         other = m[("rating", feature)]
         assert (value is None and other is None) or value == pytest.approx(other, abs=1e-9)
+
+
+def test_phik_counts_match_pandas_crosstab(spark):
+    import pandas as pd
+    rng = np.random.default_rng(5)
+    n = 600
+    x = rng.normal(size=n)
+    cat = np.where(x + rng.normal(scale=0.5, size=n) > 0, "hi", "lo")
+    rows = [(float(a), str(c)) if i % 50 else (None, str(c)) for i, (a, c) in enumerate(zip(x, cat))]
+    df = spark.createDataFrame(rows, "x double, c string")
+    from tablewise.operators.association import phik_against
+    got = phik_against(df, "x", ["c"], numeric={"x": True}).first()
+    pdf = pd.DataFrame(rows, columns=["x", "c"]).dropna()
+    lo, hi = pdf.x.min(), pdf.x.max()
+    bins = np.minimum(np.floor((pdf.x - lo) / ((hi - lo) / 10)), 9).astype(int)
+    table = pd.crosstab(bins, pdf.c).to_numpy()
+    expected, chi2 = phik_from_table(table)
+    assert got["n"] == len(pdf)
+    assert got["chi2"] == pytest.approx(chi2, rel=1e-9)
+    assert got["phik"] == pytest.approx(expected, abs=1e-9)
+    assert got["phik"] > 0.3
