@@ -278,7 +278,7 @@ FROM pub LEFT JOIN rem ON pub.m = rem.m ORDER BY 1
 
 
 def listing_days_quantiles_approx(spark: SparkSession, data_dir: str,
-                                  accuracy: int = 10000) -> DataFrame:
+                                  accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles and 0.9 quantile of days on market per region and year."""
     cur = listings_curate(spark, data_dir).where(F.col("days_exposition").isNotNull())
     cur = cur.withColumn("year", F.year("first_day_exposition"))
