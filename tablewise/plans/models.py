@@ -81,7 +81,7 @@ def _payer_pipeline() -> Pipeline:
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True,
                        withStd=True),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01,
-                           maxIter=30)])
+                           maxIter=10)])
 
 
 def scored_payers(spark: SparkSession, data_dir: str) -> DataFrame:
