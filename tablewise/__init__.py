@@ -10,3 +10,16 @@ the driver.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Python functions that run on executors (the ZIP reader and the phi-k solve) are
+    # sent with their code, so executors need not have this package installed.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
