@@ -30,11 +30,6 @@ def parse_grouped_number(c: str | Column) -> Column:
     return coerce_double(F.replace(strip(c), F.lit(","), F.lit("")))
 
 
-def round_half_up(c: Column, digits: int) -> Column:
-    """Round half away from zero, as SQL ``ROUND`` on numerics does."""
-    return F.round(c, digits)
-
-
 def percent(numerator: Column, denominator: Column, digits: int | None = None) -> Column:
     """100 * numerator / denominator as a double, NULL when the denominator is 0."""
     value = F.try_divide(numerator.cast("double") * 100.0, denominator.cast("double"))
