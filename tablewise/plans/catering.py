@@ -290,3 +290,30 @@ def venue_association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     v = venues_prepare(spark, data_dir)
     cols = ["rating", "category", "district", "chain", "seats", "price", "is_24_7"]
     return phik_matrix(v, cols, numeric={"rating": True, "seats": True})
+
+
+def venue_price_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each price tier among the priced venues of every category and district.
+
+    Reads the bill analysis by segment: which tiers dominate where. The
+    window giving each segment's total runs over the aggregated rows.
+    """
+    v = venues_prepare(spark, data_dir).where(F.col("price").isNotNull())
+    long = v.select("price", F.explode(F.array(
+        F.struct(F.lit("category").alias("breakdown"), F.col("category").alias("value")),
+        F.struct(F.lit("district").alias("breakdown"), F.col("district").alias("value"))))
+        .alias("d")).select("d.breakdown", "d.value", "price").where(F.col("value").isNotNull())
+    counts = long.groupBy("breakdown", "value", "price").agg(F.count(F.lit(1)).alias("venues"))
+    total = F.sum("venues").over(Window.partitionBy("breakdown", "value"))
+    return counts.withColumn("share", F.col("venues") / total)
+
+
+VENUE_PRICE_TIER_MIX_SQL = """
+WITH v AS (SELECT v.category, v.district, p.price FROM venues v JOIN venue_prices p ON v.id = p.id
+           WHERE p.price IS NOT NULL),
+l AS (SELECT 'category' AS breakdown, category AS value, price FROM v WHERE category IS NOT NULL
+      UNION ALL SELECT 'district', district, price FROM v WHERE district IS NOT NULL),
+c AS (SELECT breakdown, value, price, count(*)::BIGINT AS venues FROM l GROUP BY 1, 2, 3)
+SELECT breakdown, value, price, venues, venues / sum(venues) OVER (PARTITION BY breakdown, value) AS share
+FROM c
+"""

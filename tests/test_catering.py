@@ -21,6 +21,7 @@ CASES = [
     (ct.venue_bill_by_district, ct.VENUE_BILL_BY_DISTRICT_SQL, False),
     (ct.venue_duplicate_groups, ct.VENUE_DUPLICATE_GROUPS_SQL, False),
     (ct.venue_chain_category_spread, ct.VENUE_CHAIN_CATEGORY_SPREAD_SQL, False),
+    (ct.venue_price_tier_mix, ct.VENUE_PRICE_TIER_MIX_SQL, False),
 ]
 
 
