@@ -31,14 +31,24 @@ def test_matches_sql(spark, data_root, folder, query, sql, ordered):
 
 
 def test_impute_keeps_known_values(spark, sf_small):
+    from pyspark.sql import functions as F
     from tablewise.sources.tables import read_table
-    raw = gc.drop_incomplete(gc.coerce(read_table(spark, sf_small, "games_raw")))
+    raw = gc.drop_incomplete(gc.coerce(read_table(spark, sf_small, "games_raw"))).withColumn(
+        "row_id", F.monotonically_increasing_id()).cache()
     filled = gc.impute_group_mean(raw, ["eu_sales", "jp_sales"], ["platform", "genre"])
     assert filled.count() == raw.count()
-    known = raw.where("eu_sales IS NOT NULL").groupBy().sum("eu_sales").first()[0]
-    known_after = filled.join(raw.where("eu_sales IS NOT NULL").select("eu_sales").distinct(),
-                              "eu_sales", "left_semi").count()
-    assert known is not None and known_after >= 1
+    both = raw.alias("r").join(filled.alias("f"), "row_id")
+    changed = both.where(F.col("r.eu_sales").isNotNull()
+                         & (F.col("r.eu_sales") != F.col("f.eu_sales"))).count()
+    assert changed == 0
+    still_null = both.where(F.col("f.eu_sales").isNull()).select("r.platform", "r.genre").distinct()
+    groups_with_values = raw.where("eu_sales IS NOT NULL").select("platform", "genre").distinct()
+    assert still_null.join(groups_with_values, ["platform", "genre"]).count() == 0
+
+
+def test_clean_is_idempotent_on_duplicates(spark, sf_small):
+    clean = gc.games_clean(spark, sf_small)
+    assert clean.count() == clean.distinct().count()
 
 
 def test_step_audit_is_monotone(spark, sf_tiny):
