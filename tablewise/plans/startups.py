@@ -426,11 +426,12 @@ FROM g, yrs LEFT JOIN s ON s.year = yrs.year AND s.market = g.market
 
 
 def normalized_returns(spark: SparkSession, data_dir: str, epsilon: float = RETURNS_EPSILON,
-                       upper: float = 10.0) -> DataFrame:
+                       upper: float = 10.0, returns_unit: float = 1.0) -> DataFrame:
     """Returns over funding per year and type, clipped to [0, upper], min-max scaled.
 
-    Funding is summed over non-outlier rows by mid-funding year; returns are
-    in millions and funding in dollars, and neither is rescaled. Scaling is
+    Funding is summed over non-outlier rows by mid-funding year. Returns are
+    stored in millions and funding in dollars; returns are multiplied by
+    ``returns_unit`` (1 keeps the stored units, 1e6 gives dollars). Scaling is
     per type over its years; a constant type gives NULL.
     """
     filtered, _, _ = _final_rows(spark, data_dir)
@@ -438,7 +439,8 @@ def normalized_returns(spark: SparkSession, data_dir: str, epsilon: float = RETU
         F.col("mid_year").cast("int").alias("year")).agg(*[F.sum(t).alias(t) for t in FUNDING_TYPES])
     f_long = funding.unpivot(["year"], FUNDING_TYPES, "funding_type", "funding")
     r_long = read_table(spark, data_dir, "funding_returns").unpivot(
-        ["year"], FUNDING_TYPES, "funding_type", "returns")
+        ["year"], FUNDING_TYPES, "funding_type", "returns").withColumn(
+        "returns", F.col("returns") * returns_unit)
     joined = f_long.join(r_long, ["year", "funding_type"], "inner")
     ratio = clip(F.col("returns") / (F.col("funding") + epsilon), 0.0, upper)
     joined = joined.withColumn("ratio", ratio)
@@ -486,3 +488,16 @@ SELECT g.bin::INTEGER AS bin, lo + g.bin * w AS bin_start,
 FROM b, (SELECT range AS bin FROM range(0, 300)) g LEFT JOIN c ON c.bin = g.bin
 WHERE w > 0 OR g.bin = 0
 """
+
+
+def normalized_returns_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``normalized_returns`` with returns converted from millions to dollars.
+
+    Both sides are then in dollars, so the ratio reads as a return multiple
+    (before clipping and scaling).
+    """
+    return normalized_returns(spark, data_dir, returns_unit=1e6)
+
+
+NORMALIZED_RETURNS_DOLLARS_SQL = NORMALIZED_RETURNS_SQL.replace(
+    "rl.returns / (fl.funding + 1e-6)", "rl.returns * 1e6 / (fl.funding + 1e-6)")
