@@ -501,3 +501,22 @@ def normalized_returns_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZED_RETURNS_DOLLARS_SQL = NORMALIZED_RETURNS_SQL.replace(
     "rl.returns / (fl.funding + 1e-6)", "rl.returns * 1e6 / (fl.funding + 1e-6)")
+
+
+def funding_outlier_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies and IQR funding outliers (by folded market) per country, with the share.
+
+    Shows whether unusually large or small funding clusters geographically.
+    """
+    f = flagged(materialize(startups_clean(spark, data_dir)))
+    per = f.groupBy("country_code").agg(F.count(F.lit(1)).alias("companies"),
+                                        F.count_if("is_outlier").alias("outliers"))
+    return per.withColumn("share_outliers", F.col("outliers") / F.col("companies"))
+
+
+FUNDING_OUTLIER_SHARE_BY_COUNTRY_SQL = f"""
+WITH {_FLAGGED_CTE}
+SELECT country_code, count(*)::BIGINT AS companies, count(*) FILTER (WHERE is_outlier)::BIGINT AS outliers,
+       count(*) FILTER (WHERE is_outlier) / count(*) AS share_outliers
+FROM flagged GROUP BY 1
+"""

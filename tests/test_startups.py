@@ -21,6 +21,7 @@ CASES = [
     (su.growing_segments_yearly, su.GROWING_SEGMENTS_YEARLY_SQL, False),
     (su.normalized_returns, su.NORMALIZED_RETURNS_SQL, False),
     (su.normalized_returns_dollars, su.NORMALIZED_RETURNS_DOLLARS_SQL, False),
+    (su.funding_outlier_share_by_country, su.FUNDING_OUTLIER_SHARE_BY_COUNTRY_SQL, False),
     (su.market_size_histogram, su.MARKET_SIZE_HISTOGRAM_SQL, True),
 ]
 
