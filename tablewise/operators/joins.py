@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.session import run_folder
+from tablewise.session import temporary_folder
 
 # Rows up to which a measured side is broadcast (some tens of MB for narrow rows).
 BROADCAST_MAX_ROWS = 500_000
@@ -22,13 +22,13 @@ BROADCAST_MAX_ROWS = 500_000
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and read it back.
 
-    Used for small intermediate results that are read several times: the
+    Used for narrow intermediate results that are read several times: the
     lineage is cut, losing an executor loses nothing, and no executor memory
     is held. Writing a table computes the frame once (an eager checkpoint
-    would compute it twice).
+    would compute it twice). The table is deleted when the application ends.
     """
     spark = df.sparkSession
-    path = run_folder(spark, "stage")
+    path = temporary_folder(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -48,8 +48,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -61,3 +59,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """Like ``run_folder``, but the folder is deleted when the application ends."""
+    folder = run_folder(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
