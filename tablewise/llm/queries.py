@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.mixing import cyclic_weights, plan_mix
+from tablewise.llm.simhash import near_duplicates
 from tablewise.sources.tables import read_table
 
 
@@ -15,3 +16,9 @@ def sources_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_mix(docs, cyclic_weights(docs))
     return plan.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
                        F.col("mix_target").alias("target"), F.col("mix_taken").alias("taken"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates that it belongs to."""
+    groups = near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
