@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.llm.languages import identify_languages, train_languages
 from tablewise.llm.mixing import cyclic_weights, plan_mix
+from tablewise.llm.quality import rate_quality, train_quality
 from tablewise.llm.simhash import near_duplicates
 from tablewise.sources.tables import read_table
 
@@ -22,3 +24,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates that it belongs to."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality(docs, read_table(spark, data_dir, "labels"))
+    return rate_quality(docs, model).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from four fifths of them.
+
+    ``held_out`` marks the other fifth, on which accuracy can be measured.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
