@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.languages import identify_languages, train_languages
 from tablewise.llm.mixing import cyclic_weights, plan_mix
+from tablewise.llm.packing import pack_documents
 from tablewise.llm.quality import rate_quality, train_quality
 from tablewise.llm.simhash import near_duplicates
 from tablewise.sources.tables import read_table
@@ -43,3 +46,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = train_languages(docs.where(~held_out))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_packed(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``; it defaults to the
+    environment variable TOKENIZER_DIR.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack_documents(read_table(spark, data_dir, "documents"), ranks)
