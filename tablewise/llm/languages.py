@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators.joins import materialize
@@ -88,9 +88,7 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
     words = docs.join(size, "lang").where(draw < F.col("share")).select(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     words = materialize(words.groupBy("lang", "word").count())
-    framed = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
-    runs = F.flatten(F.array(*[F.transform(F.sequence(F.lit(1), F.greatest(F.length(framed) - n + 1, F.lit(1))),
-                                           lambda i, n=n: F.substring(framed, i, F.lit(n))) for n in range(1, LONGEST + 1)]))
+    runs = F.flatten(F.array(*[_runs(F.concat(F.lit(" "), F.col("word"), F.lit(" ")), n) for n in range(1, LONGEST + 1)]))
     runs = words.select("lang", "count", F.explode(runs).alias("word")).groupBy("lang", "word").agg(F.sum("count").alias("count"))
     kept_words, kept_runs = _most_frequent(words, MOST_WORDS), _most_frequent(runs, MOST_RUNS)
 
@@ -109,6 +107,12 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
     return LanguageModel(languages, *lookup, scores, np.zeros(len(languages), np.float32))
 
 
+def _runs(word: Column, n: int) -> Column:
+    """All stretches of ``n`` characters; a shorter word is one itself."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(word) - n + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.substring(word, i, F.lit(n)))
+
+
 def _most_frequent(counts: DataFrame, most: int) -> list:
     """The ``most`` frequent words of every language; ties by the word."""
     part = F.spark_partition_id()

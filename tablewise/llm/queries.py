@@ -11,6 +11,7 @@ from tablewise.llm.languages import identify_languages, train_languages
 from tablewise.llm.mixing import cyclic_weights, plan_mix
 from tablewise.llm.packing import pack_documents
 from tablewise.llm.quality import rate_quality, train_quality
+from tablewise.llm.secrets import KINDS, find_secrets, label_samples, spans_text, train_ratio
 from tablewise.llm.simhash import near_duplicates
 from tablewise.sources.tables import read_table
 
@@ -56,3 +57,15 @@ def documents_packed(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(read_table(spark, data_dir, "documents"), ranks)
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of all secrets in every document; those found by pattern also counted and digested."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, train_ratio(label_samples(docs)))
+    by_pattern = F.filter("secrets", lambda s: s["rank"] < 3)
+    ranks = F.col("secrets.rank")
+    counts = [F.size(F.filter(ranks, lambda r: r == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+              for kind in KINDS[:3]]
+    return found.select("doc_id", *counts, F.sha2(spans_text(by_pattern), 256).alias("base_sha256"),
+                        spans_text(F.col("secrets")).alias("spans"))
