@@ -162,7 +162,7 @@ def _repeated_lines(texts: Texts, words: np.ndarray) -> np.ndarray:
     owner = texts.owners(starts)
     keys = scramble(texts.hashes(starts, ends) + owner.astype(np.uint64))
     _, earliest = np.unique(keys, return_index=True)
-    return np.bincount(owner, minlength=len(texts.texts)) - np.bincount(owner[earliest], minlength=len(texts.texts))
+    return np.bincount(owner, minlength=len(texts.first) - 1) - np.bincount(owner[earliest], minlength=len(texts.first) - 1)
 
 
 def _repeated_words(hashes: np.ndarray, owner: np.ndarray, first: np.ndarray) -> np.ndarray:

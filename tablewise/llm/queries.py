@@ -11,6 +11,7 @@ from tablewise.llm.languages import identify_languages, train_languages
 from tablewise.llm.mixing import cyclic_weights, plan_mix
 from tablewise.llm.packing import pack_documents
 from tablewise.llm.quality import rate_quality, train_quality
+from tablewise.llm.repeats import BYTES, WORDS, remove_repeats
 from tablewise.llm.secrets import KINDS, find_secrets, label_samples, spans_text, train_ratio
 from tablewise.llm.simhash import near_duplicates
 from tablewise.sources.tables import read_table
@@ -69,3 +70,15 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(spans_text(by_pattern), 256).alias("base_sha256"),
                         spans_text(F.col("secrets")).alias("spans"))
+
+
+def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the words that runs of 20 words of an earlier place cover."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), WORDS)
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes that 50-byte strings of earlier documents cover."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), BYTES)
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

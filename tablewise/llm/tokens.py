@@ -43,9 +43,18 @@ class Texts:
     """Some texts: ``data`` (bytes), ``first`` (where each starts; one more at the end)."""
 
     def __init__(self, texts: list[bytes]):
-        self.texts = texts
-        self.data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-        self.first = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])]).astype(np.int64)
+        self._lay(b"\n".join(texts) + b"\n", np.fromiter(map(len, texts), np.int64, len(texts)))
+
+    @classmethod
+    def laid(cls, data: bytes, sizes: np.ndarray) -> Texts:
+        """Texts of ``sizes`` that already lie end to end, each followed by a line feed."""
+        new = cls.__new__(cls)
+        new._lay(data, sizes)
+        return new
+
+    def _lay(self, data: bytes, sizes: np.ndarray) -> None:
+        self.data = np.frombuffer(data, np.uint8)
+        self.first = np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int64)
         up, self._down = _places(len(self.data) + 1)
         self._sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_VALUES[self.data] * up[:-1], out=self._sums[1:])
@@ -62,7 +71,7 @@ class Texts:
 
     def owners(self, starts: np.ndarray) -> np.ndarray:
         """For places in ascending order, the text that each lies in."""
-        return np.repeat(np.arange(len(self.texts)), np.diff(np.searchsorted(starts, self.first)))
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(np.searchsorted(starts, self.first)))
 
 
 def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
