@@ -127,7 +127,7 @@ def rate_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", t
             for begin, group in chunks(batch.column(1)):
                 texts = Texts(group)
                 counts = _counts(texts)
-                failed = (counts["n_words"] < MIN_WORDS) | (counts["n_repeat_words"] > MOST_REPEATED * counts["n_words"])
+                failed = _failed(counts)
                 good = shared.value.probability(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(begin, len(group)), *[pa.array(counts[n]) for n in names],
@@ -140,6 +140,26 @@ def rate_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", t
                              + ", base_failed boolean, probability double, kept boolean")
 
 
+def keep_good(docs: DataFrame, model: QualityModel, text: str = "text",
+              min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    """The rows of ``docs`` that pass the quality rules, with all their columns. See ``rate_quality``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, group in chunks(batch.column(at)):
+                texts = Texts(group)
+                good = ~_failed(_counts(texts)) & (shared.value.probability(texts) >= min_probability)
+                yield batch.slice(begin, len(group)).filter(pa.array(good))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def _failed(counts: dict[str, np.ndarray]) -> np.ndarray:
+    return (counts["n_words"] < MIN_WORDS) | (counts["n_repeat_words"] > MOST_REPEATED * counts["n_words"])
+
+
 def _counts(texts: Texts) -> dict[str, np.ndarray]:
     data, first = texts.data, texts.first
     starts, ends = texts.words()
