@@ -50,7 +50,7 @@ class Kind:
 
 
 WORDS = Kind(20, 5, True, True, equal_by_search)
-BYTES = Kind(50, 16, False, False, equal_by_expansion)
+BYTES = Kind(50, 24, False, False, equal_by_expansion)
 
 
 class _Units:

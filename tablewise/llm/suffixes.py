@@ -20,6 +20,20 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, int]:
     return rank, int(rank[order[-1]]) + 1 if len(values) else 0
 
 
+def _sorted_by(keys: np.ndarray, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of ``keys``, where each one's group of equals begins in it, and which stand alone.
+
+    Keys marked ``apart`` equal no other; they keep the order of their place.
+    """
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    if apart is not None:
+        new |= apart[order]
+    begin = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+    return order, begin, new & np.append(new[1:], True)
+
+
 class Suffixes:
     """Sorted suffixes of passages.
 
@@ -27,24 +41,39 @@ class Suffixes:
     separators sort before all symbols and differ from each other. ``order``
     has the suffixes' starts, ``place`` is its inverse, ``before`` the symbol
     before each sorted suffix (the Burrows-Wheeler transform). ``close`` is a
-    rank by the first ``depth`` symbols, the largest power of two below ``window``.
+    rank by the first ``depth`` symbols, ``depth`` being less than ``window``.
     """
 
     def __init__(self, symbols: np.ndarray, window: int):
-        ends = np.flatnonzero(symbols == 0)
-        longest = int(np.diff(ends, prepend=-1).max())
-        rank = symbols.astype(np.int64) + len(ends) - 1
-        rank[ends] = np.arange(len(ends))
-        rank, distinct = numbered(rank)
-        step = self.depth = 1
-        self.close = rank
-        while distinct < len(rank) and step < longest:
-            key = rank * (distinct + 1)
-            key[:-step] += rank[step:] + 1
-            rank, distinct = numbered(key)
+        # First by as many symbols as fit into one number; what follows a separator is left out.
+        bits, step = int(symbols.max()).bit_length(), 1
+        key, ended = symbols.astype(np.int64), symbols == 0
+        while 2 * step * bits < 63 and 2 * step < min(window, 16):
+            after = np.where(ended[:-step], 0, key[step:])
+            key <<= bits * step
+            key[:-step] |= after
+            ended[:-step] |= ended[step:]
+            step *= 2
+        order, begin, alone = _sorted_by(key, ended)
+        rank = np.empty(len(key), np.int64)
+        rank[order] = begin
+        self.close, self.depth = rank, step
+        # Then twice as many each time, only where suffixes are still equal.
+        todo = order[~alone]
+        while len(todo):
+            if 2 * step < window:
+                self.close = rank
+            elif self.close is rank:
+                rank = rank.copy()
+            old = rank[todo]
+            order, begin, alone = _sorted_by(old * len(rank) + rank[todo + step])
+            todo, old = todo[order], old[order]
+            first = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), np.arange(len(old)), 0))
+            rank[todo] = old + begin - first
+            todo = todo[~alone]
             step *= 2
             if step < window:
-                self.close, self.depth = rank, step
+                self.depth = step
         self.symbols, self.place = symbols, rank
         self.order = np.empty(len(rank), np.int64)
         self.order[rank] = np.arange(len(rank))
@@ -131,20 +160,24 @@ def equal_by_expansion(symbols: np.ndarray, window: int) -> np.ndarray:
     parted take no further part.
     """
     index = Suffixes(symbols, window)
-    by_symbol = np.argsort(index.before, kind="stable")  # each symbol's occurrences in order
-    same = np.flatnonzero(index.before[by_symbol[1:]] == index.before[by_symbol[:-1]])
-    same = same[index.before[by_symbol[same]] > 0]
-    left, right = by_symbol[same], by_symbol[same + 1]
-    target = same + 1  # sorted by their first symbol, suffixes lie as their symbols do in ``by_symbol``
-    parted = np.ones(len(symbols), bool)
-    parted[target] = False
+    n, distinct = len(symbols), int(symbols.max()) + 1
+    before = index.before.astype(np.min_scalar_type(distinct))
+    by_symbol = np.argsort(before, kind="stable")  # each symbol's occurrences in order
+    places = before[by_symbol].astype(np.int64) * n + by_symbol
+    # Sorted by their first symbol, suffixes lie as their symbols do in ``by_symbol``.
+    parted = np.append(True, before[by_symbol[1:]] != before[by_symbol[:-1]])
+    parted[:np.count_nonzero(symbols == 0)] = True
+    fresh = np.flatnonzero(parted)
     for _ in range(window - 1):
-        if not len(target):
-            break
-        intervals = np.cumsum(parted, dtype=np.int32)
-        new = intervals[left] != intervals[right]
-        parted[target[new]] = True
-        left, right, target = left[~new], right[~new], target[~new]
+        if len(fresh) * distinct > n // 8:  # many borders: look at all neighbours
+            border = np.cumsum(parted, dtype=np.int32)
+            open_ = np.flatnonzero(~parted)
+            fresh = open_[border[by_symbol[open_ - 1]] != border[by_symbol[open_]]]
+        else:  # few: extend each by every symbol
+            next_ = np.searchsorted(places, (np.arange(1, distinct)[:, None] * n + fresh).ravel())
+            next_ = next_[next_ < n]
+            fresh = np.unique(next_[~parted[next_]])
+        parted[fresh] = True
     group = (np.cumsum(parted) - 1)[index.place]
     stops = np.flatnonzero(symbols == 0)
     to_end = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(symbols))
