@@ -50,7 +50,7 @@ class Kind:
 
 
 WORDS = Kind(20, 5, True, True, equal_by_search)
-BYTES = Kind(50, 24, False, False, equal_by_expansion)
+BYTES = Kind(50, 16, False, False, equal_by_expansion)
 
 
 class _Units:
@@ -202,13 +202,14 @@ def remove_repeats(docs: DataFrame, kind: Kind, text: str = "text", doc_id: str
         if shard.column("shard")[0].as_py() < 0:
             return shard.select(SPANS.names)
         rows = shard.to_pylist()
-        doc, begin, size, ids = (np.concatenate([np.frombuffer(r[c], np.int64) for r in rows]) for c in ("docs", "starts", "sizes", "ids"))
+        doc, begin, size = (np.concatenate(x) for x in zip(*map(_unpacked, rows)))
+        ids = np.concatenate([np.frombuffer(r["ids"], np.int64) for r in rows])
         part = np.concatenate([np.frombuffer(r["parts"], np.uint8) for r in rows])
         data = b"".join([pa.decompress(r["data"], r["bytes"], codec="zstd", asbytes=True) for r in rows])
-        block = np.repeat(np.arange(len(rows)), [len(r["docs"]) // 8 for r in rows])
+        block = np.repeat(np.arange(len(rows)), [len(r["ids"]) // 8 for r in rows])
         where, start, length = _find_repeats(data, size, ids, begin, part, kind)
         return pa.Table.from_pylist([
-            {"block": rows[block[where[p[0]]]]["block"], "docs": doc[where[p]].tobytes(), "starts": start[p].tobytes(), "sizes": length[p].tobytes()}
+            {"block": rows[block[where[p[0]]]]["block"], **_packed(doc[where[p]], start[p], length[p])}
             for p in _group(block[where])], SPANS)
 
     def cut(key, block: pa.Table, spans: pa.Table) -> pa.Table:
@@ -219,7 +220,7 @@ def remove_repeats(docs: DataFrame, kind: Kind, text: str = "text", doc_id: str
         first = np.concatenate([[0], np.cumsum(count + 1)])
         change = np.zeros(first[-1] + 1, np.int64)
         for r in spans.to_pylist():
-            doc, start, size = (np.frombuffer(r[c], np.int64) for c in ("docs", "starts", "sizes"))
+            doc, start, size = _unpacked(r)
             np.add.at(change, first[doc] + start, 1)
             np.add.at(change, first[doc] + start + size, -1)
         gone = np.cumsum(change) > 0
@@ -253,11 +254,19 @@ PASSAGES = pa.schema([pa.field("shard", pa.int64()), *SPANS, pa.field("ids", pa.
                       pa.field("bytes", pa.int64()), pa.field("data", pa.binary())])
 
 
+def _packed(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> dict[str, bytes]:
+    """Columns of stretches: which document of the block, first unit or byte, length."""
+    return {name: x.astype(np.int32).tobytes() for name, x in (("docs", docs), ("starts", starts), ("sizes", sizes))}
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, ...]:
+    return tuple(np.frombuffer(row[name], np.int32).astype(np.int64) for name in ("docs", "starts", "sizes"))
+
+
 def _row(shard: int, block: int, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray,
          anchors: np.ndarray, data: bytes) -> dict:
     """Passages of a block for a shard. ``parts`` splits them by anchor where they are too many for one index."""
-    return {"shard": shard, "block": block, "docs": docs.tobytes(), "starts": starts.tobytes(), "sizes": sizes.tobytes(),
-            "ids": ids.tobytes(), "parts": (anchors % np.uint64(256)).astype(np.uint8).tobytes(),
+    return {"shard": shard, "block": block, **_packed(docs, starts, sizes), "ids": ids.tobytes(), "parts": (anchors % np.uint64(256)).astype(np.uint8).tobytes(),
             "bytes": len(data), "data": pa.compress(data, codec="zstd", asbytes=True)}
 
 
