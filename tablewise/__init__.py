@@ -5,8 +5,8 @@ approximate statistics, reshaping) and the analyses built from them: game
 monetisation, real-estate listings, a video-game catalogue, a catering market,
 startup funding, a delivery app's user metrics and a talks dashboard.
 
-Every function is lazy and returns a DataFrame; nothing collects data rows to
-the driver.
+Functions return DataFrames. Some run a job when called, to store a narrow
+intermediate table or to read a few totals; none collects data rows to the driver.
 """
 
 __version__ = "0.1.0"

@@ -22,7 +22,7 @@ def price_range_midpoint(text: str | Column, prefix: str = AVG_BILL_PREFIX) -> C
     or a hyphen; the rouble sign is optional and spaces around parts are
     ignored. Anything else gives NULL.
     """
-    pattern = (r"^" + re.escape(prefix) + r"\s*:\s*(?:от\s+)?([0-9]+)\s*"
+    pattern = (r"^" + re.escape(prefix) + r"\s*:\s*(?:от\s+(?=[0-9]+\s*(?:₽\s*)?$))?([0-9]+)\s*"
                r"(?:[–-]\s*([0-9]+)\s*)?(?:₽\s*)?$")
     t = col_of(text)
     matched = t.rlike(pattern)

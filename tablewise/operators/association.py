@@ -39,20 +39,6 @@ def norm_cdf(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + _erf(np.asarray(x, dtype=float) / _SQRT2))
 
 
-def norm_ppf(p: np.ndarray) -> np.ndarray:
-    """Inverse of ``norm_cdf`` by bisection; 0 and 1 map to -inf and inf."""
-    p = np.asarray(p, dtype=float)
-    lo, hi = np.full(p.shape, -9.0), np.full(p.shape, 9.0)
-    for _ in range(60):
-        mid = (lo + hi) / 2
-        below = norm_cdf(mid) < p
-        lo, hi = np.where(below, mid, lo), np.where(below, hi, mid)
-    out = (lo + hi) / 2
-    out[p <= 0] = -np.inf
-    out[p >= 1] = np.inf
-    return out
-
-
 def _bvn_cdf(h: np.ndarray, k: np.ndarray, rho: float, grid: int = 4000) -> np.ndarray:
     """P(X <= h_i, Y <= k_j) for a standard bivariate normal, as a matrix."""
     hf = np.clip(h, -9, 9)
@@ -67,22 +53,15 @@ def _bvn_cdf(h: np.ndarray, k: np.ndarray, rho: float, grid: int = 4000) -> np.n
     return out
 
 
-def _binned_normal(rho: float, row_frac: np.ndarray, col_frac: np.ndarray) -> np.ndarray:
-    """Cell probabilities of a bivariate normal cut at the marginal quantiles."""
-    pr = np.concatenate([[0.0], np.cumsum(row_frac)])
-    pc = np.concatenate([[0.0], np.cumsum(col_frac)])
-    pr[-1] = pc[-1] = 1.0
+def _binned_normal(rho: float, rows: int, columns: int) -> np.ndarray:
+    """Cell probabilities of a bivariate normal in equal bins over [-5, 5] on both axes."""
+    xe, ye = np.linspace(-5, 5, rows + 1), np.linspace(-5, 5, columns + 1)
     if rho >= 1.0:
-        lo = np.maximum(pr[:-1, None], pc[None, :-1])
-        hi = np.minimum(pr[1:, None], pc[None, 1:])
-        return np.clip(hi - lo, 0.0, None)
-    xe, ye = norm_ppf(pr), norm_ppf(pc)
-    c = _bvn_cdf(xe, ye, rho)
-    c[0, :] = 0.0
-    c[:, 0] = 0.0
-    c[-1, :] = pc
-    c[:, -1] = pr
-    return np.clip(c[1:, 1:] - c[:-1, 1:] - c[1:, :-1] + c[:-1, :-1], 0.0, None)
+        c = np.minimum(norm_cdf(xe)[:, None], norm_cdf(ye)[None, :])
+    else:
+        c = _bvn_cdf(xe, ye, rho)
+    cells = np.clip(c[1:, 1:] - c[:-1, 1:] - c[1:, :-1] + c[:-1, :-1], 0.0, None)
+    return cells / cells.sum()
 
 
 def _chi2(table: np.ndarray) -> float:
@@ -110,12 +89,11 @@ def phik_from_table(table: np.ndarray) -> tuple[float, float]:
         return 0.0, chi2
     if chi2 >= chi2_max:
         return 1.0, chi2
-    row_frac, col_frac = t.sum(axis=1) / n, t.sum(axis=0) / n
-    # Map the theoretical chi-square from [0, chi2_max] onto [pedestal, chi2_max].
-    scale = (chi2_max - pedestal) / chi2_max
+    # The normal's chi-square, rescaled to run from the pedestal to the maximum.
+    full = _chi2(_binned_normal(1.0, r, k))
 
     def theory(rho: float) -> float:
-        return pedestal + scale * n * _chi2(_binned_normal(rho, row_frac, col_frac))
+        return pedestal + (chi2_max - pedestal) * _chi2(_binned_normal(rho, r, k)) / full
 
     lo, hi = 0.0, 1.0
     for _ in range(30):

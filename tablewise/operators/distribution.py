@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import attach_one_row, join_small, measured, null_safe_join
+from tablewise.operators.joins import attach_one_row, measured, null_safe_join
 from tablewise.operators.quantiles import exact_quantiles
 
 
@@ -28,7 +28,8 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
                        (F.col("q3") + 1.5 * iqr).alias("__hi"))
     # The quartiles are already a stored table, so the size check only counts them.
     fences, few_groups = measured(fences, stored=True)
-    marked = null_safe_join(vals, fences, keys, broadcast_right=few_groups)
+    marked = (null_safe_join(vals, fences, keys, broadcast_right=few_groups) if keys
+              else attach_one_row(vals, fences))
     inside = (F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi"))
     stats = marked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.avg("__x").alias("mean"),
@@ -53,7 +54,7 @@ def iqr_outlier_flags(df: DataFrame, value: str, by: Sequence[str],
                        .alias("__lo"), (F.col("__q3") + 1.5 * (F.col("__q3") - F.col("__q1")))
                        .alias("__hi"))
     # The quartiles are already a stored table, so the size check only counts them.
-    joined = join_small(df, fences, keys, "left", stored=True)
+    joined = df.join(fences, keys, "left")
     x = F.col(value)
     out = (F.col("n") > 1) & ((x < F.col("__lo")) | (x > F.col("__hi")))
     return joined.withColumn(flag, F.coalesce(out, F.lit(False))).drop("n", "__lo", "__hi")
@@ -73,8 +74,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
         F.when(F.col("__max") > F.col("__min"), F.sequence(F.lit(0), F.lit(bins - 1)))
         .otherwise(F.array(F.lit(0)))).alias("bin"))
     located = attach_one_row(vals, bounds.select("__min", "__max", width.alias("__w")))
-    idx = F.when(F.col("__w") > 0, F.least(F.floor((F.col("__x") - F.col("__min")) / F.col("__w")),
-                                           F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
+    idx = F.when(F.col("__w") > 0, F.least(F.floor(
+        (F.col("__x") - F.col("__min")) * bins / (F.col("__max") - F.col("__min"))), F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
     counts = located.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     out = grid.join(counts, "bin", "left")
     return out.select(

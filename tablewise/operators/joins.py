@@ -1,9 +1,4 @@
-"""Joins with an explicit size check on the small side.
-
-A broadcast is only requested after the small side's row count has been
-measured against a bound. Beyond the bound the join stays a shuffle join,
-where adaptive execution splits skewed partitions.
-"""
+"""Stored intermediate tables, measured sides, NULL-safe joins and one-row joins."""
 
 from __future__ import annotations
 
@@ -46,20 +41,6 @@ def measured(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, stored: bool
     return small, small.limit(max_rows + 1).count() <= max_rows
 
 
-def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
-               how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, stored: bool = False
-               ) -> DataFrame:
-    """Join a large frame to a frame expected to be small, checking that it is.
-
-    Within the bound the small side is broadcast, so a skewed key on the large
-    side costs nothing; beyond it the join shuffles both sides. Pass
-    ``stored=True`` when the small side is a stored table rather than a
-    derived result (see ``measured``).
-    """
-    small, is_small = measured(small, max_rows, stored)
-    return big.join(F.broadcast(small) if is_small else small, on, how)
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner", broadcast_right: bool = False) -> DataFrame:
     """Join on ``keys`` where NULL matches NULL, keeping one copy of each key."""

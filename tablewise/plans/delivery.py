@@ -18,7 +18,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import join_small
 from tablewise.sources.tables import read_table
 
 ORDER_EVENT = "purchase"
@@ -32,8 +31,7 @@ def users_in_city(spark: SparkSession, data_dir: str, city: str) -> DataFrame:
     """Customer keys of one city: the nation is filtered first, then customers."""
     nations = read_table(spark, data_dir, "nation").where(F.col("n_name") == city)
     customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
-    return join_small(customers, nations.select(F.col("n_nationkey").alias("c_nationkey")),
-                      "c_nationkey", "left_semi", stored=True).select(F.col("c_custkey").alias("user_id"))
+    return customers.join(nations.select(F.col("n_nationkey").alias("c_nationkey")), "c_nationkey", "left_semi").select(F.col("c_custkey").alias("user_id"))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str, city: str = "NATION_2",
@@ -162,3 +160,35 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0
     ev = _events(spark, data_dir)
     return ev.groupBy(F.to_date("ts").alias("log_date"), "event_type").agg(
         F.approx_count_distinct("user_id", rsd).alias("users_approx"))
+
+
+def order_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per day who viewed, then clicked, then purchased, each step later than the one before.
+
+    All events of a user and day lie together, so one shuffle serves the three steps.
+    """
+    e = read_table(spark, data_dir, "events").where(
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+        & F.col("event_type").isin("view", "click", "purchase")).select(
+        "user_id", "ts", "event_type", F.to_date("ts").alias("log_date"))
+    day = Window.partitionBy("log_date", "user_id")
+    kind, ts = F.col("event_type"), F.col("ts")
+    e = e.withColumn("viewed", F.min(F.when(kind == "view", ts)).over(day))
+    e = e.withColumn("clicked", F.min(F.when((kind == "click") & (ts > F.col("viewed")), ts)).over(day))
+    users = e.groupBy("log_date", "user_id").agg(
+        F.count("viewed").alias("v"), F.count("clicked").alias("c"),
+        F.count_if((kind == "purchase") & (ts > F.col("clicked"))).alias("p"))
+    return users.where("v > 0").groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("c") > 0).alias("clickers"),
+        F.count_if(F.col("p") > 0).alias("buyers"))
+
+
+ORDER_FUNNEL_DAILY_SQL = """
+WITH e AS (SELECT CAST(ts AS DATE) AS log_date, user_id, ts, event_type FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT log_date, user_id, min(ts) AS t FROM e WHERE event_type = 'view' GROUP BY ALL),
+c AS (SELECT log_date, user_id, min(e.ts) AS t FROM e JOIN v USING (log_date, user_id)
+      WHERE event_type = 'click' AND e.ts > v.t GROUP BY ALL),
+p AS (SELECT DISTINCT log_date, user_id FROM e JOIN c USING (log_date, user_id) WHERE event_type = 'purchase' AND e.ts > c.t)
+SELECT v.log_date, count(*)::BIGINT AS viewers, count(c.user_id)::BIGINT AS clickers, count(p.user_id)::BIGINT AS buyers
+FROM v LEFT JOIN c USING (log_date, user_id) LEFT JOIN p USING (log_date, user_id) GROUP BY 1
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.bands import bucketize
 from tablewise.functions.numbers import coerce_double, ratio
 from tablewise.functions.text import replace_substring
-from tablewise.operators.joins import attach_one_row, join_small
+from tablewise.operators.joins import attach_one_row
 from tablewise.operators.profiling import duplicate_rows, missing_stats
 from tablewise.operators.ranking import top_k
 from tablewise.sources.csv import read_games_csv
@@ -52,7 +52,7 @@ def impute_group_mean(df: DataFrame, columns: list[str], keys: list[str]) -> Dat
     per group, joined back by broadcast when their count allows.
     """
     means = df.groupBy(*keys).agg(*[F.avg(c).alias(f"__mean_{c}") for c in columns])
-    joined = join_small(df, means, keys, "left")
+    joined = df.join(means, keys, "left")
     return joined.select(*[F.coalesce(F.col(c), F.col(f"__mean_{c}")).alias(c) if c in columns
                            else F.col(c) for c in df.columns])
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.dates import add_days_half_up, month_name
-from tablewise.operators.joins import attach_one_row, join_small, null_safe_join
+from tablewise.operators.joins import attach_one_row, null_safe_join
 from tablewise.operators.quantiles import LINEAR, LOWER, approx_quantiles, exact_quantiles
 from tablewise.operators.reshape import to_long, wide_from_long
 from tablewise.sources.sinks import publish_table
@@ -34,7 +34,7 @@ NO_SEGMENT = "non category"
 
 def curate(adverts: DataFrame, flats: DataFrame, towns: DataFrame) -> DataFrame:
     """One row per listed flat with town, region, price per m² and removal day."""
-    located = join_small(flats, towns, "city_id", "inner", stored=True)
+    located = flats.join(towns, "city_id", "inner")
     joined = adverts.join(located, "id", "inner")
     return joined.select(
         "id", "city", "type",
@@ -300,7 +300,7 @@ def price_per_m2_by_town(spark: SparkSession, data_dir: str, min_listings: int =
         F.count(F.lit(1)).alias("listings"),
         F.round(F.avg("price_per_m2"), 2).alias("avg_price_per_m2"))
     agg = agg.where(F.col("listings") >= min_listings)
-    med = exact_quantiles(join_small(cur, agg.select("city"), "city", "left_semi"), "price_per_m2",
+    med = exact_quantiles(cur.join(agg.select("city"), "city", "left_semi"), "price_per_m2",
                           {"median_price_per_m2": 0.5}, by=["city"])
     out = agg.join(med.drop("n"), "city", "left")
     return out.select("city", "type", "listings", "avg_price_per_m2",

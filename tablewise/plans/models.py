@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import materialize
+from tablewise.operators.joins import attach_one_row, materialize
 from tablewise.plans.catering import venues_prepare
 from tablewise.plans.game_monetisation import player_lifetime_value
 from tablewise.plans.listings import curate
@@ -81,24 +81,24 @@ def _payer_pipeline() -> Pipeline:
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True,
                        withStd=True),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01,
-                           maxIter=10)])
+                           maxIter=100)])
 
 
 def scored_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold payer probabilities with label and features kept.
 
-    Folds are drawn by player id. Players who never bought all share one
-    feature vector, so folds drawn by features would hide every non-buyer
-    from the model that scores them. Instead each player gets its fold
-    model's score, and players with identical features then share the mean
-    of their out-of-fold scores; a player's own label reaches that mean only
-    through the other folds' models, a weight of about 1/group size.
+    Buyers with equal features share a fold, so they get equal scores from a
+    model that saw none of them. Players who never bought all have the same
+    features; their folds are drawn by id, or no model would see any of
+    them, and they share the mean of their scores.
     """
-    feats = materialize(payer_features(spark, data_dir).withColumn("fold", fold_of(["id"])))
-    scored = out_of_fold(feats, _payer_pipeline()).withColumn(
-        "__p", vector_to_array("probability")[1])
-    shared = scored.groupBy(*PAYER_FEATURES).agg(F.avg("__p").alias("p_payer"))
-    return scored.join(shared, PAYER_FEATURES, "inner").drop("__p")
+    fold = F.when(F.col("has_purchase") > 0, fold_of(PAYER_FEATURES)).otherwise(fold_of(["id"]))
+    feats = materialize(payer_features(spark, data_dir).withColumn("fold", fold))
+    scored = materialize(out_of_fold(feats, _payer_pipeline()).select(
+        *feats.columns, vector_to_array("probability")[1].alias("__p")))
+    idle = scored.agg(F.avg(F.when(F.col("has_purchase") == 0, F.col("__p"))).alias("__idle"))
+    return attach_one_row(scored, idle).withColumn("p_payer", F.when(
+        F.col("has_purchase") > 0, F.col("__p")).otherwise(F.col("__idle"))).drop("__p", "__idle")
 
 
 def payer_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def _price_pipeline() -> Pipeline:
         OneHotEncoder(inputCols=["town_ix"], outputCols=["town_oh"], handleInvalid="keep"),
         VectorAssembler(inputCols=["numeric_s", "town_oh"], outputCol="features"),
         LinearRegression(labelCol="log_price", featuresCol="features", regParam=0.05,
-                         elasticNetParam=0.0, solver="normal")])
+                         elasticNetParam=0.0, solver="l-bfgs", maxIter=200)])
 
 
 def flat_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tablewise.functions.dates import coerce_timestamp, midpoint_timestamp
 from tablewise.functions.numbers import clip, parse_grouped_number
 from tablewise.functions.text import normalize_column_names, strip
-from tablewise.operators.distribution import equal_width_histogram, iqr_outlier_flags
-from tablewise.operators.joins import attach_one_row, join_small, materialize
+from tablewise.operators.distribution import box_stats, equal_width_histogram, iqr_outlier_flags
+from tablewise.operators.joins import attach_one_row, materialize
 from tablewise.operators.profiling import nullity_correlation
 from tablewise.operators.quantiles import exact_quantiles
 from tablewise.operators.ranking import top_k
@@ -199,8 +199,7 @@ def with_folded_market(clean_df: DataFrame) -> DataFrame:
     """Clean rows with their tier and folded market (tiers joined as a small table)."""
     tiers = market_tiers(clean_df).select("market", "tier", "folded_market")
     keyed = clean_df.withColumn("__market", strip("market"))
-    return join_small(keyed, tiers.withColumnRenamed("market", "__market"), "__market",
-                      "left").drop("__market")
+    return keyed.join(tiers.withColumnRenamed("market", "__market"), "__market", "left").drop("__market")
 
 
 def flagged(clean_df: DataFrame) -> DataFrame:
@@ -278,8 +277,7 @@ def active_years(flagged_df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     per_year = filtered.where(F.col("mid_year").isNotNull()).groupBy("mid_year").agg(
         F.count(F.lit(1)).alias("filtered_companies"))
     per_year = per_year.withColumn("active", F.col("filtered_companies") >= MIN_YEAR_COMPANIES)
-    final = join_small(filtered, per_year.where("active").select("mid_year"), "mid_year",
-                       "left_semi")
+    final = filtered.join(per_year.where("active").select("mid_year"), "mid_year", "left_semi")
     return filtered, final, per_year
 
 
@@ -407,7 +405,7 @@ def growing_segments_yearly(spark: SparkSession, data_dir: str, year_a: int = 20
     years = mass.select(F.sort_array(F.collect_set("year"))).scalar()
     grid = markets.select("market", F.explode(years).alias("year"))
     mass = mass.select("year", F.col("folded_market").alias("market"), "funding_total_usd")
-    sums = join_small(mass, markets, "market", "left_semi").groupBy("year", "market").agg(
+    sums = mass.join(markets, "market", "left_semi").groupBy("year", "market").agg(
         F.sum("funding_total_usd").alias("funding"))
     out = grid.join(sums, ["year", "market"], "left")
     return out.select(F.col("year").cast("int"), "market",
@@ -520,3 +518,23 @@ SELECT country_code, count(*)::BIGINT AS companies, count(*) FILTER (WHERE is_ou
        count(*) FILTER (WHERE is_outlier) / count(*) AS share_outliers
 FROM flagged GROUP BY 1
 """
+
+
+def funding_size_histogram(spark: SparkSession, data_dir: str, bins: int = 300) -> DataFrame:
+    """Companies by total funding in equal-width bins, empty bins included."""
+    clean = startups_clean(spark, data_dir).select("funding_total_usd")
+    return equal_width_histogram(materialize(clean), "funding_total_usd", bins).withColumnRenamed("count", "companies")
+
+
+def funding_typical_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: quartiles of total funding, the usual values and how many companies lie beyond.
+
+    Usual values lie within 1.5 interquartile ranges of the quartiles.
+    """
+    clean = materialize(startups_clean(spark, data_dir).select("funding_total_usd"))
+    box = box_stats(clean, "funding_total_usd", [])
+    x = F.col("funding_total_usd")
+    return attach_one_row(clean, box).groupBy(
+        F.col("n").alias("companies"), "min", "q1", "median", "q3", "max",
+        F.col("whisker_low").alias("typical_low"), F.col("whisker_high").alias("typical_high")).agg(
+        F.count_if(x < F.col("whisker_low")).alias("below"), F.count_if(x > F.col("whisker_high")).alias("above"))

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewise.operators.joins import join_small
 from tablewise.operators.profiling import (describe_numeric, duplicate_counts, numeric_columns,
                                            schema_profile, value_counts)
 from tablewise.sources.tables import read_table
@@ -48,7 +47,7 @@ def value_frequencies(spark: SparkSession, data_dir: str, column: str | None = N
     if column is None:
         flats = read_table(spark, data_dir, "flats").select("city_id")
         towns = read_table(spark, data_dir, "towns").select("city_id", "type")
-        df, column = join_small(flats, towns, "city_id", "inner", stored=True), "type"
+        df, column = flats.join(towns, "city_id", "inner"), "type"
     else:
         df = read_table(spark, data_dir, table)
     return value_counts(df, column)

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import join_small, null_safe_join
+from tablewise.operators.joins import attach_one_row, null_safe_join
 from tablewise.operators.ranking import top_k
 from tablewise.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def talks_with_conference(spark: SparkSession, data_dir: str) -> DataFrame:
     speakers = read_table(spark, data_dir, "customer").select(
         F.col("c_custkey").alias("speaker"), F.col("c_nationkey").alias("conf_id"))
     t = talks(spark, data_dir).join(speakers, "speaker", "inner")
-    return join_small(t, conferences(spark, data_dir), "conf_id", "inner")
+    return t.join(conferences(spark, data_dir), "conf_id", "inner")
 
 
 def talk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +177,8 @@ def talk_details(spark: SparkSession, data_dir: str, country: str | None = None,
                  date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
     """Talk rows under optional selectors; a selector left as None matches everything.
 
-    Country and conference selectors filter the small conference table; tag
-    and dates filter the talks scan itself.
+    Tag and dates filter the talks scan itself. Talks without a known speaker
+    or conference stay unless a country or conference is selected.
     """
     t = talks(spark, data_dir)
     if tag is not None:
@@ -188,13 +188,13 @@ def talk_details(spark: SparkSession, data_dir: str, country: str | None = None,
     if date_to is not None:
         t = t.where(F.col("film_date") <= F.lit(date_to))
     confs = conferences(spark, data_dir)
-    if country is not None:
-        confs = confs.where(F.col("country") == country)
-    if conference is not None:
-        confs = confs.where(F.col("conference") == conference)
     speakers = read_table(spark, data_dir, "customer").select(
         F.col("c_custkey").alias("speaker"), F.col("c_nationkey").alias("conf_id"))
-    rows = join_small(t.join(speakers, "speaker", "inner"), confs, "conf_id", "inner")
+    rows = t.join(speakers, "speaker", "left").join(confs, "conf_id", "left")
+    if country is not None:
+        rows = rows.where(F.col("country") == country)
+    if conference is not None:
+        rows = rows.where(F.col("conference") == conference)
     return rows.select("talk_id", "country", "conference", "tag", "film_date", "duration",
                        "speaker")
 
@@ -202,6 +202,24 @@ def talk_details(spark: SparkSession, data_dir: str, country: str | None = None,
 TALK_DETAILS_SQL = """
 SELECT o.o_orderkey AS talk_id, r.r_name AS country, n.n_name AS conference, o.o_orderpriority AS tag,
        CAST(o.o_orderdate AS DATE) AS film_date, o.o_totalprice / 1000.0 AS duration, o.o_custkey AS speaker
-FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey JOIN nation n ON c.c_nationkey = n.n_nationkey
+FROM orders o LEFT JOIN customer c ON o.o_custkey = c.c_custkey LEFT JOIN nation n ON c.c_nationkey = n.n_nationkey
 LEFT JOIN region r ON n.n_regionkey = r.r_regionkey
 """
+
+
+def talk_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Talks, their share and mean views per spoken language, ignoring case and outer white space."""
+    t = read_table(spark, data_dir, "talks")
+    name = F.lower(F.regexp_replace("language_sp", r"(?U)^\s+|\s+$", ""))
+    per = t.groupBy(F.when(name != "", name).alias("language")).agg(
+        F.count(F.lit(1)).alias("talks"), F.avg("views_count").alias("mean_views"))
+    total = per.agg(F.sum("talks").alias("total"))
+    return attach_one_row(per, total).select(
+        "language", "talks", (F.col("talks") / F.col("total")).alias("share"), "mean_views")
+
+
+TALK_LANGUAGE_MIX_SQL = """
+SELECT nullif(lower(trim(language_sp)), '') AS language, count(*)::BIGINT AS talks,
+       count(*) / sum(count(*)) OVER () AS share, avg(views_count) AS mean_views
+FROM talks GROUP BY 1
+"""

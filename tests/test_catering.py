@@ -45,6 +45,10 @@ def test_price_texts(spark):
     assert cup[6] == 175.0 and cup[0] is None
 
 
+def test_phik_with_unequal_marginals():
+    assert phik_from_table(np.array([[50, 0], [40, 10]]))[0] == pytest.approx(0.48, abs=0.01)
+
+
 def test_phik_properties():
     rng = np.random.default_rng(3)
     assert phik_from_table(np.eye(4) * 50)[0] == pytest.approx(1.0)

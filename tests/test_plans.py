@@ -1,10 +1,9 @@
-"""Plan checks: size-checked broadcasts, no row-at-a-time Python, pushdown."""
+"""Plan checks: no row-at-a-time Python, pushdown."""
 
 from __future__ import annotations
 
 import pytest
 
-from tablewise.operators.joins import join_small
 from tablewise.plans import catering, delivery, game_monetisation, listings, startups, talks
 
 
@@ -13,15 +12,6 @@ def _plan(df) -> str:
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_join_small_both_ways(spark):
-    big = spark.range(1000).selectExpr("id % 7 AS k", "id")
-    small = spark.range(7).selectExpr("id AS k", "id * 10 AS v")
-    a = join_small(big, small, "k")
-    b = join_small(big, small, "k", max_rows=3)
-    assert "BroadcastHashJoin" in _plan(a)
-    assert sorted(a.collect()) == sorted(b.collect())
-
-
 @pytest.mark.parametrize("query", [
     game_monetisation.item_popularity, game_monetisation.race_activity,
     game_monetisation.player_lifetime_value, listings.listing_activity,
