@@ -83,9 +83,11 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
     knows no language and predicts ``und``.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna(subset=["text", "lang"])
-    size = docs.groupBy("lang").count().select("lang", (F.lit(float(sample)) / F.col("count")).alias("share"))
+    # One number for each language: looking it up in the rows spares a join that would deal texts by language.
+    shares = [x for r in docs.groupBy("lang").count().collect() for x in (r["lang"], sample / r["count"])]
+    share = F.create_map(*map(F.lit, shares))[F.col("lang")] if shares else F.lit(0.0)
     draw = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
-    words = docs.join(size, "lang").where(draw < F.col("share")).select(
+    words = docs.where(draw < share).select(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     words = materialize(words.groupBy("lang", "word").count())
     runs = F.flatten(F.array(*[_runs(F.concat(F.lit(" "), F.col("word"), F.lit(" ")), n) for n in range(1, LONGEST + 1)]))
