@@ -34,7 +34,7 @@ from tablewise.llm.tokens import Texts, scramble
 
 BLOCK = 2_000_000  # bytes of text in a block, more only where one document has more
 SHARD = 24_000_000  # bytes of text for which there is a shard
-INDEXED = 2_000_000  # symbols that a shard indexes at once
+INDEXED = 500_000  # symbols that a shard indexes at once
 LAST = 2 ** 63 - 1  # order of rows without an id
 
 
@@ -315,8 +315,8 @@ def _symbols(data: bytes, sizes: np.ndarray, kind: Kind) -> tuple[np.ndarray, np
         units = _Units(Texts.laid(data[low:ends[upto - 1]], sizes[at:upto]), kind)
         content.append(units.texts.hashes(units.texts.first[:-1], units.texts.first[1:] - 1))
         counts.append(units.stop - units.first[:-1])
-        values = units.hashes | np.uint64(1) if kind.words else units.texts.data.astype(np.uint64) + np.uint64(1)
-        flat = np.zeros(int(counts[-1].sum()) + len(counts[-1]), np.uint64)
+        values = units.hashes | np.uint64(1) if kind.words else units.texts.data.astype(np.uint16) + np.uint16(1)
+        flat = np.zeros(int(counts[-1].sum()) + len(counts[-1]), values.dtype)
         place = _stretches(np.cumsum(counts[-1] + 1) - counts[-1] - 1, counts[-1])
         flat[place] = values if kind.words else values[_stretches(units.first[:-1], counts[-1])]
         symbols.append(flat)

@@ -13,6 +13,9 @@ import numpy as np
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, int]:
     """Replace values by their rank among the distinct ones; also how many there are."""
+    if values.dtype.itemsize <= 2:  # few can be distinct: no need to sort
+        seen = np.bincount(values) > 0
+        return (np.cumsum(seen) - 1)[values], int(seen.sum())
     order = np.argsort(values)
     ordered = values[order]
     rank = np.zeros(len(values), np.int64)
@@ -168,11 +171,14 @@ def equal_by_expansion(symbols: np.ndarray, window: int) -> np.ndarray:
     parted = np.append(True, before[by_symbol[1:]] != before[by_symbol[:-1]])
     parted[:np.count_nonzero(symbols == 0)] = True
     fresh = np.flatnonzero(parted)
+    open_ = np.flatnonzero(~parted)
+    left, right = by_symbol[open_ - 1], by_symbol[open_]
     for _ in range(window - 1):
         if len(fresh) * distinct > n // 8:  # many borders: look at all neighbours
             border = np.cumsum(parted, dtype=np.int32)
-            open_ = np.flatnonzero(~parted)
-            fresh = open_[border[by_symbol[open_ - 1]] != border[by_symbol[open_]]]
+            apart = border[left] != border[right]
+            fresh = open_[apart]
+            open_, left, right = open_[~apart], left[~apart], right[~apart]
         else:  # few: extend each by every symbol
             next_ = np.searchsorted(places, (np.arange(1, distinct)[:, None] * n + fresh).ravel())
             next_ = next_[next_ < n]
