@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import attach_one_row, measured, null_safe_join
+from tablewise.operators.joins import attach_one_row, null_safe_join
 from tablewise.operators.quantiles import exact_quantiles
 
 
@@ -27,8 +27,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     fences = qs.select(*keys, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("__lo"),
                        (F.col("q3") + 1.5 * iqr).alias("__hi"))
     # The quartiles are already a stored table, so the size check only counts them.
-    fences, few_groups = measured(fences, stored=True)
-    marked = (null_safe_join(vals, fences, keys, broadcast_right=few_groups) if keys
+    marked = (null_safe_join(vals, fences, keys) if keys
               else attach_one_row(vals, fences))
     inside = (F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi"))
     stats = marked.groupBy(*keys).agg(

@@ -1,4 +1,4 @@
-"""Stored intermediate tables, measured sides, NULL-safe joins and one-row joins."""
+"""Stored intermediate tables, NULL-safe joins and one-row joins."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from tablewise.session import temporary_folder
 
-# Rows up to which a measured side is broadcast (some tens of MB for narrow rows).
-BROADCAST_MAX_ROWS = 500_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and read it back.
@@ -28,29 +25,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def measured(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, stored: bool = False
-             ) -> tuple[DataFrame, bool]:
-    """Tell whether ``small`` has at most ``max_rows`` rows.
-
-    A derived side is materialized first, so measuring it does not compute it
-    twice. A ``stored`` side (a table read as it is, perhaps filtered) is
-    cheap to read again and is only counted.
-    """
-    if not stored:
-        small = materialize(small)
-    return small, small.limit(max_rows + 1).count() <= max_rows
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   how: str = "inner", broadcast_right: bool = False) -> DataFrame:
+                   how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL matches NULL, keeping one copy of each key."""
     if not keys:
         raise ValueError("null_safe_join needs at least one key")
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    if broadcast_right:
-        renamed = F.broadcast(renamed)
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys])
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__r_{k}" for k in keys])

@@ -4,13 +4,13 @@ Spark's exact ``percentile`` merges every distinct value of a group in one
 task. ``exact_quantiles`` instead
 
 1. collapses equal values to ``(value, count)`` pairs (map-side combine),
-2. cuts each group into value ranges at approximate quantiles of the
-   group's distinct values,
-3. counts each range and keeps only the ranges that hold the wanted ranks,
-4. repeats 2-3 inside the kept ranges until they hold few enough distinct
-   values, then sorts each of them in its own task,
+2. turns every wanted quantile into ranks within its group,
+3. while a group with a wanted rank has too many distinct values for one task,
+   cuts it into value ranges at approximate quantiles and goes on with the
+   ranges that hold wanted ranks,
+4. finds the values at the ranks with a running count.
 
-so a group holding a third of all rows is spread over many tasks and only a
+So a group holding a third of all rows is spread over many tasks and only a
 bounded slice of it is ever sorted. Results are exact.
 """
 
@@ -18,14 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.joins import BROADCAST_MAX_ROWS, materialize, measured, null_safe_join
+from tablewise.operators.joins import materialize, null_safe_join
 
-# Distinct (group, value) pairs up to which one aggregate over the pairs is used.
-DIRECT_MAX_PAIRS = 2_000_000
+SLICE_VALUES = 2_000_000  # distinct values that one task sorts
 
 LINEAR = "linear"  # interpolated between neighbouring ranks (pandas, PERCENTILE_CONT)
 LOWER = "lower"    # smallest value whose cumulative share reaches p (PERCENTILE_DISC)
@@ -34,135 +32,77 @@ LOWER = "lower"    # smallest value whose cumulative share reaches p (PERCENTILE
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                     by: Sequence[str] = (), interpolation: str = LINEAR,
                     ranges: int = 128, accuracy: int = 2000,
-                    direct_max_pairs: int = DIRECT_MAX_PAIRS) -> DataFrame:
+                    slice_values: int = SLICE_VALUES) -> DataFrame:
     """Exact quantiles of ``value`` per group, NULLs and NaN ignored.
 
     Returns the ``by`` columns, ``n`` (non-NULL values) and one double column
     per entry of ``probs``. Groups without values are absent. The result is
     small and is computed when this function is called; it is kept as a
-    table in the shared folder.
-
-    When all groups together have at most ``direct_max_pairs`` distinct
-    values, a single aggregate over the (value, count) pairs answers
-    directly: its memory per group is bounded by that measured count.
-    Beyond it the range-splitting plan described above runs, narrowing the
-    wanted slices again until they are within that bound.
+    table in the shared folder. No task sorts more than ``slice_values``
+    distinct values.
     """
+    if interpolation not in (LINEAR, LOWER):
+        raise ValueError(f"unknown interpolation {interpolation!r}")
     keys = list(by) or ["__g"]
-    names = list(probs)
     v = df.select(*[F.col(k) for k in by], F.col(value).cast("double").alias("__v"))
     if not by:
         v = v.withColumn("__g", F.lit(0))
     v = v.where(F.col("__v").isNotNull() & ~F.isnan("__v"))
+    counts = materialize(v.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c")))
 
-    # Equal values collapse to (value, count); the input is read once.
-    counts = v.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    if counts.limit(direct_max_pairs + 1).count() <= direct_max_pairs:
-        out = materialize(_direct(counts, keys, probs, interpolation))
-        counts.unpersist()
-        return out.drop("__g") if not by else out
-
-    sizes, few_groups = measured(counts.groupBy(*keys).agg(F.sum("__c").alias("__n")))
-    n = F.col("__n").cast("double")
-    targets = []
-    for name in names:
-        p = float(probs[name])
+    def position(p: float):
         if interpolation == LINEAR:
-            pos = F.lit(p) * (n - 1)
-        elif interpolation == LOWER:
-            pos = F.greatest(F.ceil(F.lit(p) * n) - 1, F.lit(0)).cast("double")
-        else:
-            raise ValueError(f"unknown interpolation {interpolation!r}")
-        targets.append(F.struct(F.lit(name).alias("q"), pos.alias("pos")))
-    wanted = sizes.select(*keys, F.explode(F.array(*targets)).alias("__t")).select(
-        *keys, F.col("__t.q").alias("__q"), F.col("__t.pos").alias("__pos"))
-    ranks = wanted.select(*keys, "__q", F.explode(F.array(
-        F.floor("__pos").cast("long"), F.ceil("__pos").cast("long"))).alias("__r")).distinct()
-    ranks = ranks.withColumn("__orig", F.col("__r"))
-    hits = _values_at_ranks(counts, keys, ranks, ranges, accuracy, direct_max_pairs, depth=0)
-    counts.unpersist()
-
-    located = null_safe_join(wanted, hits.withColumnRenamed("__orig", "__rank"), keys + ["__q"],
-                             broadcast_right=few_groups)
-    per_q = located.groupBy(*keys, "__q").agg(
-        F.first("__pos").alias("__pos"),
-        F.min_by("__v", "__rank").alias("__lo"),
-        F.max_by("__v", "__rank").alias("__hi"))
-    frac = F.col("__pos") - F.floor("__pos")
-    per_q = per_q.withColumn("__val", F.col("__lo") + (F.col("__hi") - F.col("__lo")) * frac)
-    wide = per_q.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("__q") == nm, F.col("__val"))).alias(nm) for nm in names])
-    out = null_safe_join(sizes.select(*keys, F.col("__n").alias("n")), wide, keys,
-                         broadcast_right=few_groups)
-    out = materialize(out)
+            return F.lit(p) * (F.col("__n") - 1)
+        return F.greatest(F.ceil(F.lit(p) * F.col("__n")) - 1, F.lit(0)).cast("double")
+
+    sizes = counts.groupBy(*keys).agg(F.sum("__c").alias("__n"), F.count(F.lit(1)).alias("__distinct"))
+    wanted = sizes.select(*keys, "__n", "__distinct", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("q"), position(float(p)).alias("pos")) for name, p in probs.items()])).alias("__t"))
+    pos = F.col("__t.pos")
+    ranks = wanted.select(*keys, "__n", "__distinct", F.col("__t.q").alias("__q"), (pos - F.floor(pos)).alias("__part"),
+                          F.explode(F.array_distinct(F.array(F.floor(pos), F.ceil(pos)))).alias("__r"))
+    hits = _values_at_ranks(counts, keys, materialize(ranks), ranges, accuracy, max(slice_values, 1))
+
+    def at(name: str):
+        own = F.col("__q") == name
+        low, high = F.min(F.when(own, F.col("__v"))), F.max(F.when(own, F.col("__v")))
+        return (low + (high - low) * F.max(F.when(own, F.col("__part")))).alias(name)
+
+    out = materialize(hits.groupBy(*keys).agg(F.max("__n").alias("n"), *map(at, probs)))
     return out.drop("__g") if not by else out
 
 
-MAX_DEPTH = 6
-
-
 def _values_at_ranks(counts: DataFrame, keys: list[str], ranks: DataFrame, ranges: int,
-                     accuracy: int, slice_max: int, depth: int) -> DataFrame:
-    """Value at each wanted 0-based rank ``__r`` of its group, as (keys, __q, __orig, __v).
-
-    ``counts`` holds (keys, __v, __c) with distinct values per group. Within
-    ``slice_max`` pairs one window over the pairs finds the ranks. Otherwise
-    each group is cut into ``ranges`` slices at approximate quantiles of its
-    distinct values, the slices holding wanted ranks are kept, and the search
-    continues inside them with ranks made relative to each slice.
+                     accuracy: int, slice_values: int, depth: int = 0) -> DataFrame:
+    """Add ``__v``, the value at the 0-based rank ``__r`` of its group, to ``ranks``.
+
+    ``counts`` holds (keys, __v, __c) with distinct values per group, whose
+    number ``ranks`` has in ``__distinct``. Groups with too many are cut at
+    approximate quantiles of their distinct values, and the search goes on
+    inside the slices with ranks made relative to each slice.
     """
-    if depth >= MAX_DEPTH or counts.limit(slice_max + 1).count() <= slice_max:
+    if (ranks.agg(F.max("__distinct")).first()[0] or 0) <= slice_values:
         w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-        cum = counts.withColumn("__ce", F.sum("__c").over(w)).withColumn(
-            "__cs", F.col("__ce") - F.col("__c"))
-        hit = null_safe_join(cum, ranks, keys).where(
-            (F.col("__cs") <= F.col("__r")) & (F.col("__r") < F.col("__ce")))
-        return materialize(hit.select(*keys, "__q", "__orig", "__v"))
+        running = counts.withColumn("__upto", F.sum("__c").over(w))
+        return null_safe_join(running, ranks, keys).where(
+            (F.col("__upto") - F.col("__c") <= F.col("__r")) & (F.col("__r") < F.col("__upto"))
+        ).drop("__upto", "__c")
 
     b = f"__b{depth}"
     fractions = [i / ranges for i in range(1, ranges)]
-    # Each edge row carries ``ranges`` doubles, so fewer rows may be broadcast.
-    edges, few_groups = measured(counts.groupBy(*keys).agg(
-        F.percentile_approx("__v", fractions, accuracy).alias("__e")),
-        max_rows=BROADCAST_MAX_ROWS // ranges)
-    ranged = null_safe_join(counts, edges, keys, broadcast_right=few_groups).withColumn(
+    edges = materialize(counts.groupBy(*keys).agg(F.percentile_approx("__v", fractions, accuracy).alias("__e")))
+    ranged = null_safe_join(counts, edges, keys).withColumn(
         b, F.aggregate("__e", F.lit(0), lambda acc, e: acc + F.when(e < F.col("__v"), 1)
                        .otherwise(0))).drop("__e")
-    slices = ranged.groupBy(*keys, b).agg(F.sum("__c").alias("__bc"))
+    slices = ranged.groupBy(*keys, b).agg(F.sum("__c").alias("__held"), F.count(F.lit(1)).alias("__distinct"))
     w = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, 0)
-    slices = slices.withColumn("__end", F.sum("__bc").over(w)).withColumn(
-        "__start", F.col("__end") - F.col("__bc"))
-    located, few_targets = measured(null_safe_join(ranks, slices, keys).where(
-        (F.col("__start") <= F.col("__r")) & (F.col("__r") < F.col("__end"))).select(
-        *keys, b, "__q", "__orig", (F.col("__r") - F.col("__start")).alias("__r")))
-    needed = located.select(*keys, b).distinct()
-    inner = null_safe_join(ranged, needed, keys + [b], how="left_semi",
-                           broadcast_right=few_targets).persist(StorageLevel.MEMORY_AND_DISK)
-    found = _values_at_ranks(inner, keys + [b], located, ranges, accuracy, slice_max, depth + 1)
-    inner.unpersist()
-    return found.drop(b)
-
-
-def _direct(counts: DataFrame, keys: list[str], probs: Mapping[str, float],
-            interpolation: str) -> DataFrame:
-    """Quantiles from (value, count) pairs whose number is known to be bounded."""
-    names = list(probs)
-    if interpolation == LINEAR:
-        ps = [float(probs[k]) for k in names]
-        agg = counts.groupBy(*keys).agg(
-            F.sum("__c").alias("n"), F.percentile("__v", ps, F.col("__c")).alias("__qs"))
-        return agg.select(*keys, "n", *[F.col("__qs")[i].alias(nm) for i, nm in enumerate(names)])
-    if interpolation != LOWER:
-        raise ValueError(f"unknown interpolation {interpolation!r}")
-    w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("__cum", F.sum("__c").over(w)).withColumn(
-        "__n", F.sum("__c").over(Window.partitionBy(*keys)))
-    return cum.groupBy(*keys).agg(
-        F.first("__n").alias("n"),
-        *[F.min(F.when(F.col("__cum") >= F.greatest(F.ceil(F.lit(float(probs[nm])) * F.col("__n")),
-                                                    F.lit(1)), F.col("__v"))).alias(nm)
-          for nm in names])
+    slices = slices.withColumn("__end", F.sum("__held").over(w))
+    start = F.col("__end") - F.col("__held")
+    located = materialize(null_safe_join(ranks.drop("__distinct"), slices, keys).where(
+        (start <= F.col("__r")) & (F.col("__r") < F.col("__end"))
+    ).withColumn("__r", F.col("__r") - start).drop("__end", "__held"))
+    inner = materialize(null_safe_join(ranged, located.select(*keys, b).distinct(), keys + [b], how="left_semi"))
+    return _values_at_ranks(inner, keys + [b], located, ranges, accuracy, slice_values, depth + 1).drop(b)
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],

@@ -205,16 +205,21 @@ def with_folded_market(clean_df: DataFrame) -> DataFrame:
 def flagged(clean_df: DataFrame) -> DataFrame:
     """Clean rows with folded market and the IQR outlier flag of their folded market.
 
-    The clean table is read several times (tiers, quartiles, flags), so the
-    analyses below pass it in materialized.
+    ``clean_df`` is read several times (tiers, quartiles, flags).
     """
     return iqr_outlier_flags(with_folded_market(clean_df), "funding_total_usd",
                              ["folded_market"])
 
 
+def stored_flags(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Flagged clean rows with only amount, market and ``columns``, stored for repeated reads."""
+    clean_df = startups_clean(spark, data_dir).select("market", "funding_total_usd", *columns)
+    return materialize(flagged(materialize(clean_df)))
+
+
 def outlier_segments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` folded markets with the highest share of funding outliers."""
-    f = flagged(materialize(startups_clean(spark, data_dir)))
+    f = stored_flags(spark, data_dir)
     per = f.groupBy(F.col("folded_market").alias("market")).agg(
         F.count(F.lit(1)).alias("total"), F.count_if("is_outlier").alias("outliers"))
     per = per.withColumn("share_outliers", F.col("outliers") / F.col("total"))
@@ -281,8 +286,8 @@ def active_years(flagged_df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return filtered, final, per_year
 
 
-def _final_rows(spark: SparkSession, data_dir: str):
-    return active_years(flagged(materialize(startups_clean(spark, data_dir))))
+def _final_rows(spark: SparkSession, data_dir: str, *columns: str):
+    return active_years(stored_flags(spark, data_dir, "mid_funding_at", *columns))
 
 
 def funding_active_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +316,7 @@ def funding_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A NULL amount counts as the type not being used.
     """
-    _, final, _ = _final_rows(spark, data_dir)
+    _, final, _ = _final_rows(spark, data_dir, *FUNDING_TYPES)
     volume = final.agg(*[F.sum(t).alias(f"a_{t}") for t in FUNDING_TYPES],
                        *[F.count_if(F.col(t).isNotNull() & (F.col(t) != 0)).alias(f"c_{t}")
                          for t in FUNDING_TYPES])
@@ -339,7 +344,7 @@ def funding_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     count, kept under its established name); ``avg_round_med`` is the exact
     median of amount per round.
     """
-    _, final, _ = _final_rows(spark, data_dir)
+    _, final, _ = _final_rows(spark, data_dir, "funding_rounds")
     df = final.withColumn("year", F.year("mid_funding_at")).withColumn(
         "__per_round", F.try_divide(F.col("funding_total_usd"), F.col("funding_rounds")))
     agg = df.groupBy("year").agg(
@@ -432,7 +437,7 @@ def normalized_returns(spark: SparkSession, data_dir: str, epsilon: float = RETU
     ``returns_unit`` (1 keeps the stored units, 1e6 gives dollars). Scaling is
     per type over its years; a constant type gives NULL.
     """
-    filtered, _, _ = _final_rows(spark, data_dir)
+    filtered, _, _ = _final_rows(spark, data_dir, *FUNDING_TYPES)
     funding = filtered.where(F.col("mid_year").isNotNull()).groupBy(
         F.col("mid_year").cast("int").alias("year")).agg(*[F.sum(t).alias(t) for t in FUNDING_TYPES])
     f_long = funding.unpivot(["year"], FUNDING_TYPES, "funding_type", "funding")
@@ -506,7 +511,7 @@ def funding_outlier_share_by_country(spark: SparkSession, data_dir: str) -> Data
 
     Shows whether unusually large or small funding clusters geographically.
     """
-    f = flagged(materialize(startups_clean(spark, data_dir)))
+    f = stored_flags(spark, data_dir, "country_code")
     per = f.groupBy("country_code").agg(F.count(F.lit(1)).alias("companies"),
                                         F.count_if("is_outlier").alias("outliers"))
     return per.withColumn("share_outliers", F.col("outliers") / F.col("companies"))

@@ -63,19 +63,20 @@ def start_hourly_purchases(spark: SparkSession, source: str, out_path: str, chec
     stream = stream.withColumn("__et", F.col("purchased_at").cast("timestamp"))
     unique = stream.withWatermark("__et", lateness).dropDuplicatesWithinWatermark(
         ["transaction_id"])
-    per_player = unique.groupBy(F.window("__et", "1 hour").alias("w"), "id").agg(
+    # Windows begin at full hours of UTC; the hour on the clock is a key of its own beside them.
+    hour = F.date_trunc("hour", "purchased_at").cast("timestamp_ntz")
+    per_player = unique.groupBy(F.window("__et", "1 hour").alias("w"), hour.alias("window_start"), "id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
-    flat = per_player.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                             F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                             "id", "n", "revenue")
+    flat = per_player.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                             F.col("w.start").alias("slot"), "id", "n", "revenue")
     return _start(flat, "update", out_path, checkpoint, available_now)
 
 
 def hourly_purchases(spark: SparkSession, out_path: str) -> DataFrame:
     """Purchases, distinct buyers and revenue per hour from the stream's output."""
-    latest = read_latest(spark, out_path, ["window_start", "id"])
+    latest = read_latest(spark, out_path, ["window_start", "slot", "id"])
     return latest.groupBy("window_start", "window_end").agg(
-        F.sum("n").cast("long").alias("purchases"), F.count("id").alias("buyers"),
+        F.sum("n").cast("long").alias("purchases"), F.count_distinct("id").alias("buyers"),
         F.sum("revenue").alias("revenue"))
 
 
@@ -114,17 +115,17 @@ def start_daily_active_users(spark: SparkSession, source: str, customers: DataFr
     stream = spark.readStream.schema(SCHEMAS["events"]).parquet(source)
     orders = stream.where(F.col("event_type") == "purchase").withColumn(
         "__et", F.col("ts").cast("timestamp")).withWatermark("__et", lateness)
-    per_user = orders.groupBy(F.window("__et", "1 day").alias("w"), "user_id").agg(
+    # Windows begin at midnight UTC; the calendar day is a key of its own beside them.
+    per_user = orders.groupBy(F.window("__et", "1 day").alias("w"), F.to_date("ts").alias("log_date"), "user_id").agg(
         F.count(F.lit(1)).alias("orders"))
-    flat = per_user.select(F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("log_date"),
-                           "user_id", "orders")
+    flat = per_user.select("log_date", F.col("w.start").alias("slot"), "user_id", "orders")
     city = customers.select(F.col("c_custkey").alias("user_id"), "c_nationkey").join(
         nations.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("city")),
         "c_nationkey", "left").drop("c_nationkey")
     write = epoch_writer(out_path)
 
     def with_city(batch: DataFrame, epoch_id: int) -> None:
-        write(batch.join(city, "user_id", "left").select("city", "log_date", "user_id", "orders"),
+        write(batch.join(city, "user_id", "left").select("city", "log_date", "slot", "user_id", "orders"),
               epoch_id)
 
     writer = (flat.writeStream.outputMode("update").foreachBatch(with_city)
@@ -135,7 +136,7 @@ def start_daily_active_users(spark: SparkSession, source: str, customers: DataFr
 
 
 def daily_active_users_by_city(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = read_latest(spark, out_path, ["city", "log_date", "user_id"])
+    latest = read_latest(spark, out_path, ["city", "log_date", "slot", "user_id"])
     return latest.groupBy("city", "log_date").agg(F.count_distinct("user_id").alias("dau"))
 
 

@@ -35,7 +35,7 @@ def test_quantiles_do_not_depend_on_partitioning(spark):
     df = spark.range(5000).selectExpr("id % 3 AS g", "(id * 7919) % 1013 AS x")
     a = sorted(exact_quantiles(df, "x", {"m": 0.5, "p": 0.9}, by=["g"]).collect())
     b = sorted(exact_quantiles(df.repartition(13), "x", {"m": 0.5, "p": 0.9}, by=["g"],
-                               direct_max_pairs=50).collect())
+                               slice_values=50).collect())
     assert a == b
 
 

@@ -72,14 +72,14 @@ def test_range_split_plan_matches_direct(spark):
     df, rows = _frame(spark)
     probs = {"q1": 0.25, "med": 0.5, "p99": 0.99}
     split = {r["g"]: r for r in exact_quantiles(df, "x", probs, by=["g"], ranges=8,
-                                                direct_max_pairs=0).collect()}
+                                                slice_values=0).collect()}
     direct = {r["g"]: r for r in exact_quantiles(df, "x", probs, by=["g"]).collect()}
     assert set(split) == set(direct)
     for g in split:
         for name in probs:
             assert split[g][name] == pytest.approx(direct[g][name], abs=1e-9)
     low_split = exact_quantiles(df, "x", {"d": 0.99}, interpolation=LOWER,
-                                direct_max_pairs=0).first()
+                                slice_values=0).first()
     low_direct = exact_quantiles(df, "x", {"d": 0.99}, interpolation=LOWER).first()
     assert low_split["d"] == low_direct["d"] and low_split["n"] == low_direct["n"]
 
@@ -89,7 +89,7 @@ def test_recursive_slices_match_numpy(spark, bound):
     df, rows = _frame(spark)
     probs = {"q1": 0.25, "med": 0.5, "p99": 0.99, "top": 1.0}
     got = {r["g"]: r for r in exact_quantiles(df, "x", probs, by=["g"], ranges=4,
-                                              direct_max_pairs=bound).collect()}
+                                              slice_values=bound).collect()}
     groups = {}
     for g, x in rows:
         if x is not None:
@@ -110,7 +110,7 @@ def test_recursive_slices_match_numpy(spark, bound):
 def test_property_matches_numpy(spark, rows, p, bound):
     df = spark.createDataFrame(rows, "g string, x double")
     got = {r["g"]: r for r in exact_quantiles(df, "x", {"q": p}, by=["g"], ranges=4,
-                                              direct_max_pairs=bound).collect()}
+                                              slice_values=bound).collect()}
     groups = {}
     for g, x in rows:
         if x is not None:
@@ -120,5 +120,5 @@ def test_property_matches_numpy(spark, rows, p, bound):
         assert got[g]["n"] == len(vals)
         assert got[g]["q"] == pytest.approx(float(np.quantile(vals, p)), rel=1e-9, abs=1e-6)
         disc = exact_quantiles(df.where(df.g == g) if g is not None else df.where(df.g.isNull()),
-                               "x", {"d": p}, interpolation=LOWER, direct_max_pairs=bound).first()
+                               "x", {"d": p}, interpolation=LOWER, slice_values=bound).first()
         assert disc["d"] == _disc(vals, p)

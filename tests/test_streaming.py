@@ -20,6 +20,17 @@ def test_streams_match_batch(spark, data_root, folder):
     assert_same(jobs.listing_removals_monthly_stream(spark, d), jobs.LISTING_REMOVALS_MONTHLY_SQL, d)
 
 
+@pytest.mark.parametrize("zone", ["Europe/Moscow", "Asia/Kolkata"])
+def test_days_and_hours_are_the_same_in_every_time_zone(spark, sf_tiny, zone):
+    usual = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_same(jobs.purchases_hourly_stream(spark, sf_tiny), jobs.PURCHASES_HOURLY_SQL, sf_tiny)
+        assert_same(jobs.daily_active_users_stream(spark, sf_tiny), jobs.DAILY_ACTIVE_USERS_STREAM_SQL, sf_tiny)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", usual)
+
+
 def _write_part(pdf: pd.DataFrame, folder: str, name: str) -> None:
     os.makedirs(folder, exist_ok=True)
     pdf.to_parquet(os.path.join(folder, name), index=False)
