@@ -1,8 +1,10 @@
 """Find and mask secrets: known forms by pattern, others by how random they look.
 
 Two character Markov models, one of secrets and one of ordinary identifiers,
-give every long run of identifier characters a log-likelihood ratio. Runs above
-a threshold are reported beside what the patterns find. The models learn from
+give every long run of identifier characters a log-likelihood ratio. Runs that
+reach a threshold, as a whole or in a stretch as long as a run, are reported
+beside what the patterns find: a name or path before a key does not hide it.
+The models learn from
 labelled samples; samples can be drawn from documents, where pattern matches
 are the secrets. Only Spark expressions are used.
 """
@@ -19,7 +21,10 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-RUN = r"[A-Za-z0-9+/_=-]{16,}"
+LONG = 16
+# Matches of the patterns are consumed first, so what is glued to them is a run of its own.
+RUN = (rf"{ASSIGN}|{ACCESS}|{HEX}|(?=[A-Za-z0-9+/_=-]{{{LONG}}})"
+       rf"(?:(?!{ASSIGN}|{ACCESS}|{HEX})[A-Za-z0-9+/_=-]){{{LONG},}}+")
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SAMPLE = 20_000  # documents that samples are drawn from
@@ -86,6 +91,23 @@ def _ratio(run: Column, table: Column) -> Column:
     return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
 
 
+def _looks_random(run: Column, table: Column) -> Column:
+    """Whether ``run`` reaches ``THRESHOLD``, or neighbouring parts of it do that have ``LONG`` characters together.
+
+    Parts stand between separators; those without a letter are mere numbers and left out.
+    """
+    parts = F.filter(F.regexp_extract_all(run, F.lit("[A-Za-z0-9]+"), F.lit(0)), lambda part: part.rlike("[A-Za-z]"))
+
+    def add(state: Column, part: Column) -> Column:
+        total, size = state["total"] + _ratio(part, table), state["size"] + F.length(part)
+        against = total <= 0
+        return F.struct(F.when(against, 0.0).otherwise(total).alias("total"), F.when(against, 0).otherwise(size).alias("size"),
+                        (state["found"] | ((total >= THRESHOLD) & (size >= LONG))).alias("found"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("size"), F.lit(False).alias("found"))
+    return run.rlike("[A-Za-z]") & ((_ratio(run, table) >= THRESHOLD) | F.aggregate(parts, start, add, lambda state: state["found"]))
+
+
 def find_secrets(docs: DataFrame, ratio: MarkovRatio | None, text: str = "text") -> DataFrame:
     """Add ``secrets`` to ``docs``: spans (``start``, ``rank``, ``end``) in order, for every whole text.
 
@@ -98,7 +120,7 @@ def find_secrets(docs: DataFrame, ratio: MarkovRatio | None, text: str = "text")
     long_enough = {0: lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 2)) >= 6}
     if ratio:
         table = F.array(*map(F.lit, ratio.table))
-        long_enough[3] = lambda hit: hit.rlike("[A-Za-z]") & (_ratio(hit, table) >= THRESHOLD)
+        long_enough[3] = lambda hit: _looks_random(hit, table)
     patterns = [ASSIGN, ACCESS, HEX, *[RUN] * bool(ratio)]
     hits = {f"__hits{k}": _hits(whole, p, long_enough.get(k, lambda hit: F.lit(True))) for k, p in enumerate(patterns)}
     df = docs.select("*", *[c.alias(name) for name, c in hits.items()])

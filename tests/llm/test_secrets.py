@@ -48,6 +48,26 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert {got[i] for i in got if got[i]} == {"random:4:36"}
 
 
+def test_keys_behind_names_and_in_paths(spark):
+    rng = random.Random(8)
+    words = ["session", "signature", "storage", "download", "report", "final", "connection", "credentials", "string", "folder"]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = lambda n, more="": "".join(rng.choice(letters + more) for _ in range(n))
+    name = lambda sep: sep.join(rng.sample(words, 3))
+    docs = [(i, f"token={key(32)} x") if i % 2 else (i, f"{name('_')} //{name('/')}") for i in range(1000)]
+    ratio = train_ratio(label_samples(spark.createDataFrame(docs, "doc_id long, text string")))
+    access = "AKIA" + "MADEUPFORTHETEST"
+    glued = [lambda: (f"{name('_')}=", key(24)), lambda: (f"//{name('/')}/", key(32)), lambda: (f"/{name('-')}/", key(40, "+/")),
+             lambda: (f"{access}/", key(40))]
+    rows = [(k, *make()) for k, make in enumerate(glued) for _ in range(100)]
+    df = spark.createDataFrame([(k, f"see {before}{secret} here", secret) for k, before, secret in rows], "kind int, text string, secret string")
+    hidden = [r.kind for r in mask_secrets(df, ratio).collect() if r.secret not in r.text]
+    assert all(hidden.count(k) >= 95 for k in range(len(glued))), hidden
+    plain = [f"see {name('_')}={name('/')}/{rng.randrange(10**15, 10**16)} here" for _ in range(100)]
+    df = spark.createDataFrame([(t, t) for t in plain], "text string, before string")
+    assert mask_secrets(df, ratio).where("text = before").count() >= 98
+
+
 def test_masks(spark):
     digest = hashlib.sha256(b"made up").hexdigest()
     rows = [(1, f"é {digest} z"), (2, f"password: '{digest}'!"), (3, None), (4, "clean"), (5, f"{digest} {digest}")]
