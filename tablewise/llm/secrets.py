@@ -27,7 +27,7 @@ RUN = (rf"{ASSIGN}|{ACCESS}|{HEX}|(?=[A-Za-z0-9+/_=-]{{{LONG}}})"
        rf"(?:(?!{ASSIGN}|{ACCESS}|{HEX})[A-Za-z0-9+/_=-]){{{LONG},}}+")
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-SAMPLE = 20_000  # documents that samples are drawn from
+SAMPLE = 20_000  # documents that ordinary samples are drawn from
 THRESHOLD = 12.0  # in favour of a secret, as a natural logarithm
 STEP = 256
 
@@ -40,20 +40,22 @@ class MarkovRatio:
 
 
 def label_samples(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sample: int = SAMPLE) -> DataFrame:
-    """Labelled samples (``sample``, ``secret``) from about ``sample`` documents, drawn by a hash of their id.
+    """Labelled samples (``sample``, ``secret``) from documents.
 
-    What the patterns find is a secret; long words of texts without any find are not.
+    What the patterns find is a secret, and all documents count for that, as
+    finds may be rare. Long words of texts without any find are not secrets;
+    they come from about ``sample`` documents, drawn by a hash of their id.
     """
     share = min(1.0, sample / max(docs.count(), 1))
     draw = F.pmod(F.xxhash64(F.col(doc_id), F.lit(9)), F.lit(1 << 30)) / float(1 << 30)
-    drawn = docs.where((draw < share) | F.col(doc_id).isNull()).select(F.coalesce(text, F.lit("")).alias("t"))
+    texts = docs.select(F.coalesce(text, F.lit("")).alias("t"), ((draw < share) | F.col(doc_id).isNull()).alias("drawn"))
     found = F.concat(F.regexp_extract_all("t", F.lit(ASSIGN), F.lit(2)),
                      F.regexp_extract_all("t", F.lit(f"({ACCESS}|{HEX})")))
     found = F.filter(found, lambda s: F.length(s) >= 6)
     ordinary = F.regexp_extract_all("t", F.lit(r"([A-Za-z0-9+/_=-]{8,})"))
-    rows = drawn.select("t", found.alias("found")).select(
+    rows = texts.select("t", "drawn", found.alias("found")).select(
         (F.size("found") > 0).alias("secret"),
-        F.explode(F.when(F.size("found") > 0, F.col("found")).otherwise(ordinary)).alias("sample"))
+        F.explode(F.when(F.size("found") > 0, F.col("found")).when(F.col("drawn"), ordinary)).alias("sample"))
     return rows.select("sample", "secret")
 
 

@@ -68,6 +68,14 @@ def test_keys_behind_names_and_in_paths(spark):
     assert mask_secrets(df, ratio).where("text = before").count() >= 98
 
 
+def test_rare_secrets_are_learnt_from_all_documents(spark):
+    docs = [(i, f"token=Zq8Rt{i}Kw3Lx9Bn" if i % 1000 == 7 else "ordinary_words everywhere") for i in range(5000)]
+    samples = label_samples(spark.createDataFrame(docs, "doc_id long, text string"), sample=20)
+    counts = {r.secret: r["count"] for r in samples.groupBy("secret").count().collect()}
+    assert counts[True] == 5 and 0 < counts[False] < 200
+    assert train_ratio(samples) is not None
+
+
 def test_masks(spark):
     digest = hashlib.sha256(b"made up").hexdigest()
     rows = [(1, f"é {digest} z"), (2, f"password: '{digest}'!"), (3, None), (4, "clean"), (5, f"{digest} {digest}")]
