@@ -16,7 +16,7 @@ import base64
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from tablewise.operators.joins import materialize
 
 LENGTH = 2048
 END_OF_TEXT = 0
+ADDED = "<|endoftext|>"  # these vocabularies have it as one token after all ranks
 # How byte-level BPE vocabularies of this family cut text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,7 +37,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 @lru_cache
 def _encoder(lines: bytes) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={ADDED: len(ranks)})
 
 
 def tokenize_pieces(docs: DataFrame, ranks_path: str, text: str = "text", doc_id: str = "doc_id",
@@ -44,6 +45,7 @@ def tokenize_pieces(docs: DataFrame, ranks_path: str, text: str = "text", doc_id
     """Token ids of every whole text and ``END_OF_TEXT``, cut where they exceed ``length``.
 
     ``ranks_path`` is a local file of byte-level BPE ranks, read once here.
+    ``ADDED`` within a text is one id.
     Returns a row for each piece: ``doc_id``, ``piece`` (from 0), ``start``
     (ids of the document before it), ``length`` and ``ids_crc32`` (of the ids
     as little-endian 32-bit numbers), and with ``with_ids`` the ``ids``. Only
@@ -54,7 +56,7 @@ def tokenize_pieces(docs: DataFrame, ranks_path: str, text: str = "text", doc_id
         shared = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary: of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value).encode_ordinary
+        encode = partial(_encoder(shared.value).encode, allowed_special="all")
         for batch in batches:
             rows, pieces = [], []
             for i, value in enumerate(batch.column(1)):

@@ -41,10 +41,9 @@ def test_round_trip(spark):
     rng = random.Random(6)
     texts = [None, "", "a", "it's  we'll\n\n x  ", "é中文 ½ ²³ _#\t\r\n 　ß", "<|endoftext|>"]
     texts += ["".join(rng.choice(["the ", "ing", "\n", " ", "É", "9", "!!"]) for _ in range(rng.randrange(9000))) for _ in range(40)]
-    texts += [texts[9]] * 5
+    texts += [texts[9]] * 5 + ["one  <|endoftext|>\n\ntwo<|endoftext|><|endoftext| >" * 300]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], SCHEMA)
     plain = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     want = {i: [*plain.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
 
     packed = pack(tokenize_pieces(docs, RANKS, with_ids=True))
