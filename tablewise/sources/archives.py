@@ -1,20 +1,24 @@
 """Delimited text files inside ZIP archives.
 
-Spark has no ZIP codec, so archives are read with the ``binaryFile`` source
-and unpacked by ``mapInPandas``: each task opens the archives of its split
-and streams every member through pandas' CSV parser in chunks. Parsing is
-therefore spread over archives; a single archive is the unit of work, as a
-ZIP stream cannot be split. Values are read as text, and typing happens
-afterwards in Spark expressions.
+Spark has no ZIP codec, and a file does not fit one value beyond 2 GiB. So
+the text source reads archives as bytes between newlines, from any store that
+Spark reads; one task for each archive puts them together in a temporary file
+and streams every member through pandas' CSV parser in chunks. Memory does not
+grow with an archive, the task's disk does. A single archive is the unit of
+work, as a ZIP stream cannot be split. Values are read as text, and typing
+happens afterwards in Spark expressions.
 """
 
 from __future__ import annotations
 
-import io
+import tempfile
 import zipfile
 from collections.abc import Iterator
+from itertools import groupby
+from typing import IO
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,22 +29,40 @@ from tablewise.sources.csv import NA_TOKENS
 
 
 def _unpack(headers: list[str], sep: str, chunk_rows: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for member in archive.namelist():
-                        if member.endswith("/"):
-                            continue
-                        with archive.open(member) as fh:
-                            reader = pd.read_csv(fh, sep=sep, dtype=str, keep_default_na=False,
-                                                 chunksize=chunk_rows, encoding="utf-8")
-                            for chunk in reader:
-                                chunk.columns = normalize_column_names(list(chunk.columns))
-                                yield chunk.reindex(columns=headers)
+    schema = pa.schema([(name, pa.string()) for name in headers])
+
+    def members(file: IO[bytes]) -> Iterator[pa.RecordBatch]:
+        with zipfile.ZipFile(file) as archive:
+            for member in archive.namelist():
+                if member.endswith("/"):
+                    continue
+                with archive.open(member) as fh:
+                    reader = pd.read_csv(fh, sep=sep, dtype=str, keep_default_na=False,
+                                         chunksize=chunk_rows, encoding="utf-8")
+                    for chunk in reader:
+                        chunk.columns = normalize_column_names(list(chunk.columns))
+                        yield pa.RecordBatch.from_pandas(chunk.reindex(columns=headers), schema, preserve_index=False)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))
+        for (_, size), own in groupby(lines, key=lambda line: line[:2]):
+            with tempfile.TemporaryFile() as file:
+                file.writelines(part for line in own for part in (line[2], b"\n"))
+                file.truncate(size)  # the last line may have no newline
+                yield from members(file)
     return run
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Bytes of the archives under ``path``, cut at newlines; each archive in order within one partition."""
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zip")
+             .option("lineSep", "\n").text(path))
+    lines = files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+                         F.col("value").cast("binary").alias("line"),
+                         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    return lines.repartition("path").sortWithinPartitions("path", "block", "at").select("path", "size", "line")
+
+
 def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";",
                     na_tokens: list[str] = NA_TOKENS, chunk_rows: int = 50_000) -> DataFrame:
     """Rows of every delimited member of the ZIP archives under ``path``.
@@ -51,9 +73,7 @@ def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType, sep: s
     """
     names = [f.name for f in schema.fields]
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.zip").load(path).select("content"))
-    text = files.mapInPandas(_unpack(names, sep, chunk_rows), text_schema)
+    text = _lines(spark, path).mapInArrow(_unpack(names, sep, chunk_rows), text_schema)
     cleaned = text.select(*[F.when(~F.col(n).isin(na_tokens), F.col(n)).alias(n) for n in names])
     return cleaned.select(*[
         F.col(f.name) if isinstance(f.dataType, T.StringType)
