@@ -1,4 +1,4 @@
-"""Stored intermediate tables, NULL-safe joins and one-row joins."""
+"""Stored intermediate tables, NULL-safe joins, one-row joins and joins on very common keys."""
 
 from __future__ import annotations
 
@@ -46,3 +46,18 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     return df.join(F.broadcast(one_row.withColumn("__one", F.lit(1))),
                    F.lit(1) == F.col("__one"), "inner").drop("__one")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, common: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with ``lookup``, which has one narrow row per key.
+
+    A key may hold any share of ``rows``. Keys with more than one row in
+    ``common`` are fewer than ``common``, so their lookup rows are broadcast and
+    the rows stay where they are; only rows with rarer keys are shuffled.
+    ``rows`` is read three times and should be a stored table.
+    """
+    total = rows.count()
+    frequent = F.broadcast(materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                                       .where(F.col("__n") * common > total).select(key)))
+    met = rows.join(F.broadcast(lookup.join(frequent, key, "left_semi")), key)
+    return met.unionByName(rows.join(frequent, key, "left_anti").join(lookup, key))
