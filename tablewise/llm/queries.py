@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.llm.embeddings import near_vectors
 from tablewise.llm.languages import identify_languages, train_languages
 from tablewise.llm.mixing import cyclic_weights, plan_mix
 from tablewise.llm.packing import pack_documents
@@ -82,3 +83,8 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the bytes that 50-byte strings of earlier documents cover."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), BYTES)
     return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicates of every embedding at a cosine of 0.9, and their groups."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))

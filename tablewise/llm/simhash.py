@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.components import components
+from tablewise.llm.components import components, stars
 from tablewise.operators.joins import materialize
 
 SEED = 42
@@ -119,7 +119,7 @@ def link_near(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         left = table.column("left").to_numpy()
         a, b = _meet(prints, left, 64 - lead)
         near = np.bitwise_count(a ^ b) <= max_bits
-        a, b = _stars(a[near], b[near])
+        a, b = stars(a[near], b[near])
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return sent.groupBy("slot").applyInArrow(meet, "a long, b long").distinct()
@@ -163,25 +163,6 @@ def _meet(prints: np.ndarray, left: np.ndarray, low: int) -> tuple[np.ndarray, n
     return prints[pairs // np.uint64(n)], prints[pairs % np.uint64(n)]
 
 
-def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace links by as few that connect the same: each value with the least it reaches."""
-    values, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = ends[:len(a)], ends[len(a):]
-    label = np.arange(len(values))
-    while True:
-        least = np.minimum(label[x], label[y])
-        new = label.copy()
-        np.minimum.at(new, x, least)
-        np.minimum.at(new, y, least)
-        np.minimum.at(new, label, new)
-        new = new[new]
-        if (new == label).all():
-            break
-        label = new
-    moved = label != np.arange(len(values))
-    return values[moved], values[label[moved]]
-
-
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most ``max_bits`` bits.
