@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,16 +14,19 @@ MONTHS_RU = ["Январь", "Февраль", "Март", "Апрель", "Ма
              "Сентябрь", "Октябрь", "Ноябрь", "Декабрь"]
 
 
-def coerce_timestamp(c: str | Column, min_year: int = 1678, max_year: int = 2261) -> Column:
+# First and last whole days of a timestamp that counts nanoseconds from 1970 in 64 bits.
+NANOSECOND_DAYS = dt.date(1677, 9, 22), dt.date(2262, 4, 11)
+
+
+def coerce_timestamp(c: str | Column, days: tuple[dt.date, dt.date] = NANOSECOND_DAYS) -> Column:
     """``YYYY-MM-DD`` text to a zone-less midnight timestamp.
 
     Unparseable text and impossible dates (``2013-02-30``) give NULL, and so do
-    years outside [min_year, max_year], the range a nanosecond timestamp holds.
+    days outside ``days``, both included.
     """
     s = strip(c)
     day = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
-    ok = F.year(day).between(min_year, max_year)
-    return F.when(ok, day.cast("timestamp_ntz"))
+    return F.when(day.between(*map(F.lit, days)), day.cast("timestamp_ntz"))
 
 
 def add_days_half_up(day: str | Column, days: str | Column) -> Column:

@@ -45,3 +45,18 @@ def ratio(numerator: Column, denominator: Column, digits: int | None = None) ->
 def clip(c: Column, lower: float, upper: float) -> Column:
     """Clamp to [lower, upper]; NULL stays NULL."""
     return F.when(c < lower, F.lit(lower)).when(c > upper, F.lit(upper)).otherwise(c)
+
+
+def fraction_digits(part: str | Column, whole: str | Column) -> Column:
+    """A value that orders whole-number fractions exactly, where doubles could tie or differ by rounding.
+
+    ``part`` and ``whole`` are 64-bit numbers, 0 <= part <= whole, whole > 0.
+    Equal fractions give equal values. The value holds 54 decimal digits in
+    three numbers, more than enough to tell any two such fractions apart.
+    """
+    whole, left, digits = col_of(whole).cast("decimal(19,0)"), col_of(part).cast("decimal(38,0)"), []
+    for _ in range(4):
+        rest = left % whole
+        digits.append(((left - rest) / whole).cast("long"))
+        left = rest.cast("decimal(19,0)") * F.lit(10 ** 18).cast("decimal(19,0)")
+    return F.array(*digits)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewise.operators.joins import attach_one_row, null_safe_join
 from tablewise.operators.quantiles import exact_quantiles
@@ -16,8 +20,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
     Whiskers are the most extreme values inside [q1 - 1.5 IQR, q3 + 1.5 IQR];
     outliers are the values outside it. The quartiles are exact and computed
-    skew-safe; the fences are joined back (by broadcast when groups are few)
-    and one aggregate then gives the moments, whiskers and outlier counts.
+    skew-safe; the fences are joined back and one aggregate then gives the moments, whiskers and outlier counts.
     """
     keys = list(by)
     vals = df.select(*keys, F.col(value).cast("double").alias("__x")).where(
@@ -26,7 +29,6 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select(*keys, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("__lo"),
                        (F.col("q3") + 1.5 * iqr).alias("__hi"))
-    # The quartiles are already a stored table, so the size check only counts them.
     marked = (null_safe_join(vals, fences, keys) if keys
               else attach_one_row(vals, fences))
     inside = (F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi"))
@@ -52,7 +54,6 @@ def iqr_outlier_flags(df: DataFrame, value: str, by: Sequence[str],
     fences = qs.select(*keys, "n", (F.col("__q1") - 1.5 * (F.col("__q3") - F.col("__q1")))
                        .alias("__lo"), (F.col("__q3") + 1.5 * (F.col("__q3") - F.col("__q1")))
                        .alias("__hi"))
-    # The quartiles are already a stored table, so the size check only counts them.
     joined = df.join(fences, keys, "left")
     x = F.col(value)
     out = (F.col("n") > 1) & ((x < F.col("__lo")) | (x > F.col("__hi")))
@@ -83,3 +84,23 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
         F.when(F.col("__w") > 0, F.col("__min") + (F.col("bin") + 1) * F.col("__w"))
         .otherwise(F.col("__max")).alias("bin_end"),
         F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+
+
+@F.pandas_udf(T.LongType())
+def median_interval_rank(n: pd.Series) -> pd.Series:
+    """Rank k, from 1, such that the k-th smallest and k-th largest of n values hold the median at 95 %.
+
+    It is the largest k for which n tosses of a fair coin give fewer than k
+    heads with a probability of at most 0.025; 0 where there is none.
+    """
+    return n.map(_most_heads)
+
+
+def _most_heads(n: int, chance: float = 0.025) -> int:
+    """Sums the chances of 0, 1, 2, ... heads, beginning where they first matter."""
+    first = max(0, math.floor(n / 2 - 6 * math.sqrt(n)))
+    heads = np.arange(first, n // 2 + 1, dtype=float)
+    log = math.lgamma(n + 1) - math.lgamma(first + 1) - math.lgamma(n - first + 1) - n * math.log(2)
+    steps = np.log((n - heads[:-1]) / (heads[:-1] + 1))
+    below = np.exp(log + np.concatenate([[0.0], np.cumsum(steps)])).cumsum()
+    return first + int((below <= chance).sum())

@@ -16,9 +16,9 @@ bounded slice of it is ever sorted. Results are exact.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators.joins import materialize, null_safe_join
@@ -29,17 +29,18 @@ LINEAR = "linear"  # interpolated between neighbouring ranks (pandas, PERCENTILE
 LOWER = "lower"    # smallest value whose cumulative share reaches p (PERCENTILE_DISC)
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
+def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float | Callable[[Column], Column]],
                     by: Sequence[str] = (), interpolation: str = LINEAR,
                     ranges: int = 128, accuracy: int = 2000,
                     slice_values: int = SLICE_VALUES) -> DataFrame:
     """Exact quantiles of ``value`` per group, NULLs and NaN ignored.
 
     Returns the ``by`` columns, ``n`` (non-NULL values) and one double column
-    per entry of ``probs``. Groups without values are absent. The result is
-    small and is computed when this function is called; it is kept as a
-    table in the shared folder. No task sorts more than ``slice_values``
-    distinct values.
+    per entry of ``probs``: a share from 0 to 1, or a function that gives the
+    wanted rank, from 0, for the number of values. Groups without values are
+    absent. Equal values are counted into a stored table when this function is
+    called; the result is read from it. No task sorts more than
+    ``slice_values`` distinct values.
     """
     if interpolation not in (LINEAR, LOWER):
         raise ValueError(f"unknown interpolation {interpolation!r}")
@@ -50,25 +51,28 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     v = v.where(F.col("__v").isNotNull() & ~F.isnan("__v"))
     counts = materialize(v.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c")))
 
-    def position(p: float):
+    def position(p: float | Callable[[Column], Column]):
+        if callable(p):
+            return p(F.col("__n")).cast("double")
+        p = float(p)
         if interpolation == LINEAR:
             return F.lit(p) * (F.col("__n") - 1)
         return F.greatest(F.ceil(F.lit(p) * F.col("__n")) - 1, F.lit(0)).cast("double")
 
     sizes = counts.groupBy(*keys).agg(F.sum("__c").alias("__n"), F.count(F.lit(1)).alias("__distinct"))
     wanted = sizes.select(*keys, "__n", "__distinct", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), position(float(p)).alias("pos")) for name, p in probs.items()])).alias("__t"))
+        F.struct(F.lit(name).alias("q"), position(p).alias("pos")) for name, p in probs.items()])).alias("__t"))
     pos = F.col("__t.pos")
     ranks = wanted.select(*keys, "__n", "__distinct", F.col("__t.q").alias("__q"), (pos - F.floor(pos)).alias("__part"),
                           F.explode(F.array_distinct(F.array(F.floor(pos), F.ceil(pos)))).alias("__r"))
-    hits = _values_at_ranks(counts, keys, materialize(ranks), ranges, accuracy, max(slice_values, 1))
+    hits = _values_at_ranks(counts, keys, ranks, ranges, accuracy, max(slice_values, 1))
 
     def at(name: str):
         own = F.col("__q") == name
         low, high = F.min(F.when(own, F.col("__v"))), F.max(F.when(own, F.col("__v")))
         return (low + (high - low) * F.max(F.when(own, F.col("__part")))).alias(name)
 
-    out = materialize(hits.groupBy(*keys).agg(F.max("__n").alias("n"), *map(at, probs)))
+    out = hits.groupBy(*keys).agg(F.max("__n").alias("n"), *map(at, probs))
     return out.drop("__g") if not by else out
 
 

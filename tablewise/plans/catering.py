@@ -3,7 +3,7 @@
 Inputs: ``venues`` (one row per listed venue) and ``venue_prices`` (at most
 one row per venue: price tier and the average-bill text). Categories and
 districts are few and skewed, so per-group statistics are aggregated first
-and joined back only as small, size-checked tables.
+and joined back as small tables.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tablewise.functions.prices import AVG_BILL_PREFIX, COFFEE_CUP_PREFIX, price_range_midpoint
 from tablewise.functions.text import contains_flag
 from tablewise.operators.association import phik_against, phik_matrix
-from tablewise.operators.distribution import box_stats
-from tablewise.operators.joins import null_safe_join
+from tablewise.operators.distribution import box_stats, median_interval_rank
+from tablewise.operators.joins import attach_one_row, materialize, null_safe_join
 from tablewise.operators.quantiles import exact_quantiles
 from tablewise.operators.ranking import top_k
 from tablewise.sources.sinks import publish_table
@@ -241,6 +241,23 @@ FROM v GROUP BY district
 """
 
 
+def venue_bill_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median bill per district with a 95 % confidence interval, and whether it leaves the city's median out.
+
+    The interval runs between two of the district's own bills, whose ranks
+    hold the true median at that rate whatever the distribution.
+    """
+    bills = materialize(venues_prepare(spark, data_dir).where("middle_avg_bill IS NOT NULL").select("district", "middle_avg_bill"))
+    ranks = {"median": 0.5, "low": lambda n: F.greatest(median_interval_rank(n) - 1, F.lit(0)),
+             "high": lambda n: n - F.greatest(median_interval_rank(n), F.lit(1))}
+    per = exact_quantiles(bills, "middle_avg_bill", ranks, by=["district"])
+    city = exact_quantiles(bills, "middle_avg_bill", {"city": 0.5}).select("city")
+    some = median_interval_rank(F.col("n")) > 0
+    out = attach_one_row(per, city.agg(F.max("city").alias("city"))).select(
+        "district", F.col("n").alias("venues"), "median", "city", *[F.when(some, F.col(c)).alias(c) for c in ("low", "high")])
+    return out.select("district", "venues", "median", "low", "high", ((F.col("city") < F.col("low")) | (F.col("city") > F.col("high"))).alias("differs"))
+
+
 def venue_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venues sharing name and address once case is ignored, with the group size.
 

@@ -2,9 +2,8 @@
 
 Inputs: ``adverts`` (one row per listed flat: publication day, days on
 market, price), ``flats`` (one row per flat) and ``towns`` (a fixed table of
-settlements). Two thirds of flats lie in one city, so town data is always
-joined by broadcast after a size check and grouped statistics use the
-skew-safe exact quantiles.
+settlements). Two thirds of flats lie in one city, so grouped statistics use
+the skew-safe exact quantiles.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.dates import add_days_half_up, month_name
-from tablewise.operators.joins import attach_one_row, null_safe_join
+from tablewise.operators.joins import attach_one_row, materialize, null_safe_join
 from tablewise.operators.quantiles import LINEAR, LOWER, approx_quantiles, exact_quantiles
 from tablewise.operators.reshape import to_long, wide_from_long
 from tablewise.sources.sinks import publish_table
@@ -175,8 +174,9 @@ def town_listings(spark: SparkSession, data_dir: str, first_year: int = 2015,
 def listing_activity(spark: SparkSession, data_dir: str, first_year: int = 2015,
                      last_year: int = 2018, town_type: str = TOWN_TYPE) -> DataFrame:
     """Listings per region and days-on-market segment with shares, means and medians."""
-    base = town_listings(spark, data_dir, first_year, last_year, town_type).withColumn(
-        "activity_segment", segment_of_days(F.col("days_exposition")))
+    base = materialize(town_listings(spark, data_dir, first_year, last_year, town_type).select(
+        "region", segment_of_days(F.col("days_exposition")).alias("activity_segment"), "last_price", "price_per_m2",
+        "total_area", "rooms", "balcony", "floors_total"))
     keys = ["region", "activity_segment"]
     agg = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count_flats"),
@@ -291,29 +291,28 @@ def price_per_m2_by_town(spark: SparkSession, data_dir: str, min_listings: int =
                          ) -> DataFrame:
     """Listings, mean and median price per m² per town with enough listings.
 
-    Towns are compared by name; should one name belong to towns of two types,
-    the alphabetically first type is shown.
+    A town is a name and a settlement type: places of different type may share a name.
     """
-    cur = listings_curate(spark, data_dir)
-    agg = cur.groupBy("city").agg(
-        F.min("type").alias("type"),
+    keys = ["city", "type"]
+    cur = materialize(listings_curate(spark, data_dir).select(*keys, "price_per_m2"))
+    agg = cur.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("listings"),
         F.round(F.avg("price_per_m2"), 2).alias("avg_price_per_m2"))
     agg = agg.where(F.col("listings") >= min_listings)
-    med = exact_quantiles(cur.join(agg.select("city"), "city", "left_semi"), "price_per_m2",
-                          {"median_price_per_m2": 0.5}, by=["city"])
-    out = agg.join(med.drop("n"), "city", "left")
-    return out.select("city", "type", "listings", "avg_price_per_m2",
+    med = exact_quantiles(cur.join(agg.select(*keys), keys, "left_semi"), "price_per_m2",
+                          {"median_price_per_m2": 0.5}, by=keys)
+    out = agg.join(med.drop("n"), keys, "left")
+    return out.select(*keys, "listings", "avg_price_per_m2",
                       F.round("median_price_per_m2", 2).alias("median_price_per_m2")
-                      ).orderBy(F.desc("avg_price_per_m2"), "city")
+                      ).orderBy(F.desc("avg_price_per_m2"), *keys)
 
 
 PRICE_PER_M2_BY_TOWN_SQL = f"""
 WITH cur AS ({LISTINGS_CURATE_SQL})
-SELECT city, min(type) AS type, count(*)::BIGINT AS listings,
+SELECT city, type, count(*)::BIGINT AS listings,
        round(avg(price_per_m2), 2) AS avg_price_per_m2,
        round(quantile_cont(price_per_m2, 0.5), 2) AS median_price_per_m2
-FROM cur GROUP BY city HAVING count(*) >= 50
+FROM cur GROUP BY city, type HAVING count(*) >= 50
 """
 
 

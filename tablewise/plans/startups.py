@@ -4,8 +4,8 @@ Inputs: ``startup_investments``, the raw export (text amounts with
 irregular digit grouping, text dates with junk, padded market names, exact
 copies) and ``funding_returns``, a fixed table of yearly returns per funding
 type in millions. Markets are heavily skewed, so market-level statistics are
-aggregated first and joined back as small, size-checked tables, and the
-quartiles behind the outlier rule use the skew-safe exact quantiles.
+aggregated first and joined back as small tables, and the quartiles behind the
+outlier rule use the skew-safe exact quantiles.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def publish_clean_startups_archives(spark: SparkSession, archive_path: str, out_
 def _date_sql(c: str) -> str:
     d = f"try_strptime(trim({c}), '%Y-%m-%d')"
     return (f"CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
-            f"AND year({d}) BETWEEN 1678 AND 2261 THEN {d} END")
+            f"AND {d} BETWEEN DATE '1677-09-22' AND DATE '2262-04-11' THEN {d} END")
 
 
 _OTHER = ["funding_rounds", "participants", "founded_month", "founded_quarter", "founded_year"]
@@ -433,13 +433,14 @@ def normalized_returns(spark: SparkSession, data_dir: str, epsilon: float = RETU
     """Returns over funding per year and type, clipped to [0, upper], min-max scaled.
 
     Funding is summed over non-outlier rows by mid-funding year. Returns are
-    stored in millions and funding in dollars; returns are multiplied by
+    stored in millions and funding in dollars; years without any amount of a
+    type have funding 0. Returns are multiplied by
     ``returns_unit`` (1 keeps the stored units, 1e6 gives dollars). Scaling is
     per type over its years; a constant type gives NULL.
     """
     filtered, _, _ = _final_rows(spark, data_dir, *FUNDING_TYPES)
     funding = filtered.where(F.col("mid_year").isNotNull()).groupBy(
-        F.col("mid_year").cast("int").alias("year")).agg(*[F.sum(t).alias(t) for t in FUNDING_TYPES])
+        F.col("mid_year").cast("int").alias("year")).agg(*[F.coalesce(F.sum(t), F.lit(0.0)).alias(t) for t in FUNDING_TYPES])
     f_long = funding.unpivot(["year"], FUNDING_TYPES, "funding_type", "funding")
     r_long = read_table(spark, data_dir, "funding_returns").unpivot(
         ["year"], FUNDING_TYPES, "funding_type", "returns").withColumn(
@@ -455,7 +456,7 @@ def normalized_returns(spark: SparkSession, data_dir: str, epsilon: float = RETU
 
 NORMALIZED_RETURNS_SQL = f"""
 WITH {_FINAL_CTE},
-fy AS (SELECT mid_year::INTEGER AS year, {', '.join(f'sum({t}) AS {t}' for t in FUNDING_TYPES)}
+fy AS (SELECT mid_year::INTEGER AS year, {', '.join(f'coalesce(sum({t}), 0) AS {t}' for t in FUNDING_TYPES)}
        FROM filtered WHERE mid_year IS NOT NULL GROUP BY 1),
 fl AS (UNPIVOT fy ON {', '.join(FUNDING_TYPES)} INTO NAME funding_type VALUE funding),
 rl AS (UNPIVOT funding_returns ON {', '.join(FUNDING_TYPES)} INTO NAME funding_type VALUE returns),
@@ -543,3 +544,36 @@ def funding_typical_range(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n").alias("companies"), "min", "q1", "median", "q3", "max",
         F.col("whisker_low").alias("typical_low"), F.col("whisker_high").alias("typical_high")).agg(
         F.count_if(x < F.col("whisker_low")).alias("below"), F.count_if(x > F.col("whisker_high")).alias("above"))
+
+
+def category_combinations(spark: SparkSession, data_dir: str, year_a: int = 2013, year_b: int = 2014) -> DataFrame:
+    """Companies, funding and its growth for every two categories that a company combines.
+
+    A company's list is split at ``|``, stripped and freed of repeats first, so
+    a company counts once in each pair, whatever the order of its list.
+    """
+    rows = startups_clean(spark, data_dir).select("category_list", "funding_total_usd", F.year("mid_funding_at").alias("year"))
+    parts = F.transform(F.split("category_list", r"\|"), strip)
+    rows = rows.withColumn("all", F.array_sort(F.array_distinct(F.filter(parts, lambda c: c != ""))))
+    pairs = rows.select("funding_total_usd", "year", "all", F.posexplode("all").alias("i", "category_a"))
+    pairs = pairs.select("funding_total_usd", "year", "category_a", F.explode(F.slice("all", F.col("i") + 2, F.size("all"))).alias("category_b"))
+    money = F.col("funding_total_usd")
+    per = pairs.groupBy("category_a", "category_b").agg(
+        F.count(F.lit(1)).alias("companies"), F.sum(money).alias("total_funding"),
+        F.coalesce(F.sum(F.when(F.col("year") == year_a, money)), F.lit(0.0)).alias(f"f{year_a}"),
+        F.coalesce(F.sum(F.when(F.col("year") == year_b, money)), F.lit(0.0)).alias(f"f{year_b}"))
+    before, after = F.col(f"f{year_a}"), F.col(f"f{year_b}")
+    return per.withColumn("growth", F.when(before > 0, (after - before) / before))
+
+
+CATEGORY_COMBINATIONS_SQL = f"""
+WITH {_CLEAN_CTE},
+c AS (SELECT row_number() OVER () AS row, funding_total_usd AS f, year(mid_funding_at) AS y,
+             list_distinct(list_filter(list_transform(string_split(category_list, '|'), x -> trim(x)), x -> x <> '')) AS cats FROM clean),
+e AS (SELECT row, f, y, unnest(cats) AS cat FROM c)
+SELECT a.cat AS category_a, b.cat AS category_b, count(*)::BIGINT AS companies, sum(a.f) AS total_funding,
+       coalesce(sum(a.f) FILTER (WHERE a.y = 2013), 0) AS f2013, coalesce(sum(a.f) FILTER (WHERE a.y = 2014), 0) AS f2014,
+       CASE WHEN coalesce(sum(a.f) FILTER (WHERE a.y = 2013), 0) > 0
+            THEN (coalesce(sum(a.f) FILTER (WHERE a.y = 2014), 0) - sum(a.f) FILTER (WHERE a.y = 2013)) / sum(a.f) FILTER (WHERE a.y = 2013) END AS growth
+FROM e a JOIN e b ON a.row = b.row AND a.cat < b.cat GROUP BY 1, 2
+"""

@@ -6,8 +6,8 @@ The stand-in tables: ``nation`` are the conferences (``n_nationkey``,
 main tag, ``o_totalprice / 1000`` the duration in seconds, ``o_orderdate``
 the film date) and a talk belongs to its speaker's conference
 (``customer.c_nationkey``). Views, laughter and applause are derived from
-the keys. Talks are the large table; they are aggregated per speaker before
-any join to speakers, so a prolific speaker is collapsed early.
+the keys. Talks are the large table; speakers and conferences are joined to
+them as small tables.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def talk_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("gid") == 0, F.lit("conference")).otherwise(F.lit("country")).alias("level"),
         "country", "conference", "mean_duration", "max_views", "applause", "speakers")
     c = conferences(spark, data_dir)
-    levels = (c.select(F.lit("conference").alias("level"), "country", "conference")
+    levels = (c.select(F.lit("conference").alias("level"), "country", "conference").distinct()
               .unionByName(c.select(F.lit("country").alias("level"), "country",
                                     F.lit(None).cast("string").alias("conference")).distinct()))
     out = null_safe_join(levels, rolled, ["level", "country", "conference"], "left")
@@ -110,7 +110,8 @@ t AS (SELECT o.o_custkey AS speaker, o.o_totalprice / 1000.0 AS duration, o.o_or
       FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey JOIN conf ON c.c_nationkey = conf.conf_id),
 cl AS (SELECT conf.country, conf.conference, avg(duration) AS mean_duration, max(views)::BIGINT AS max_views,
               sum(applause)::BIGINT AS applause, count(DISTINCT speaker)::BIGINT AS speakers
-       FROM conf LEFT JOIN t ON t.conference = conf.conference AND t.country IS NOT DISTINCT FROM conf.country
+       FROM (SELECT DISTINCT country, conference FROM conf) conf
+              LEFT JOIN t ON t.conference = conf.conference AND t.country IS NOT DISTINCT FROM conf.country
        GROUP BY 1, 2),
 co AS (SELECT cc.country, avg(duration) AS mean_duration, max(views)::BIGINT AS max_views,
               sum(applause)::BIGINT AS applause, count(DISTINCT speaker)::BIGINT AS speakers
