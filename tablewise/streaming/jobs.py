@@ -1,12 +1,15 @@
-"""Streaming jobs: hourly purchases, daily active users, monthly listings."""
+"""Streaming jobs: hourly purchases, daily active users, monthly listings.
 
-from __future__ import annotations
+Hours and days are written once, when the watermark has passed them, so the
+output table only grows by finished periods. Its readers count the periods
+after them from the source, with the same functions that the stream runs on.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewise.functions.dates import add_days_half_up
 from tablewise.sources.tables import SCHEMAS, read_table, table_path
@@ -19,74 +22,66 @@ def stream_source(data_dir: str, name: str) -> str:
     return table_path(data_dir, name) + "*"
 
 
-def epoch_writer(out_path: str):
-    """foreachBatch sink writing each micro-batch to ``<out_path>/epoch=<id>``."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
-    return write
-
+def clock_time(c: str) -> Column:
+    """A zone-less timestamp as the instant that shows the same clock in UTC, to the second.
 
-def read_latest(spark: SparkSession, out_path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every key across the epochs written by ``epoch_writer``.
-
-    An aggregate (``max_by`` epoch) rather than a window, so each task keeps
-    only the newest row per key before the shuffle.
+    Windows over it begin at full hours and midnights of the clock, whatever
+    the session's time zone.
     """
-    rows = spark.read.parquet(out_path)
-    cols = [c for c in rows.columns if c not in keys and c != "epoch"]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "epoch").alias("__row"))
-    return newest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
+    return F.timestamp_seconds(F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long") * 86400
+                               + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
 
 
-def _start(df: DataFrame, mode: str, out_path: str, checkpoint: str,
-           available_now: bool) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(epoch_writer(out_path))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 # --- purchases per hour ---------------------------------------------------------------
 
+HOURS = "window_start timestamp_ntz, window_end timestamp_ntz, purchases long, buyers long, revenue double"
+
+
+def _per_hour(unique: DataFrame) -> DataFrame:
+    """Purchases, buyers and revenue of every hour; players are combined first, so a busy one is no burden."""
+    hour = F.date_trunc("hour", "purchased_at").cast("timestamp_ntz").alias("window_start")
+    players = unique.groupBy(F.window("clock", "1 hour").alias("w"), hour, "id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
+    hours = players.groupBy(F.window("w", "1 hour"), "window_start").agg(
+        F.sum("n").alias("purchases"), F.count("id").alias("buyers"), F.sum("revenue").alias("revenue"))
+    return hours.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "purchases", "buyers", "revenue")
+
+
 def start_hourly_purchases(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                            lateness: str = "4 days", available_now: bool = True
                            ) -> StreamingQuery:
-    """Keep per-(hour, player) purchase counts and revenue from a purchase stream.
+    """Append every finished hour of a purchase stream to a table.
 
-    Redeliveries are dropped by ``transaction_id`` within the watermark; rows
-    later than ``lateness`` behind the newest purchase time may be dropped.
-    Grouping by player inside the hour makes exact distinct buyers possible
-    in the hourly roll-up (``hourly_purchases``).
+    An hour is finished when purchases ``lateness`` newer have been seen; rows
+    that arrive later still are dropped. Redeliveries, which repeat a
+    ``transaction_id``, count once.
     """
-    stream = spark.readStream.schema(SCHEMAS["game_purchases"]).parquet(source)
-    stream = stream.withColumn("__et", F.col("purchased_at").cast("timestamp"))
-    unique = stream.withWatermark("__et", lateness).dropDuplicatesWithinWatermark(
-        ["transaction_id"])
-    # Windows begin at full hours of UTC; the hour on the clock is a key of its own beside them.
-    hour = F.date_trunc("hour", "purchased_at").cast("timestamp_ntz")
-    per_player = unique.groupBy(F.window("__et", "1 hour").alias("w"), hour.alias("window_start"), "id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
-    flat = per_player.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                             F.col("w.start").alias("slot"), "id", "n", "revenue")
-    return _start(flat, "update", out_path, checkpoint, available_now)
+    stream = spark.readStream.schema(SCHEMAS["game_purchases"]).parquet(source).withColumn("clock", clock_time("purchased_at"))
+    unique = stream.withWatermark("clock", lateness).dropDuplicatesWithinWatermark(["transaction_id"])
+    return _start(_per_hour(unique).writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, available_now)
 
 
-def hourly_purchases(spark: SparkSession, out_path: str) -> DataFrame:
-    """Purchases, distinct buyers and revenue per hour from the stream's output."""
-    latest = read_latest(spark, out_path, ["window_start", "slot", "id"])
-    return latest.groupBy("window_start", "window_end").agg(
-        F.sum("n").cast("long").alias("purchases"), F.count_distinct("id").alias("buyers"),
-        F.sum("revenue").alias("revenue"))
+def hourly_purchases(spark: SparkSession, out_path: str, source: str) -> DataFrame:
+    """Purchases, distinct buyers and revenue per hour: finished hours as written, later ones from ``source``."""
+    finished = spark.read.schema(HOURS).parquet(out_path)
+    until = finished.agg(F.max("window_end")).first()[0]
+    rows = spark.read.schema(SCHEMAS["game_purchases"]).parquet(source).where("purchased_at IS NOT NULL")
+    if until is not None:
+        rows = rows.where(F.col("purchased_at") >= F.lit(until))
+    still_open = rows.dropDuplicates(["transaction_id"]).withColumn("clock", clock_time("purchased_at"))
+    return finished.unionByName(_per_hour(still_open))
 
 
 def purchases_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly purchase stream over the purchases table, then read the result."""
-    folder = run_folder(spark, "purchases_hourly")
-    q = start_hourly_purchases(spark, stream_source(data_dir, "game_purchases"),
-                               f"{folder}/out", f"{folder}/checkpoint")
-    q.awaitTermination()
-    return hourly_purchases(spark, f"{folder}/out")
+    folder, source = run_folder(spark, "purchases_hourly"), stream_source(data_dir, "game_purchases")
+    start_hourly_purchases(spark, source, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return hourly_purchases(spark, f"{folder}/out", source)
 
 
 PURCHASES_HOURLY_SQL = """
@@ -100,55 +95,56 @@ FROM t GROUP BY 1, 2
 
 # --- daily active users per city -------------------------------------------------------
 
+DAYS = "city string, log_date date, dau long"
+
+
+def _per_day(orders: DataFrame, customers: DataFrame, nations: DataFrame) -> DataFrame:
+    """Distinct ordering users per city and day.
+
+    Orders are combined per user and day before the user's city is looked up;
+    users without a customer keep a NULL city.
+    """
+    users = orders.groupBy(F.window("clock", "1 day").alias("w"), F.to_date("ts").alias("log_date"), "user_id").agg(F.count(F.lit(1)).alias("orders"))
+    cities = customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left").select(
+        F.col("c_custkey").alias("user_id"), F.col("n_name").alias("city"))
+    return users.join(cities, "user_id", "left").groupBy(F.window("w", "1 day"), "log_date", "city").agg(
+        F.count("user_id").alias("dau")).select("city", "log_date", "dau")
+
+
+def _orders(events: DataFrame) -> DataFrame:
+    return events.where((F.col("event_type") == "purchase") & F.col("ts").isNotNull()).withColumn("clock", clock_time("ts"))
+
+
 def start_daily_active_users(spark: SparkSession, source: str, customers: DataFrame,
                              nations: DataFrame, out_path: str, checkpoint: str,
                              lateness: str = "1 day", available_now: bool = True
                              ) -> StreamingQuery:
-    """Keep per-(day, user) order counts from an event stream, written with the city.
+    """Append the ordering users per city of every finished day of an event stream to a table.
 
-    The stateful aggregation is keyed by (day, user), so a very active user is
-    combined inside each micro-batch before any shuffle. The city is looked
-    up afterwards, on the aggregated rows of each micro-batch, in an ordinary
-    batch join with the customer and nation tables; users without a customer
-    keep a NULL city.
+    A day is finished when orders ``lateness`` newer than its end have been
+    seen; orders that arrive later still are dropped.
     """
-    stream = spark.readStream.schema(SCHEMAS["events"]).parquet(source)
-    orders = stream.where(F.col("event_type") == "purchase").withColumn(
-        "__et", F.col("ts").cast("timestamp")).withWatermark("__et", lateness)
-    # Windows begin at midnight UTC; the calendar day is a key of its own beside them.
-    per_user = orders.groupBy(F.window("__et", "1 day").alias("w"), F.to_date("ts").alias("log_date"), "user_id").agg(
-        F.count(F.lit(1)).alias("orders"))
-    flat = per_user.select("log_date", F.col("w.start").alias("slot"), "user_id", "orders")
-    city = customers.select(F.col("c_custkey").alias("user_id"), "c_nationkey").join(
-        nations.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("city")),
-        "c_nationkey", "left").drop("c_nationkey")
-    write = epoch_writer(out_path)
-
-    def with_city(batch: DataFrame, epoch_id: int) -> None:
-        write(batch.join(city, "user_id", "left").select("city", "log_date", "slot", "user_id", "orders"),
-              epoch_id)
-
-    writer = (flat.writeStream.outputMode("update").foreachBatch(with_city)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
-
-
-def daily_active_users_by_city(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = read_latest(spark, out_path, ["city", "log_date", "slot", "user_id"])
-    return latest.groupBy("city", "log_date").agg(F.count_distinct("user_id").alias("dau"))
+    orders = _orders(spark.readStream.schema(SCHEMAS["events"]).parquet(source)).withWatermark("clock", lateness)
+    days = _per_day(orders, customers, nations)
+    return _start(days.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, available_now)
+
+
+def daily_active_users_by_city(spark: SparkSession, out_path: str, source: str, customers: DataFrame, nations: DataFrame) -> DataFrame:
+    """Ordering users per city and day: finished days as written, later ones from ``source``."""
+    finished = spark.read.schema(DAYS).parquet(out_path)
+    last = finished.agg(F.max("log_date")).first()[0]
+    events = spark.read.schema(SCHEMAS["events"]).parquet(source)
+    if last is not None:
+        events = events.where(F.col("ts") >= F.date_add(F.lit(last), 1).cast("timestamp_ntz"))
+    return finished.unionByName(_per_day(_orders(events), customers, nations))
 
 
 def daily_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily-active-users stream over the event table, then read the result."""
-    folder = run_folder(spark, "daily_active_users")
-    q = start_daily_active_users(spark, stream_source(data_dir, "events"),
-                                 read_table(spark, data_dir, "customer"),
-                                 read_table(spark, data_dir, "nation"),
-                                 f"{folder}/out", f"{folder}/checkpoint")
-    q.awaitTermination()
-    return daily_active_users_by_city(spark, f"{folder}/out")
+    folder, source = run_folder(spark, "daily_active_users"), stream_source(data_dir, "events")
+    known = [read_table(spark, data_dir, name) for name in ("customer", "nation")]
+    start_daily_active_users(spark, source, *known, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return daily_active_users_by_city(spark, f"{folder}/out", source, *known)
 
 
 DAILY_ACTIVE_USERS_STREAM_SQL = """
@@ -165,8 +161,8 @@ def start_monthly_listings(spark: SparkSession, source: str, out_path: str, chec
     """Keep running counts of listings published and removed per calendar month.
 
     An advert counts as published in its publication month and as removed in
-    the month of its removal day, when it has one. The state is one row per
-    month, so complete output is cheap.
+    the month of its removal day, when it has one. Every micro-batch writes all
+    months, which are few, in place of the batch before the last.
     """
     stream = spark.readStream.schema(SCHEMAS["adverts"]).parquet(source)
     removed_on = add_days_half_up("first_day_exposition", "days_exposition")
@@ -179,11 +175,17 @@ def start_monthly_listings(spark: SparkSession, source: str, out_path: str, chec
     counts = events.groupBy("month_start").agg(
         F.sum("published").cast("long").alias("published"),
         F.sum("removed").cast("long").alias("removed"))
-    return _start(counts, "complete", out_path, checkpoint, available_now)
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch.withColumn("batch", F.lit(number)).write.mode("overwrite").parquet(f"{out_path}/turn={number % 2}")
+
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
 def monthly_listings(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_latest(spark, out_path, ["month_start"])
+    """The newest counts; the older ones beside them may be replaced while this reads."""
+    written = spark.read.option("ignoreMissingFiles", True).parquet(out_path)
+    return written.where(F.col("batch") == written.select(F.max("batch")).scalar()).drop("batch", "turn")
 
 
 def listing_removals_monthly_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,9 @@ def test_hourly_restart_and_late_rows(spark, scratch):
     _write_part(third, src, "part-3.parquet")
     jobs.start_hourly_purchases(spark, src, out, cp).awaitTermination()
     got = {str(r["window_start"]): (r["purchases"], r["buyers"], r["revenue"])
-           for r in jobs.hourly_purchases(spark, out).collect()}
+           for r in jobs.hourly_purchases(spark, out, src).collect()}
+    finished = [str(r["window_start"]) for r in spark.read.parquet(out).collect()]
+    assert sorted(finished) == ["2021-03-01 10:00:00", "2021-03-01 11:00:00"]  # written once; the others are still open
     assert got["2021-03-01 10:00:00"] == (2, 2, 15.0)
     assert got["2021-03-01 11:00:00"] == (1, 1, None)
     assert got["2021-03-18 23:00:00"] == (1, 1, 1.0)
@@ -119,7 +121,8 @@ def test_daily_active_users_restart_and_lateness(spark, scratch):
     _write_part(third, src, "e3.parquet")
     jobs.start_daily_active_users(spark, src, customers, nations, out, cp).awaitTermination()
     got = {(r["city"], str(r["log_date"])): r["dau"]
-           for r in jobs.daily_active_users_by_city(spark, out).collect()}
+           for r in jobs.daily_active_users_by_city(spark, out, src, customers, nations).collect()}
+    assert sorted(str(r["log_date"]) for r in spark.read.parquet(out).collect()) == ["2024-01-01", "2024-01-02"]
     # user 3's order of 2024-01-01 12:00 arrived 20 hours behind the newest order: it counts
     assert got[("A", "2024-01-01")] == 2
     assert got[(None, "2024-01-02")] == 1
