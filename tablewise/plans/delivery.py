@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewise.operators.joins import materialize
 from tablewise.sources.tables import read_table
 
 ORDER_EVENT = "purchase"
@@ -165,22 +166,24 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0
 def order_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per day who viewed, then clicked, then purchased, each step later than the one before.
 
-    All events of a user and day lie together, so one shuffle serves the three steps.
+    A user's day collapses to its first view and last click and purchase, which
+    decide all but the purchases; only clicks of users who may have purchased
+    are read again for the first one after a view.
     """
     e = read_table(spark, data_dir, "events").where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-        & F.col("event_type").isin("view", "click", "purchase")).select(
+        & F.col("event_type").isin("view", "click", ORDER_EVENT)).select(
         "user_id", "ts", "event_type", F.to_date("ts").alias("log_date"))
-    day = Window.partitionBy("log_date", "user_id")
-    kind, ts = F.col("event_type"), F.col("ts")
-    e = e.withColumn("viewed", F.min(F.when(kind == "view", ts)).over(day))
-    e = e.withColumn("clicked", F.min(F.when((kind == "click") & (ts > F.col("viewed")), ts)).over(day))
-    users = e.groupBy("log_date", "user_id").agg(
-        F.count("viewed").alias("v"), F.count("clicked").alias("c"),
-        F.count_if((kind == "purchase") & (ts > F.col("clicked"))).alias("p"))
-    return users.where("v > 0").groupBy("log_date").agg(
-        F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("c") > 0).alias("clickers"),
-        F.count_if(F.col("p") > 0).alias("buyers"))
+    day, kind, ts = ["log_date", "user_id"], F.col("event_type"), F.col("ts")
+    users = materialize(e.groupBy(*day).agg(
+        F.min(F.when(kind == "view", ts)).alias("viewed"), F.max(F.when(kind == "click", ts)).alias("last_click"),
+        F.max(F.when(kind == ORDER_EVENT, ts)).alias("last_order")).where("viewed IS NOT NULL"))
+    maybe = users.where("last_click > viewed AND last_order > viewed").select(*day, "viewed", "last_order")
+    buyers = e.where(kind == "click").join(maybe, day).where(ts > F.col("viewed")).groupBy(*day).agg(
+        (F.max("last_order") > F.min("ts")).alias("bought"))
+    return users.join(buyers, day, "left").groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("last_click") > F.col("viewed")).alias("clickers"),
+        F.count_if("bought").alias("buyers"))
 
 
 ORDER_FUNNEL_DAILY_SQL = """

@@ -3,21 +3,20 @@
 Spark has no ZIP codec, and a file does not fit one value beyond 2 GiB. So
 the text source reads archives as bytes between newlines, from any store that
 Spark reads; one task for each archive puts them together in a temporary file
-and streams every member through pandas' CSV parser in chunks. Memory does not
-grow with an archive, the task's disk does. A single archive is the unit of
-work, as a ZIP stream cannot be split. Values are read as text, and typing
-happens afterwards in Spark expressions.
+and streams its members out as records, which are stored. Spark then parses
+the stored records in parallel, however many came from one archive. Memory does
+not grow with an archive; a task's disk does, as a ZIP stream cannot be split.
 """
 
 from __future__ import annotations
 
+import csv
 import tempfile
 import zipfile
-from collections.abc import Iterator
-from itertools import groupby
-from typing import IO
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby, islice
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,31 +24,42 @@ from pyspark.sql import types as T
 
 from tablewise.functions.numbers import coerce_double
 from tablewise.functions.text import normalize_column_names
+from tablewise.operators.joins import materialize
 from tablewise.sources.csv import NA_TOKENS
 
 
-def _unpack(headers: list[str], sep: str, chunk_rows: int):
-    schema = pa.schema([(name, pa.string()) for name in headers])
+def _records(lines: Iterable[bytes]) -> Iterator[str]:
+    """Lines joined to records: a line break between quotes belongs to the value. Empty lines are left out."""
+    held, quoted = [], False
+    for line in lines:
+        held.append(line)
+        quoted ^= line.count(b'"') % 2 == 1
+        if not quoted:
+            record = b"".join(held).decode().rstrip("\r\n")
+            held = []
+            if record:
+                yield record
+    if held:
+        yield b"".join(held).decode()
 
-    def members(file: IO[bytes]) -> Iterator[pa.RecordBatch]:
-        with zipfile.ZipFile(file) as archive:
-            for member in archive.namelist():
-                if member.endswith("/"):
-                    continue
-                with archive.open(member) as fh:
-                    reader = pd.read_csv(fh, sep=sep, dtype=str, keep_default_na=False,
-                                         chunksize=chunk_rows, encoding="utf-8")
-                    for chunk in reader:
-                        chunk.columns = normalize_column_names(list(chunk.columns))
-                        yield pa.RecordBatch.from_pandas(chunk.reindex(columns=headers), schema, preserve_index=False)
 
+def _unpack(chunk_rows: int):
+    """Every record of every member beside the member's header."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))
         for (_, size), own in groupby(lines, key=lambda line: line[:2]):
             with tempfile.TemporaryFile() as file:
                 file.writelines(part for line in own for part in (line[2], b"\n"))
                 file.truncate(size)  # the last line may have no newline
-                yield from members(file)
+                with zipfile.ZipFile(file) as archive:
+                    for member in archive.infolist():
+                        if member.is_dir():
+                            continue
+                        with archive.open(member) as text:
+                            records = _records(text)
+                            header = next(records, "").removeprefix("\ufeff")
+                            while chunk := list(islice(records, chunk_rows)):
+                                yield pa.RecordBatch.from_arrays([pa.array([header] * len(chunk)), pa.array(chunk)], ["header", "record"])
     return run
 
 
@@ -72,8 +82,15 @@ def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType, sep: s
     numeric fields that are not plain numbers become NULL.
     """
     names = [f.name for f in schema.fields]
-    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    text = _lines(spark, path).mapInArrow(_unpack(names, sep, chunk_rows), text_schema)
+    stored = materialize(_lines(spark, path).mapInArrow(_unpack(chunk_rows), "header string, record string"))
+    parts = [spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in names]))]
+    for row in stored.select("header").distinct().collect():  # one for each layout of the export
+        found = normalize_column_names(next(csv.reader([row.header], delimiter=sep)))
+        layout = ", ".join(f"`{c}` string" for c in found)
+        fields = stored.where(F.col("header") == row.header).select(
+            F.from_csv("record", layout, {"sep": sep, "escape": '"'}).alias("r"))
+        parts.append(fields.select(*[(F.col(f"r.`{n}`") if n in found else F.lit(None).cast("string")).alias(n) for n in names]))
+    text = reduce(DataFrame.unionByName, parts)
     cleaned = text.select(*[F.when(~F.col(n).isin(na_tokens), F.col(n)).alias(n) for n in names])
     return cleaned.select(*[
         F.col(f.name) if isinstance(f.dataType, T.StringType)
