@@ -1,7 +1,7 @@
 """Quality rules: simple counts, and a calibrated classifier of words and characters.
 
 The classifier is a logistic regression over hashed words and hashed triples
-of bytes, each as its share of the text. It learns from a bounded sample of
+of characters, each as its share of the text. It learns from a bounded sample of
 labelled texts; a second regression on texts it has not seen turns its score
 into a probability. Scoring takes whole texts in Arrow batches.
 """
@@ -22,6 +22,7 @@ from tablewise.llm.tokens import SPACE, Texts, chunks, per_text, scramble
 from tablewise.operators.joins import materialize
 
 BUCKETS = 1 << 16  # for words, and again for triples
+UNIT = 2 ** -24  # weights are whole multiples, so a text's sum never depends on its neighbours
 SAMPLE = 10_000
 MIN_WORDS = 50
 MOST_REPEATED = 0.5
@@ -35,7 +36,7 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 class QualityModel:
     """Weights by feature, an intercept, and the line that calibrates the score."""
 
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(2 * BUCKETS, np.float32))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(2 * BUCKETS, np.int64))  # in ``UNIT``
     intercept: float = 0.0
     slope: float = 1.0
     shift: float = 100.0  # an untrained model finds every text good
@@ -45,17 +46,23 @@ class QualityModel:
         score = self.intercept
         for features, first in _features(texts):
             n = np.maximum(np.diff(first), 1)
-            score = score + per_text(self.weights[features], first) / n
+            score = score + per_text(self.weights[features], first) * UNIT / n
         return 1 / (1 + np.exp(-np.clip(self.slope * score + self.shift, -50, 50)))
 
 
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words, then triples of bytes: features of all texts, and each text's first."""
+    """For words, then triples of characters: features of all texts, and each text's first."""
     starts, ends = texts.words()
     yield (texts.hashes(starts, ends) % np.uint64(BUCKETS)).astype(np.int64), np.searchsorted(starts, texts.first)
-    d = texts.data.astype(np.uint32)
-    triples = (d[:-2] << np.uint32(16) | d[1:-1] << np.uint32(8) | d[2:]) * np.uint32(0x9E3779B1)
-    yield (triples >> np.uint32(16)).astype(np.int64) + BUCKETS, np.minimum(texts.first, len(triples))
+    chars = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(np.uint64)
+    first = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])[texts.first]
+    inside = np.ones(len(chars), bool)  # whether a triple that starts here ends before its text does
+    for k in (1, 2, 3):
+        inside[np.maximum(first[1:] - k, first[:-1])] = False
+    inside = inside[:-2]
+    triples = scramble((chars[:-2] << np.uint64(42)) ^ (chars[1:-1] << np.uint64(21)) ^ chars[2:])[inside]
+    first = np.concatenate([[0], np.cumsum(inside)])[np.minimum(first, len(inside))]
+    yield (triples % np.uint64(BUCKETS)).astype(np.int64) + BUCKETS, first
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id: str = "doc_id",
@@ -64,9 +71,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_
 
     Rows are drawn by a hash of their id, half from each label where there are
     enough. A fifth of them only calibrates. Rows without a label or text are
-    left out; with fewer than two of either label the model calls all texts good.
+    left out; of labels that repeat an id the best counts. With fewer than two
+    of either label the model calls all texts good.
     """
-    labels = labels.where(F.col(label).isin(0, 1)).select(doc_id, F.col(label).cast("double").alias("label"))
+    labels = labels.where(F.col(label).isin(0, 1)).groupBy(doc_id).agg(F.max(F.col(label).cast("double")).alias("label"))
     count = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     if min(count.get(0.0, 0), count.get(1.0, 0)) < 2:
         return QualityModel()
@@ -74,7 +82,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_
     share = F.when(F.col("label") == 1, sample / 2 / count[1.0]).otherwise(sample / 2 / count[0.0])
     drawn = labels.where(draw < share).withColumn(
         "weight", F.when(F.col("label") == 1, 1 / min(count[1.0], sample / 2)).otherwise(1 / min(count[0.0], sample / 2)))
-    rows = docs.where(F.col(text).isNotNull()).select(doc_id, text).join(drawn, doc_id)
+    # About ``sample`` ids go to the texts, so that these are never shuffled.
+    rows = docs.where(F.col(text).isNotNull()).select(doc_id, text).join(F.broadcast(drawn), doc_id)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,14 +107,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_
     base = LogisticRegression(weightCol="weight", standardization=False, regParam=1e-5, maxIter=40)
     model = base.fit(rows.where("fit"))
     weights, intercept = model.coefficients.toArray(), model.intercept
+    whole = np.rint(weights / UNIT).astype(np.int64)
     raw = F.udf(lambda v: [float(v.dot(weights)) + intercept], "array<double>")
     held = rows.where("not fit").select("label", "weight", raw("features").alias("raw"))
     one = F.udf(lambda x: SparseVector(1, [0], x), VectorUDT())
     line = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40)
     if held.select("label").distinct().count() < 2:
-        return QualityModel(weights.astype(np.float32), intercept, 1.0, 0.0)
+        return QualityModel(whole, intercept, 1.0, 0.0)
     fitted = line.fit(held.select("label", "weight", one("raw").alias("features")))
-    return QualityModel(weights.astype(np.float32), intercept, float(fitted.coefficients[0]), float(fitted.intercept))
+    return QualityModel(whole, intercept, float(fitted.coefficients[0]), float(fitted.intercept))
 
 
 def rate_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text",

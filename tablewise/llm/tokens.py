@@ -4,6 +4,8 @@ Texts are UTF-8 bytes laid end to end, each followed by a line feed, so words
 never run across texts. A word's hash comes from running sums over all bytes,
 without a loop over words: a 64-bit value for each byte, times a power of an
 odd number for its place, summed; differences of the sums give any stretch.
+Long stretches of few letters can be made to agree in such sums, so stretches of
+``LONG`` bytes or more, which are few, are hashed one by one.
 """
 
 from __future__ import annotations
@@ -12,9 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 CHUNK = 2_000_000  # bytes of text that are worked on at once; a longer text is taken alone
 
+LONG = 512
+
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -61,7 +66,10 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the stretches [start, end); equal bytes have equal hashes."""
-        return scramble((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+        found = scramble((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts >= LONG):
+            found[i] = xxhash.xxh3_64_intdigest(self.data[starts[i]:ends[i]])
+        return found
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Where words start and end."""
