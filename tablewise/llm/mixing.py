@@ -101,6 +101,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, source: str = "source", text:
     A source's taken words differ from its target by less than a few blocks.
     The same rows give the same mix, however they are partitioned. Rows may
     repeat, ids and sources may be NULL; an empty table gives an empty result.
+    Columns of ``docs`` with one of the added names are replaced.
     """
     sized = docs.withColumn("mix_size", count_words(F.col(text)))
     totals = sized.groupBy(F.col(source).alias("source")).agg(F.sum("mix_size").alias("size"))
@@ -149,14 +150,19 @@ def _overlap(low: Column, high: Column, size: Column) -> Column:
     return F.greatest(F.least(high, size) - F.greatest(low, F.lit(0)), F.lit(0))
 
 
-def mix(docs: DataFrame, weights: DataFrame, text: str = "text", **options) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, source: str = "source", text: str = "text", doc_id: str = "doc_id",
+        **options) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: repeated, cut and left out as planned.
 
     A document that is taken whole keeps its text as it is. Of a document at
     the edge of the run only the taken words stay, joined by single spaces.
-    A document without words takes no part. See ``plan_mix`` for the options.
+    A document without words, NULL or empty, takes no part; repeated rows are
+    documents of their own. Further columns may have any name. See ``plan_mix``
+    for the options.
     """
-    plan = plan_mix(docs, weights, text=text, **options)
+    own = [source, text, doc_id]
+    others = F.struct(F.lit(0).alias("-"), *[F.col(c) for c in docs.columns if c not in own])
+    plan = plan_mix(docs.select(*own, others.alias("__others")), weights, source, text, doc_id, **options)
     size, taken = F.col("mix_size"), F.col("mix_taken")
     size = F.greatest(size, F.lit(1))
     rest = taken % size
@@ -167,5 +173,5 @@ def mix(docs: DataFrame, weights: DataFrame, text: str = "text", **options) -> D
     start = (F.col("mix_from") + 1).cast("int")
     upto = F.slice(words, start, rest.cast("int"))
     wrapped = F.concat(upto, F.slice(words, F.lit(1), (rest - F.size(upto)).cast("int")))
-    return rows.withColumn(text, F.when(partial, F.array_join(wrapped, " ")).otherwise(F.col(text))
-                           ).select(*docs.columns)
+    new = F.when(partial, F.array_join(wrapped, " ")).otherwise(F.col(text))
+    return rows.select(*[new.alias(c) if c == text else F.col(c) if c in own else F.col("__others")[c].alias(c) for c in docs.columns])

@@ -5,9 +5,10 @@ histogram has at most as many entries as a sequence has tokens. On it a linear
 program over configurations (sets of lengths that fill one sequence) is solved
 approximately: every length has a weight, a knapsack over the weights finds
 each length's best company, and the weights of lengths that get used too often
-fall by a factor. Whole numbers of the configurations are taken, the rest is
-solved again, and the few pieces left go where they fit best. The pieces then
-find their places from their rank among pieces of their length.
+fall by a factor. Whole numbers of the configurations are taken and the rest is
+solved again. Rounding ends where it uses fewest sequences when the pieces left
+go where they fit best; so there are never more than by best fit alone. The
+pieces then find their places from their rank among pieces of their length.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from tablewise.operators.joins import materialize
 
 LENGTH = 2048
+PIECES_PER_SLICE = 200_000  # of one length that a task ranks, about
 END_OF_TEXT = 0
 ADDED = "<|endoftext|>"  # these vocabularies have it as one token after all ranks
 # How byte-level BPE vocabularies of this family cut text before merging.
@@ -95,7 +97,8 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
 
     # Rank among all pieces of a length, however many: counts by slice first, then ranks within slices.
     keys = [c for c in pieces.columns if not pieces.schema[c].dataType.typeName() == "array"]
-    sliced = pieces.withColumn("__slice", F.pmod(F.xxhash64(*keys), F.lit(256)))
+    slices = max(256, int(counts.max()) // PIECES_PER_SLICE)
+    sliced = pieces.withColumn("__slice", F.pmod(F.xxhash64(*keys), F.lit(slices)))
     before = Window.partitionBy("length").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     begins = sliced.groupBy("length", "__slice").count().withColumn(
         "__before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
@@ -145,7 +148,14 @@ def configurations(counts: np.ndarray, rounds: int = 4) -> list[tuple[dict[int,
     plan.append(({capacity: 1}, int(left[capacity])))
     left[capacity] = 0
     rare = np.zeros_like(left)
-    while left.any():
+    fewest, upto, rest = np.inf, 0, []
+    while True:
+        fitted = _best_fit(left + rare)
+        total = sum(n for _, n in plan) + sum(n for _, n in fitted)
+        if total <= fewest:
+            fewest, upto, rest = total, len(plan), fitted
+        if not left.any():
+            return [(c, n) for c, n in plan[:upto] if n] + rest
         sizes = np.flatnonzero(left)
         weights = sizes / capacity
         for _ in range(rounds):
@@ -169,7 +179,6 @@ def configurations(counts: np.ndarray, rounds: int = 4) -> list[tuple[dict[int,
                 plan.append((lengths, int(times[i])))
                 for size, n in lengths.items():
                     left[size] -= n * times[i]
-    return [(c, n) for c, n in plan if n] + _best_fit(rare, capacity)
 
 
 def _companies(sizes: np.ndarray, weights: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,20 +201,36 @@ def _companies(sizes: np.ndarray, weights: np.ndarray, capacity: int) -> tuple[n
     return np.concatenate(owners), np.concatenate(items)
 
 
-def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
-    """Longest first, each piece into the fullest sequence with room for it."""
-    open_bins: dict[int, list[list[int]]] = {}
-    room = np.zeros(capacity + 1, np.int64)
-    for size in np.flatnonzero(left)[::-1].tolist():
-        for _ in range(int(left[size])):
-            fits = np.flatnonzero(room[size:])
-            free = int(fits[0]) + size if len(fits) else capacity
-            held = open_bins[free].pop() if len(fits) else []
-            room[free] -= bool(len(fits))
-            held.append(size)
-            open_bins.setdefault(free - size, []).append(held)
-            room[free - size] += 1
-    return [(dict(Counter(held)), 1) for bins in open_bins.values() for held in bins]
+def _best_fit(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:
+    """Longest first, each piece into the fullest sequence with room for it; equal sequences at once."""
+    capacity = len(counts) - 1
+    open_bins: dict[int, list[tuple[dict[int, int], int]]] = {}
+
+    def put(held: dict[int, int], room: int, times: int, left: int) -> tuple[int, int]:
+        """Fill up to ``times`` sequences that hold the same; returns those used and the pieces left."""
+        each, used = room // size, 0
+        for n, many in ((each, min(times, left // each)), (left % each, 1)):
+            if n and many and used < times:
+                open_bins.setdefault(room - n * size, []).append(({**held, size: n}, many))
+                used, left = used + many, left - n * many
+        return used, left
+
+    for size in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[size])
+        for room in sorted(r for r in open_bins if r >= size):
+            groups = open_bins.pop(room)
+            while groups and left:
+                held, times = groups.pop()
+                used, left = put(held, room, times, left)
+                if used < times:
+                    groups.append((held, times - used))
+            if groups:
+                open_bins.setdefault(room, []).extend(groups)
+            if not left:
+                break
+        if left:
+            put({}, capacity, left, left)
+    return [group for groups in open_bins.values() for group in groups]
 
 
 def build_sequences(packed: DataFrame) -> DataFrame:

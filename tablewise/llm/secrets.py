@@ -28,6 +28,7 @@ RUN = (rf"{ASSIGN}|{ACCESS}|{HEX}|(?=[A-Za-z0-9+/_=-]{{{LONG}}})"
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SAMPLE = 20_000  # documents that ordinary samples are drawn from
+GENERATED = 300  # random strings beside the secrets found
 THRESHOLD = 12.0  # in favour of a secret, as a natural logarithm
 STEP = 256
 
@@ -43,8 +44,10 @@ def label_samples(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     """Labelled samples (``sample``, ``secret``) from documents.
 
     What the patterns find is a secret, and all documents count for that, as
-    finds may be rare. Long words of texts without any find are not secrets;
-    they come from about ``sample`` documents, drawn by a hash of their id.
+    finds may be rare; ``GENERATED`` random strings stand beside them, so that
+    there is a model without any find. Long words of texts without any find are
+    not secrets; they come from about ``sample`` documents, drawn by a hash of
+    their id. NULL and empty texts have no samples, repeated rows count each time.
     """
     share = min(1.0, sample / max(docs.count(), 1))
     draw = F.pmod(F.xxhash64(F.col(doc_id), F.lit(9)), F.lit(1 << 30)) / float(1 << 30)
@@ -56,7 +59,9 @@ def label_samples(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     rows = texts.select("t", "drawn", found.alias("found")).select(
         (F.size("found") > 0).alias("secret"),
         F.explode(F.when(F.size("found") > 0, F.col("found")).when(F.col("drawn"), ordinary)).alias("sample"))
-    return rows.select("sample", "secret")
+    digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
+    generated = docs.sparkSession.range(GENERATED).select(F.rtrim(F.base64(digest), F.lit("=")).alias("sample"), F.lit(True).alias("secret"))
+    return rows.select("sample", "secret").unionByName(generated)
 
 
 def train_ratio(samples: DataFrame) -> MarkovRatio | None:
@@ -116,9 +121,10 @@ def find_secrets(docs: DataFrame, ratio: MarkovRatio | None, text: str = "text")
     ``start`` and ``end`` count characters from 0, the end exclusive; ``rank``
     is the place in ``KINDS``. Spans of one kind never overlap; those of
     different kinds may, except that ``random`` ones stand clear of all others.
-    NULL and empty texts have none. Without ``ratio`` only patterns count.
+    NULL and empty texts have none. Without ``ratio`` only patterns count. A
+    column ``secrets`` that ``docs`` has already is replaced.
     """
-    kept, whole = docs.columns, F.coalesce(F.col(text), F.lit(""))
+    kept, whole = [c for c in docs.columns if c != "secrets"], F.coalesce(F.col(text), F.lit(""))
     long_enough = {0: lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 2)) >= 6}
     if ratio:
         table = F.array(*map(F.lit, ratio.table))
@@ -172,13 +178,19 @@ def spans_text(spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame, ratio: MarkovRatio | None, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every found secret replaced by ``mask``, overlapping ones by one."""
+    """``docs`` with every found secret replaced by ``mask``, overlapping ones by one.
+
+    Every row stays, repeated ones too, with all its columns whatever their
+    names; NULL, empty and clean texts stay as they are.
+    """
     def add(state: Column, s: Column) -> Column:
         apart = s["start"] >= state["at"]
-        more = F.concat(state["out"], F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
+        more = F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(apart, more).otherwise(state["out"]).alias("out"))
 
     masked = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
-                         lambda state: F.concat(state["out"], F.substring(F.col(text), state["at"] + 1, F.length(text))))
-    found = find_secrets(docs, ratio, text)
-    return found.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(F.col(text))).select(*docs.columns)
+                         lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
+    others = F.struct(F.lit(0).alias("-"), *[F.col(c) for c in docs.columns if c != text])
+    found = find_secrets(docs.select(F.col(text).alias("text"), others.alias("others")), ratio)
+    new = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
+    return found.select(*[new.alias(c) if c == text else F.col("others")[c].alias(c) for c in docs.columns])

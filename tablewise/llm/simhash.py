@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.llm.components import components, stars
-from tablewise.operators.joins import materialize
+from tablewise.operators.joins import lookup_join, materialize
 
 SEED = 42
 BATCH_HASHES = 500_000  # that a task holds before it counts their bits
@@ -176,19 +176,23 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     prints = materialize(fingerprint_documents(docs, text, doc_id, shingle))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("least")))
     groups = components(link_near(distinct.select("fingerprint"), max_bits))
-    labelled = distinct.join(groups, F.col("fingerprint") == F.col("key"), "left").select(
-        "fingerprint", "least", F.coalesce("label", "fingerprint").alias("label"))
-    least = labelled.groupBy("label").agg(F.min("least").alias("component_id"))
-    known = labelled.select("fingerprint", "label").join(least, "label").select("fingerprint", "component_id")
-    return prints.join(known, "fingerprint").select(doc_id, "fingerprint", "component_id")
+    labelled = materialize(distinct.join(groups, F.col("fingerprint") == F.col("key"), "left").select(
+        "fingerprint", "least", F.coalesce("label", "fingerprint").alias("label")))
+    least = materialize(labelled.groupBy("label").agg(F.min("least").alias("component_id")))
+    # One group may hold a large share of the fingerprints, and one fingerprint of the documents.
+    known = materialize(lookup_join(labelled.select("fingerprint", "label"), least, "label").select("fingerprint", "component_id"))
+    return lookup_join(prints, known, "fingerprint").select(doc_id, "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
     """``docs`` without near-duplicates: of each group the document with the smallest id stays.
 
-    Of rows that repeat an id one stays. Rows without an id are all kept.
+    Of rows that repeat an id one stays, the same in every run. Rows without an
+    id are all kept. NULL and empty texts are copies of each other.
     """
     groups = near_duplicates(docs.where(F.col(doc_id).isNotNull()), text, doc_id, **options)
-    stay = groups.where(F.col(doc_id) == F.col("component_id")).select(doc_id).distinct()
-    named = docs.join(stay, doc_id, "left_semi").dropDuplicates([doc_id])
-    return named.unionByName(docs.where(F.col(doc_id).isNull()))
+    row = F.xxhash64(*docs.columns)
+    first = docs.groupBy(doc_id).agg(F.min(row).alias("__row"))
+    stay = groups.where(F.col(doc_id) == F.col("component_id")).select(doc_id).distinct().join(first, doc_id)
+    named = docs.withColumn("__row", row).join(stay, [doc_id, "__row"], "left_semi").dropDuplicates([doc_id]).drop("__row")
+    return named.select(*docs.columns).unionByName(docs.where(F.col(doc_id).isNull()))

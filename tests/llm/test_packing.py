@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 import random
 
@@ -16,11 +17,20 @@ RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 SCHEMA = "doc_id long, text string, length string"
 
 
-@pytest.mark.parametrize("shape", ["any", "long", "equal", "few", "halves"])
+def _best_fit_decreasing(lengths, capacity=2048):
+    """One piece at a time: the number of sequences that plain best fit needs."""
+    rooms = []
+    for size in sorted(lengths.tolist(), reverse=True):
+        at = bisect.bisect_left(rooms, size)
+        bisect.insort(rooms, (rooms.pop(at) if at < len(rooms) else capacity) - size)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("shape", ["any", "long", "equal", "few", "halves", "thirds"])
 def test_configurations_use_up_the_histogram(shape):
     rng = np.random.default_rng(1)
     lengths = {"any": rng.integers(1, 2049, 30_000), "long": rng.integers(700, 1500, 30_000), "equal": np.full(9999, 500),
-               "few": np.array([3, 2048, 1]), "halves": rng.integers(1000, 1050, 5000)}[shape]
+               "few": np.array([3, 2048, 1]), "halves": rng.integers(1000, 1050, 5000), "thirds": rng.integers(600, 760, 30_000)}[shape]
     counts = np.bincount(lengths, minlength=2049)
     plan, used = configurations(counts), np.zeros(2049, int)
     for config, times in plan:
@@ -28,9 +38,9 @@ def test_configurations_use_up_the_histogram(shape):
         for size, n in config.items():
             used[size] += n * times
     assert (used == counts).all()
-    bound = {"any": 1.01 * lengths.sum() / 2048, "equal": 2500, "few": 2}.get(shape)
-    if bound:
-        assert sum(n for _, n in plan) <= bound + 1
+    total = sum(n for _, n in plan)
+    assert total <= _best_fit_decreasing(lengths)
+    assert total <= {"any": 1.002, "long": 1.11, "equal": 1.03, "few": 2, "halves": 1.04, "thirds": 1.02}[shape] * lengths.sum() / 2048 + 1
 
 
 @needs_files

@@ -21,8 +21,8 @@ def test_stages_on_odd_rows(spark, tmp_path):
     texts = [_prose(rng) for _ in range(60)]
     # Made up for the test: a credential, junk, copies, empty and missing values.
     texts += [texts[0], texts[1], None, "", "short", "spam " * 300, texts[2] + " password=abc123def456", "x" * 200_000]
-    rows = [(i, t, rng.choice(["en", None]), rng.choice(["a", "b", None]), len(t or "")) for i, t in enumerate(texts)]
-    docs = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, lang string, source string, n_chars long")
+    rows = [(i, t, rng.choice(["en", None]), rng.choice(["a", "b", None]), len(t or ""), "clash", i % 3 or None) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, lang string, source string, n_chars long, secrets string, mix_size int")
     spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     for table in (docs, docs.limit(0)):
         table = spark.createDataFrame(table.collect(), docs.schema)

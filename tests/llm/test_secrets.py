@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from tablewise.llm.secrets import find_secrets, label_samples, mask_secrets, spans_text, train_ratio
+from tablewise.llm.secrets import GENERATED, find_secrets, label_samples, mask_secrets, spans_text, train_ratio
 
 SCHEMA = "doc_id long, text string, secrets string"
 
@@ -72,10 +72,19 @@ def test_rare_secrets_are_learnt_from_all_documents(spark):
     docs = [(i, f"token=Zq8Rt{i}Kw3Lx9Bn" if i % 1000 == 7 else "ordinary_words everywhere") for i in range(5000)]
     samples = label_samples(spark.createDataFrame(docs, "doc_id long, text string"), sample=20)
     counts = {r.secret: r["count"] for r in samples.groupBy("secret").count().collect()}
-    assert counts[True] == 5 and 0 < counts[False] < 200
+    assert counts[True] == 5 + GENERATED and 0 < counts[False] < 200
     assert train_ratio(samples) is not None
 
 
+def test_a_model_without_any_find(spark):
+    docs = spark.createDataFrame([(i, "ordinary_words_here another-identifier everywhere", "clash") for i in range(50)], SCHEMA)
+    ratio = train_ratio(label_samples(docs))
+    rows = [(1, "see q7Zk2LxW9vBn4TtR8sYp0GdF here", "clash"), (2, "see another_ordinary_identifier here", None)]
+    got = {r.doc_id: (r.text, r.secrets) for r in mask_secrets(spark.createDataFrame(rows, SCHEMA), ratio).collect()}
+    assert got == {1: ("see [secret] here", "clash"), 2: (rows[1][1], None)}
+    assert "secrets" in find_secrets(docs, ratio).columns
+
+
 def test_masks(spark):
     digest = hashlib.sha256(b"made up").hexdigest()
     rows = [(1, f"é {digest} z"), (2, f"password: '{digest}'!"), (3, None), (4, "clean"), (5, f"{digest} {digest}")]
