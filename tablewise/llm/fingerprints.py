@@ -3,7 +3,10 @@
 Every run of ``SHINGLE`` words is hashed once. The hash's high bits choose one
 of ``BINS`` bins, and each bin keeps its smallest hash. An empty bin borrows
 from a filled one that it finds by its own fixed sequence of random bins, so
-two texts with alike filled bins borrow alike (optimal densification). Of each
+two texts with alike filled bins borrow alike (optimal densification). Where
+``TRIES`` bins in a row are empty, which short texts of a few shingles often
+meet, it borrows from the filled bin whose number hashes lowest with its own;
+that choice is as alike for alike texts. Of each
 bin the low ``BITS`` bits are stored. The share of equal bins estimates the
 Jaccard likeness of two shingle sets, once the bins that agree by chance are
 taken off.

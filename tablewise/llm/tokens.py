@@ -66,8 +66,9 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the stretches [start, end); equal bytes have equal hashes."""
-        found = scramble((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
-        for i in np.flatnonzero(ends - starts >= LONG):
+        size = ends - starts
+        found = scramble((self._sums[ends] - self._sums[starts]) * self._down[starts] + size.view(np.uint64))
+        for i in np.flatnonzero(size >= LONG):
             found[i] = xxhash.xxh3_64_intdigest(self.data[starts[i]:ends[i]])
         return found
 

@@ -33,6 +33,25 @@ def test_likeness_is_near_jaccard(spark):
     assert sum(errors) / len(errors) < 0.05
 
 
+def test_likeness_of_short_texts(spark):
+    """Texts of 1 to 20 shingles fill few bins, so most are borrowed: right on average, with more spread."""
+    rng = random.Random(9)
+    pairs = []
+    for n in range(1, 21):
+        for _ in range(60):
+            a = [f"w{rng.randrange(10**6)}" for _ in range(n + 4)]
+            cut = rng.randrange(n + 5)
+            pairs.append((n, " ".join(a), " ".join(a[:cut] + [f"v{rng.randrange(10**6)}" for _ in range(n + 4 - cut)])))
+    df = spark.createDataFrame(pairs, "n int, a string, b string")
+    rows = add_sketch(add_sketch(df, "a", "sa"), "b", "sb").select("n", "a", "b", likeness("sa", "sb").alias("near")).collect()
+    errors = {}
+    for r in rows:
+        x, y = _shingles(r.a), _shingles(r.b)
+        errors.setdefault((r.n - 1) // 5, []).append(r.near - len(x & y) / len(x | y))
+    for found in errors.values():
+        assert abs(sum(found) / len(found)) < 0.03 and sum(map(abs, found)) / len(found) < 0.12
+
+
 def test_odd_texts(spark):
     rows = [(None,), ("",), (" \n",), ("one",), ("one",), (" one ",), ("a b c d",), ("é ß " * 30_000,)]
     df = add_sketch(spark.createDataFrame(rows, "text string"), "text", "s")
