@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tablewise.llm.tokens import SPACE, Texts, chunks, per_text, scramble
 from tablewise.operators.joins import materialize
 
-BUCKETS = 1 << 16  # for words, and again for triples
+BUCKETS = 60_000  # for words, and again for triples; a gradient is then below the 1 MiB that tasks send directly
 UNIT = 2 ** -24  # weights are whole multiples, so a text's sum never depends on its neighbours
 SAMPLE = 10_000
 MIN_WORDS = 50

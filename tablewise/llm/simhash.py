@@ -163,6 +163,16 @@ def _meet(prints: np.ndarray, left: np.ndarray, low: int) -> tuple[np.ndarray, n
     return prints[pairs // np.uint64(n)], prints[pairs % np.uint64(n)]
 
 
+def _grouped(docs: DataFrame, text: str, doc_id: str, shingle: int, max_bits: int) -> tuple[DataFrame, ...]:
+    """Stored tables: fingerprints of all rows, the group of each distinct one, and each group's smallest id."""
+    prints = materialize(fingerprint_documents(docs, text, doc_id, shingle))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("least")))
+    groups = components(link_near(distinct.select("fingerprint"), max_bits))
+    labelled = materialize(distinct.join(groups, F.col("fingerprint") == F.col("key"), "left").select(
+        "fingerprint", "least", F.coalesce("label", "fingerprint").alias("label")))
+    return prints, labelled, materialize(labelled.groupBy("label").agg(F.min("least").alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most ``max_bits`` bits.
@@ -173,26 +183,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     Copies share one fingerprint, which is compared once. An empty table gives
     an empty result.
     """
-    prints = materialize(fingerprint_documents(docs, text, doc_id, shingle))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("least")))
-    groups = components(link_near(distinct.select("fingerprint"), max_bits))
-    labelled = materialize(distinct.join(groups, F.col("fingerprint") == F.col("key"), "left").select(
-        "fingerprint", "least", F.coalesce("label", "fingerprint").alias("label")))
-    least = materialize(labelled.groupBy("label").agg(F.min("least").alias("component_id")))
+    prints, labelled, least = _grouped(docs, text, doc_id, shingle, max_bits)
     # One group may hold a large share of the fingerprints, and one fingerprint of the documents.
     known = materialize(lookup_join(labelled.select("fingerprint", "label"), least, "label").select("fingerprint", "component_id"))
     return lookup_join(prints, known, "fingerprint").select(doc_id, "fingerprint", "component_id")
 
 
-def keep_one(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
+def keep_one(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` without near-duplicates: of each group the document with the smallest id stays.
 
     Of rows that repeat an id one stays, the same in every run. Rows without an
     id are all kept. NULL and empty texts are copies of each other.
     """
-    groups = near_duplicates(docs.where(F.col(doc_id).isNotNull()), text, doc_id, **options)
+    least = _grouped(docs.where(F.col(doc_id).isNotNull()), text, doc_id, shingle, max_bits)[2]
     row = F.xxhash64(*docs.columns)
     first = docs.groupBy(doc_id).agg(F.min(row).alias("__row"))
-    stay = groups.where(F.col(doc_id) == F.col("component_id")).select(doc_id).distinct().join(first, doc_id)
+    stay = materialize(least.select(F.col("component_id").alias(doc_id)).join(first, doc_id))
     named = docs.withColumn("__row", row).join(stay, [doc_id, "__row"], "left_semi").dropDuplicates([doc_id]).drop("__row")
     return named.select(*docs.columns).unionByName(docs.where(F.col(doc_id).isNull()))
