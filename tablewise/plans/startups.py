@@ -568,9 +568,8 @@ def category_combinations(spark: SparkSession, data_dir: str, year_a: int = 2013
 
 CATEGORY_COMBINATIONS_SQL = f"""
 WITH {_CLEAN_CTE},
-c AS (SELECT row_number() OVER () AS row, funding_total_usd AS f, year(mid_funding_at) AS y,
-             list_distinct(list_filter(list_transform(string_split(category_list, '|'), x -> trim(x)), x -> x <> '')) AS cats FROM clean),
-e AS (SELECT row, f, y, unnest(cats) AS cat FROM c)
+c AS (SELECT row_number() OVER () AS row, funding_total_usd AS f, year(mid_funding_at) AS y, string_split(category_list, '|') AS parts FROM clean),
+e AS (SELECT DISTINCT row, f, y, trim(part) AS cat FROM (SELECT row, f, y, unnest(parts) AS part FROM c) WHERE trim(part) <> '')
 SELECT a.cat AS category_a, b.cat AS category_b, count(*)::BIGINT AS companies, sum(a.f) AS total_funding,
        coalesce(sum(a.f) FILTER (WHERE a.y = 2013), 0) AS f2013, coalesce(sum(a.f) FILTER (WHERE a.y = 2014), 0) AS f2014,
        CASE WHEN coalesce(sum(a.f) FILTER (WHERE a.y = 2013), 0) > 0
