@@ -68,7 +68,7 @@ class Texts:
         """Hashes of the stretches [start, end); equal bytes have equal hashes."""
         size = ends - starts
         found = scramble((self._sums[ends] - self._sums[starts]) * self._down[starts] + size.view(np.uint64))
-        for i in np.flatnonzero(size >= LONG):
+        for i in np.flatnonzero(size >= LONG) if size.max(initial=0) >= LONG else ():
             found[i] = xxhash.xxh3_64_intdigest(self.data[starts[i]:ends[i]])
         return found
 
