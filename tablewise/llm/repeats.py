@@ -14,8 +14,11 @@ spread evenly:
 5. blocks cut what the shards report.
 
 Unrepeated text is never sent to a shard, and a passage that many documents
-share reaches its shard at most once for each block. The index decides what is
-equal; anchors only choose what it sees. See ``suffixes`` for the two indexes.
+share reaches its shard at most once for each block. A common phrase can be the
+anchor of ever more different passages. The more it has, the longer the text
+around it that windows must share to meet, so no shard grows with the corpus.
+The index decides what is equal; anchors only choose what it sees. See
+``suffixes`` for the two indexes.
 """
 
 from __future__ import annotations
@@ -34,7 +37,6 @@ from tablewise.llm.tokens import Texts, scramble
 
 BLOCK = 2_000_000  # bytes of text in a block, more only where one document has more
 SHARD = 24_000_000  # bytes of text for which there is a shard
-INDEXED = 500_000  # symbols that a shard indexes at once
 LAST = 2 ** 63 - 1  # order of rows without an id
 
 
@@ -47,10 +49,18 @@ class Kind:
     words: bool  # units are words, else bytes
     within: bool  # whether a repeat within one document counts
     index: Callable[[np.ndarray, int], np.ndarray]
+    nearest: int  # neighbouring windows that stay together even at the most common anchors
+    meet: int = 5000  # different passages of one anchor that meet whatever is around it
+    indexed: int = 500_000  # symbols that a shard indexes at once
 
+    @property
+    def span(self) -> int:
+        """Runs in a window."""
+        return self.window - self.run + 1
 
-WORDS = Kind(20, 5, True, True, equal_by_search)
-BYTES = Kind(50, 16, False, False, equal_by_expansion)
+
+WORDS = Kind(20, 5, True, True, equal_by_search, nearest=1)
+BYTES = Kind(50, 16, False, False, equal_by_expansion, nearest=4)
 
 
 class _Units:
@@ -80,11 +90,11 @@ class _Units:
 
     def passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Stretches of windows with one anchor: first unit, end, anchor, whether it repeats here."""
-        window, span = self.kind.window, self.kind.window - self.kind.run + 1
+        window, span = self.kind.window, self.kind.span
         n = len(self.starts) - window + 1
         if n <= 0:
             return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, bool))
-        runs = self._runs()
+        runs = self.runs = self._runs()
         least = _sliding(np.minimum, runs, span)
         whole = np.ones(n, bool)
         for stop, first in zip(self.stop, self.first):
@@ -105,6 +115,41 @@ class _Units:
         twice = chosen[1:][chosen[1:] == chosen[:-1]]
         return at[begin], at[end - 1] + window, anchors[begin], _among(anchors[begin], twice)
 
+    def owners(self, start: np.ndarray) -> np.ndarray:
+        """The text that each unit lies in."""
+        return np.searchsorted(self.first, start, side="right") - 1
+
+    def contents(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of stretches as they are written."""
+        return self.texts.hashes(self.starts[start], self.ends[end - 1])
+
+    def divided(self, start: np.ndarray, end: np.ndarray, anchor: np.ndarray,
+                width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut stretches of windows so that those of a part have their anchor at ``width`` neighbouring places.
+
+        All windows of a part share ``window - width + 1`` units, whose hash
+        is their new anchor. Equal windows still have equal ones.
+        """
+        window = self.kind.window
+        count = end - start - window + 1
+        at, own = _stretches(start, count), np.repeat(np.arange(len(start)), count)
+        wanted, place = anchor[own], np.zeros(len(at), np.int64)
+        for k in reversed(range(self.kind.span)):
+            place[self.runs[at + k] == wanted] = k
+        section = place // width[own]
+        new = np.append(True, (own[1:] != own[:-1]) | (place[1:] != place[:-1] - 1) | (section[1:] != section[:-1]))
+        head = np.flatnonzero(new)
+        width = width[own[head]]
+        low, size = at[head] + place[head] - section[head] * width, window - width + 1
+        if self.kind.words:
+            shared = np.zeros(len(head), np.uint64)
+            for k in range(window):
+                more = k < size
+                shared[more] = scramble(shared[more] + self.hashes[low[more] + k])
+        else:
+            shared = self.texts.hashes(low, low + size)
+        return at[head], at[np.append(head[1:], len(at)) - 1] + window, shared
+
 
 def _sliding(pick: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
     """Least or greatest of each ``span`` neighbouring values."""
@@ -157,8 +202,9 @@ def remove_repeats(docs: DataFrame, kind: Kind, text: str = "text", doc_id: str
 
     def tell(block: pa.Table) -> pa.Table:
         units = _Units(Texts(_read(block)[1]), kind)
-        anchors = np.sort(units.passages()[2])
-        anchors = anchors[np.append(True, anchors[1:] != anchors[:-1])] if len(anchors) else anchors
+        start, end, anchors, _ = units.passages()
+        # Once for each different passage, so that the shard can count them.
+        anchors = np.sort(anchors[np.unique(units.contents(start, end), return_index=True)[1]])
         parts = _group(anchors % np.uint64(shards))
         return pa.table({"shard": pa.array([int(anchors[p[0]] % np.uint64(shards)) for p in parts], pa.int64()),
                          "block": pa.array([block.column("block")[0].as_py()] * len(parts), pa.int64()),
@@ -167,35 +213,53 @@ def remove_repeats(docs: DataFrame, kind: Kind, text: str = "text", doc_id: str
     def compare(shard: pa.Table) -> pa.Table:
         told = [np.frombuffer(x.as_py(), np.uint64) for x in shard.column("anchors")]
         every = np.sort(np.concatenate(told))
-        common = every[1:][every[1:] == every[:-1]]
+        head = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        places = np.diff(np.append(head, len(every)))
+        common, places = every[head[places > 1]], places[places > 1]
+        told = [t[np.append(True, t[1:] != t[:-1])] for t in told]
         found = [t[_among(t, common)] for t in told]
-        return pa.table({"block": shard.column("block"), "anchors": pa.array([f.tobytes() for f in found], pa.binary())})
+        widths = np.clip(kind.span * kind.meet // places, kind.nearest, kind.span).astype(np.uint8)
+        return pa.table({"block": shard.column("block"), "anchors": pa.array([f.tobytes() for f in found], pa.binary()),
+                         "widths": pa.array([widths[np.searchsorted(common, f)].tobytes() for f in found], pa.binary())})
 
     def send(key, block: pa.Table, common: pa.Table) -> pa.Table:
         order, texts, ids = _read(block)
         units = _Units(Texts(texts), kind)
         start, end, anchor, twice = units.passages()
-        shared = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in common.column("anchors")] or [anchor[:0]]))
-        take = twice | _among(anchor, shared)
+        shared = np.frombuffer(b"".join(common.column("anchors").to_pylist()), np.uint64)
+        widths = np.frombuffer(b"".join(common.column("widths").to_pylist()), np.uint8).astype(np.int64)
+        take = twice | _among(anchor, np.sort(shared))
         start, end, anchor = start[take], end[take], anchor[take]
-        doc = np.searchsorted(units.first, start, side="right") - 1
-        # A passage that stands here before needs no index: all its windows come again.
-        low, high = units.starts[start], units.ends[end - 1]
-        content = units.texts.hashes(low, high)
-        by = np.argsort(content, kind="stable")
-        head = np.append(True, content[by][1:] != content[by][:-1]) if len(by) else np.zeros(0, bool)
-        first = np.empty(len(by), np.int64)
-        first[by] = by[head][np.cumsum(head) - 1]
-        again = (first < np.arange(len(by))) & (kind.within | (ids[doc] > ids[doc[first]]))
-        begin = start - units.first[doc]
-        rows = [_row(-1 - key[0].as_py(), key[0].as_py(), doc[again], begin[again], (end - start)[again], ids[:0], anchor[:0], b"")]
-        asked = np.flatnonzero(~again)
+
+        def stand_before(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            """Which passages an earlier place of the block has: all their windows come again, without an index."""
+            content, doc = units.contents(start, end), units.owners(start)
+            by = np.argsort(content, kind="stable")
+            head = np.append(True, content[by][1:] != content[by][:-1]) if len(by) else np.zeros(0, bool)
+            first = np.empty(len(by), np.int64)
+            first[by] = by[head][np.cumsum(head) - 1]
+            return (first < np.arange(len(by))) & (kind.within | (ids[doc] > ids[doc[first]]))
+
+        again = stand_before(start, end)
+        gone = [(start[again], end[again])]
+        start, end, anchor = start[~again], end[~again], anchor[~again]
+        often = np.argsort(shared[widths < kind.span])
+        often, widths = shared[widths < kind.span][often], widths[widths < kind.span][often]
+        split = _among(anchor, often)
+        if split.any():
+            parts = units.divided(start[split], end[split], anchor[split], widths[np.searchsorted(often, anchor[split])])
+            again = stand_before(*parts[:2])
+            gone.append((parts[0][again], parts[1][again]))
+            start, end, anchor = (np.concatenate([x[~split], y[~again]]) for x, y in zip((start, end, anchor), parts))
+        low, high = (np.concatenate(x) for x in zip(*gone))
+        doc = units.owners(low)
+        rows = [_row(-1 - key[0].as_py(), key[0].as_py(), doc, low - units.first[doc], high - low, ids[:0], anchor[:0], b"")]
+        doc, low, high = units.owners(start), units.starts[start], units.ends[end - 1]
         data = units.texts.data.tobytes()
-        for part in _group(anchor[asked] % np.uint64(shards)):
-            p = asked[part]
+        for p in _group(anchor % np.uint64(shards)):
             cut = b"".join([data[a:b] + b"\n" for a, b in zip(low[p].tolist(), high[p].tolist())])
-            rows.append(_row(int(anchor[p[0]] % np.uint64(shards)), key[0].as_py(), doc[p], begin[p], (high - low)[p],
-                             ids[doc[p]], anchor[p] // np.uint64(shards), cut))
+            rows.append(_row(int(anchor[p[0]] % np.uint64(shards)), key[0].as_py(), doc[p], (start - units.first[doc])[p],
+                             (high - low)[p], ids[doc[p]], anchor[p] // np.uint64(shards), cut))
         return pa.Table.from_pylist(rows, PASSAGES)
 
     def look_up(shard: pa.Table) -> pa.Table:
@@ -240,7 +304,7 @@ def remove_repeats(docs: DataFrame, kind: Kind, text: str = "text", doc_id: str
 
     by_block = source.groupBy("block")
     told = by_block.applyInArrow(tell, "shard long, block long, anchors binary")
-    common = told.groupBy("shard").applyInArrow(compare, "block long, anchors binary")
+    common = told.groupBy("shard").applyInArrow(compare, "block long, anchors binary, widths binary")
     sent = by_block.cogroup(common.groupBy("block")).applyInArrow(
         send, "shard long, block long, docs binary, starts binary, sizes binary, ids binary, parts binary, bytes long, data binary")
     spans = sent.groupBy("shard").applyInArrow(look_up, "block long, docs binary, starts binary, sizes binary")
@@ -292,7 +356,7 @@ def _find_repeats(data: bytes, sizes: np.ndarray, ids: np.ndarray, begin: np.nda
     held = np.concatenate([[0], np.cumsum(counts[rest] + 1)])
     cuts, last = [0], 0
     for border in [*(np.flatnonzero(np.diff(part[rest])) + 1).tolist(), len(rest)]:
-        if last > cuts[-1] and held[border] - held[cuts[-1]] > INDEXED:
+        if last > cuts[-1] and held[border] - held[cuts[-1]] > kind.indexed:
             cuts.append(last)
         last = border
     cuts.append(len(rest))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -47,10 +48,10 @@ def _docs(rng):
 
 
 @pytest.mark.parametrize("kind", [WORDS, BYTES], ids=["words", "bytes"])
-@pytest.mark.parametrize("block, indexed", [(2_000_000, 2_000_000), (9_000, 500)])
-def test_matches_plain_loops(spark, monkeypatch, kind, block, indexed):
+@pytest.mark.parametrize("block, indexed, meet", [(2_000_000, 2_000_000, 5000), (9_000, 500, 5000), (9_000, 500, 1), (9_000, 500, 9)])
+def test_matches_plain_loops(spark, monkeypatch, kind, block, indexed, meet):
     monkeypatch.setattr(repeats, "BLOCK", block)
-    monkeypatch.setattr(repeats, "INDEXED", indexed)
+    kind = replace(kind, indexed=indexed, meet=meet)
     rows = _docs(random.Random(7))
     got = {r.doc_id: (r.n_units, r.n_removed, r.n_spans, bytes(r.kept)) for r in
            remove_repeats(spark.createDataFrame(rows, SCHEMA), kind).collect()}
@@ -65,3 +66,26 @@ def test_rows_without_id_and_empty(spark):
     for kind in (WORDS, BYTES):
         assert remove_repeats(df, kind).count() == len(rows)
         assert remove_repeats(df.limit(0), kind).count() == 0
+
+
+@pytest.mark.parametrize("kind", [WORDS, BYTES], ids=["words", "bytes"])
+def test_common_phrase_fills_no_index(spark, monkeypatch, kind):
+    """One phrase in thousands of different passages, a few of which repeat."""
+    monkeypatch.setattr(repeats, "BLOCK", 50_000)
+    rng = random.Random(3)
+    prose = lambda: " ".join(f"{rng.randrange(10 ** 6):x}" for _ in range(25))
+    texts = [f"{prose()} if it is so we do as it is to be {prose()}" for _ in range(4000)]
+    rows = [(i, t, None) for i, t in enumerate(texts + rng.sample(texts, 50))]
+    most, look = 10_000, kind.index
+
+    def index(symbols, window):
+        if len(symbols) > most:
+            raise ValueError(f"{len(symbols)} symbols in one index")
+        return look(symbols, window)
+
+    docs = spark.createDataFrame(rows, SCHEMA)
+    small = replace(kind, index=index, indexed=most, meet=100)
+    got = {r.doc_id: (r.n_units, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, small).collect()}
+    assert got == _expected(rows, kind)
+    with pytest.raises(Exception, match="symbols in one index"):  # what the division prevents
+        remove_repeats(docs, replace(small, meet=10 ** 6)).collect()
