@@ -59,19 +59,21 @@ def venue_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     Near names and near addresses are found among distinct ones. Each distinct
     venue then looks up the venues that it could be mistaken for by exact
     keys, so a chain's many outlets or a mall's many tenants are never paired.
+    The joins ask for a merge: texts take ten times their file's size in
+    memory, and Spark, which goes by the file, would send all venues to the driver.
     """
     listings = materialize(_listings(spark, data_dir).select("id", *_KEYS))
     venues = materialize(listings.select(*_KEYS).distinct())
-    digits = lambda c: F.regexp_replace(c, "[^0-9]", "")
+    digits = F.regexp_replace("address", "[^0-9]", "")
     names = near_strings(venues, "name").select("name", F.col("near").alias("near_name"), F.col("edits").alias("name_edits"))
-    addresses = near_strings(venues, "address").where(digits("address") == digits("near")).select(
+    addresses = near_strings(venues, "address", same=digits).select(
         "address", F.col("near").alias("near_address"), F.col("edits").alias("address_edits"))
-    alike = venues.join(addresses, "address").join(names, "name")
+    alike = venues.join(addresses.hint("merge"), "address").join(names.hint("merge"), "name")
     alike = alike.where(F.struct(*_KEYS) <= F.struct("near_name", "near_address"))
     other = venues.select(F.col("name").alias("near_name"), F.col("address").alias("near_address"))
-    alike = alike.join(other, ["near_name", "near_address"], "left_semi")
+    alike = alike.join(other.hint("merge"), ["near_name", "near_address"], "left_semi")
     near = listings.select(F.col("id").alias("near_id"), F.col("name").alias("near_name"), F.col("address").alias("near_address"))
-    pairs = alike.join(listings, _KEYS).join(near, ["near_name", "near_address"])
+    pairs = alike.join(listings.hint("merge"), _KEYS).join(near.hint("merge"), ["near_name", "near_address"])
     same = (F.col("name_edits") == 0) & (F.col("address_edits") == 0)
     pairs = pairs.where((F.col("id") < F.col("near_id")) | (~same & (F.col("id") > F.col("near_id"))))
     return pairs.select(F.least("id", "near_id").alias("id_a"), F.greatest("id", "near_id").alias("id_b"), "name_edits", "address_edits")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from tablewise.operators.distribution import _most_heads
 from tablewise.operators.matching import near_strings
 from tablewise.plans import venue_registry as vr
@@ -45,6 +47,17 @@ def test_near_strings_match_all_pairs(spark):
     assert got == {(a, b): edits(a, b) for a in texts for b in texts if edits(a, b) <= 1}
 
 
+def test_near_strings_with_the_same_digits(spark):
+    df = spark.createDataFrame([("ул 12",), ("ул 13",), ("уа 12",), ("ул 1 2",), ("ул 1",), (None,)], "t string")
+    near = near_strings(df, "t", same=F.regexp_replace("t", "[^0-9]", ""))
+    assert {(r.t, r.near) for r in near.where("t < near").collect()} == {("уа 12", "ул 12"), ("ул 1 2", "ул 12")}
+
+
+def test_venues_are_not_sent_to_the_driver(spark, sf_small):
+    plan = vr.venue_near_duplicates(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_misspelt_listings(spark, tmp_path):
     rest = ("d", "c", None, 1.0, 0, None)
     _write(spark, tmp_path, [("1", "Шоколад", "Тверская, 12", *rest), ("2", "шоколад", "ТВЕРСКАЯ, 12", *rest), ("3", "Шаколад", "Тверская 12", *rest),
