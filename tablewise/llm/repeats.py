@@ -80,9 +80,9 @@ class _Units:
 
     def _runs(self) -> np.ndarray:
         """A hash of the run of units that starts at each unit."""
-        n = len(self.starts) - self.kind.run + 1
         if not self.kind.words:
-            return self.texts.hashes(self.starts[:n], self.starts[:n] + self.kind.run)
+            return self.texts.runs(self.kind.run)
+        n = len(self.starts) - self.kind.run + 1
         total = np.zeros(n, np.uint64)
         for k in range(self.kind.run):
             total = scramble(total + self.hashes[k:k + n])
@@ -99,21 +99,22 @@ class _Units:
         whole = np.ones(n, bool)
         for stop, first in zip(self.stop, self.first):
             whole[max(first, stop - window + 1):stop + (not self.kind.words)] = False
-        at = np.flatnonzero(whole)
-        anchors = least[at]
-        new = np.ones(len(at), bool)
-        new[1:] = (at[1:] != at[:-1] + 1) | (anchors[1:] != anchors[:-1])
-        begin = np.flatnonzero(new)
+        new = whole.copy()
+        new[1:] &= (least[1:] != least[:-1]) | ~whole[:-1]
+        last = whole.copy()
+        last[:-1] &= new[1:] | ~whole[1:]
+        begin, end = np.flatnonzero(new), np.flatnonzero(last) + 1
         # A text that repeats itself can keep one anchor for long; it is cut into stretches.
-        place = np.arange(len(at)) - np.repeat(begin, np.diff(np.append(begin, len(at))))
-        begin = np.flatnonzero(place % span == 0)
-        end = np.append(begin[1:], len(at))
+        parts = (end - begin + span - 1) // span
+        begin = np.repeat(begin - span * (np.cumsum(parts) - parts), parts) + span * np.arange(parts.sum())
+        end = np.minimum(np.repeat(end, parts), begin + span)
+        anchors = least[begin]
         # An anchor repeats if its hash stands in two places that some window chose.
         least[~whole] = 0
         chosen = runs[_sliding(np.maximum, np.pad(least, span - 1), span) == runs]
         chosen.sort()
         twice = chosen[1:][chosen[1:] == chosen[:-1]]
-        return at[begin], at[end - 1] + window, anchors[begin], _among(anchors[begin], twice)
+        return begin, end - 1 + window, anchors, _among(anchors, twice)
 
     def owners(self, start: np.ndarray) -> np.ndarray:
         """The text that each unit lies in."""
@@ -392,11 +393,12 @@ def _spans(symbols: np.ndarray, counts: np.ndarray, ids: np.ndarray, begin: np.n
     """Index passages and give the spans of those windows that an earlier place has."""
     equal = kind.index(numbered(symbols)[0], kind.window)
     at = np.flatnonzero(equal >= 0)
+    at = at[np.bincount(equal[at])[equal[at]] > 1]  # most windows have no equal
     passage = np.repeat(np.arange(len(counts)), counts + 1)[at]
     start = at - (np.cumsum(counts + 1) - counts - 1)[passage] + begin[passage]
     order = np.lexsort((start, ids[passage], equal[at]))
     group = equal[at][order]
-    head = np.append(True, group[1:] != group[:-1])
+    head = np.append(True, group[1:] != group[:-1])[:len(group)]
     first = order[head][np.cumsum(head) - 1]
     later = ids[passage[order]] > ids[passage[first]]
     if kind.within:

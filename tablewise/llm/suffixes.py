@@ -28,8 +28,13 @@ def _sorted_by(keys: np.ndarray, apart: np.ndarray | None = None) -> tuple[np.nd
 
     Keys marked ``apart`` equal no other; they keep the order of their place.
     """
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
+    bits = len(keys).bit_length()
+    if len(keys) and int(keys.max()) >> (63 - bits) == 0:  # with its place behind it a key sorts much faster
+        both = np.sort((keys << bits) | np.arange(len(keys)))
+        order, ordered = both & ((1 << bits) - 1), both >> bits
+    else:
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
     new = np.append(True, ordered[1:] != ordered[:-1])
     if apart is not None:
         new |= apart[order]
@@ -48,15 +53,14 @@ class Suffixes:
     """
 
     def __init__(self, symbols: np.ndarray, window: int):
-        # First by as many symbols as fit into one number; what follows a separator is left out.
-        bits, step = int(symbols.max()).bit_length(), 1
+        # First by as many symbols as fit into one number, with the place; what follows a separator is left out.
+        bits = max(1, int(symbols.max()).bit_length())
+        step = max(1, min((63 - len(symbols).bit_length()) // bits, window - 1, 8))
         key, ended = symbols.astype(np.int64), symbols == 0
-        while 2 * step * bits < 63 and 2 * step < min(window, 16):
-            after = np.where(ended[:-step], 0, key[step:])
-            key <<= bits * step
-            key[:-step] |= after
-            ended[:-step] |= ended[step:]
-            step *= 2
+        for k in range(1, step):
+            key <<= bits
+            key[:-k] |= np.where(ended[:-k], 0, symbols[k:])
+            ended[:-k] |= symbols[k:] == 0
         order, begin, alone = _sorted_by(key, ended)
         rank = np.empty(len(key), np.int64)
         rank[order] = begin
@@ -167,13 +171,13 @@ def equal_by_expansion(symbols: np.ndarray, window: int) -> np.ndarray:
     before = index.before.astype(np.min_scalar_type(distinct))
     by_symbol = np.argsort(before, kind="stable")  # each symbol's occurrences in order
     places = before[by_symbol].astype(np.int64) * n + by_symbol
-    # Sorted by their first symbol, suffixes lie as their symbols do in ``by_symbol``.
-    parted = np.append(True, before[by_symbol[1:]] != before[by_symbol[:-1]])
-    parted[:np.count_nonzero(symbols == 0)] = True
+    # The ranks by the first symbols already tell which intervals those share.
+    parted = ~index.alike(index.depth)
     fresh = np.flatnonzero(parted)
+    # Sorted by their first symbol, suffixes lie as their symbols do in ``by_symbol``.
     open_ = np.flatnonzero(~parted)
     left, right = by_symbol[open_ - 1], by_symbol[open_]
-    for _ in range(window - 1):
+    for _ in range(window - index.depth):
         if len(fresh) * distinct > n // 8:  # many borders: look at all neighbours
             border = np.cumsum(parted, dtype=np.int32)
             apart = border[left] != border[right]

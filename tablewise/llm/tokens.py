@@ -72,6 +72,11 @@ class Texts:
             found[i] = xxhash.xxh3_64_intdigest(self.data[starts[i]:ends[i]])
         return found
 
+    def runs(self, size: int) -> np.ndarray:
+        """The same hashes for every stretch of ``size`` bytes, fewer than ``LONG``."""
+        sums = self._sums[size:] - self._sums[:-size]
+        return scramble(sums * self._down[:len(sums)] + np.uint64(size))
+
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Where words start and end."""
         inside = np.concatenate([[False], ~SPACE[self.data]])

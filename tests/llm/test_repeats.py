@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from tablewise.llm import repeats
 from tablewise.llm.repeats import BYTES, WORDS, remove_repeats
+from tablewise.llm.suffixes import equal_by_expansion, equal_by_search
+from tablewise.llm.tokens import Texts
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -89,3 +92,30 @@ def test_common_phrase_fills_no_index(spark, monkeypatch, kind):
     assert got == _expected(rows, kind)
     with pytest.raises(Exception, match="symbols in one index"):  # what the division prevents
         remove_repeats(docs, replace(small, meet=10 ** 6)).collect()
+
+
+@pytest.mark.parametrize("index", [equal_by_search, equal_by_expansion])
+@pytest.mark.parametrize("distinct, window", [(2, 20), (2, 50), (90, 50), (250, 50), (60_000, 20)])
+def test_index_tells_equal_windows(index, distinct, window):
+    rng = np.random.default_rng(distinct)
+    shared = rng.integers(1, distinct + 1, 400)
+    parts = []
+    for _ in range(60):
+        a, n = rng.integers(0, 300), rng.integers(1, 100)
+        parts += [rng.integers(1, distinct + 1, rng.integers(0, 9)), shared[a:a + n], [0]]
+    symbols = np.concatenate(parts).astype(np.int64)
+    equal = index(symbols, window)
+    windows = {}
+    for i in range(len(symbols)):
+        w = tuple(symbols[i:i + window])
+        whole = len(w) == window and 0 not in w
+        assert (equal[i] >= 0) == whole
+        if whole:
+            assert windows.setdefault(w, equal[i]) == equal[i]
+    assert len(set(windows.values())) == len(windows)
+
+
+def test_runs_are_hashed_like_stretches():
+    texts = Texts([b"some text", b"", "übung".encode()])
+    starts = np.arange(len(texts.data) - 3)
+    assert (texts.runs(4) == texts.hashes(starts, starts + 4)).all()
